@@ -1,0 +1,109 @@
+"""Per-host spike state for streams: the last value survives between micro-batches.
+
+Spark hands the function one host's rows of a micro-batch, possibly in
+several Arrow chunks and in no particular order.  The function sorts them by
+arrival (record time, partition, offset), continues from the stored last
+value, and emits the rows whose rise exceeds the threshold.  The state also
+keeps the arrival position of the host's last row: rows at or before it are
+copies already seen (or rows that arrived out of order) and change nothing,
+which makes a replayed batch harmless and keeps state at one row per host.
+
+With a time to live, the gap to the previous sample decides the reset, so
+the answer does not depend on when timers fire; the event-time timeout only
+frees the state of hosts that fell silent.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from hostpulse.functions import grades as G
+
+SPIKE_OUTPUT = ("partition int, offset long, id long, hostname string, value long, timestamp long, "
+                "last_value long, diff_value long, color string, record_ms long")
+SPIKE_STATE = ("last_value long, last_us long, last_partition int, last_offset long, last_ms long")
+INPUT_COLUMNS = ["hostname", "partition", "offset", "id", "value", "timestamp", "record_us", "record_ms"]
+
+
+def _after_position(pdf: pd.DataFrame, us: int, partition: int, offset: int) -> pd.Series:
+    later = pdf["record_us"] > us
+    same_time = pdf["record_us"] == us
+    later_part = pdf["partition"] > partition
+    same_part = pdf["partition"] == partition
+    return later | (same_time & (later_part | (same_part & (pdf["offset"] > offset))))
+
+
+def make_spike_step(initial: int = G.SPIKE_INITIAL, threshold: int = G.SPIKE_THRESHOLD,
+                    red_from: int = G.SPIKE_RED_FROM, ttl_ms: int | None = None):
+    """The ``applyInPandasWithState`` function for one host's micro-batch rows."""
+
+    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        pdf = (pdf.drop_duplicates(["partition", "offset"])
+               .sort_values(["record_us", "partition", "offset"], kind="stable"))
+        last_value = last_ms = None
+        if state.exists:
+            last_value, last_us, last_part, last_off, last_ms = state.get
+            pdf = pdf[_after_position(pdf, last_us, last_part, last_off)]
+        if pdf.empty:
+            return
+        values = pdf["value"].to_numpy(dtype=np.int64)
+        ms = pdf["record_ms"].to_numpy(dtype=np.int64)
+        prev = np.empty(len(values), dtype=np.int64)
+        prev[1:] = values[:-1]
+        prev[0] = initial if last_value is None else last_value
+        if ttl_ms is not None:
+            prev_ms = np.empty(len(ms), dtype=np.int64)
+            prev_ms[1:] = ms[:-1]
+            first_known = last_ms is not None
+            prev_ms[0] = last_ms if first_known else 0
+            expired = (ms - prev_ms) > ttl_ms
+            if not first_known:
+                expired[0] = True
+            prev = np.where(expired, initial, prev)
+        diff = values - prev
+        hit = diff > threshold
+        out = pdf.loc[hit, ["partition", "offset", "id", "hostname", "value", "timestamp", "record_ms"]].copy()
+        out["last_value"] = prev[hit]
+        out["diff_value"] = diff[hit]
+        out["color"] = np.where(diff[hit] < red_from, G.AMBER, G.RED)
+        tail = pdf.iloc[-1]
+        state.update((int(values[-1]), int(tail["record_us"]), int(tail["partition"]),
+                      int(tail["offset"]), int(ms[-1])))
+        if ttl_ms is not None:
+            state.setTimeoutTimestamp(int(ms[-1]) + ttl_ms + 1)
+        if len(out):
+            yield out[["partition", "offset", "id", "hostname", "value", "timestamp", "last_value",
+                       "diff_value", "color", "record_ms"]]
+
+    return step
+
+
+def detect_spikes(samples: DataFrame, initial: int = G.SPIKE_INITIAL,
+                  threshold: int = G.SPIKE_THRESHOLD, red_from: int = G.SPIKE_RED_FROM,
+                  ttl_ms: int | None = None) -> DataFrame:
+    """Spike rows of a stream of good CPU samples, with per-host state.
+
+    ``samples`` carries the parsed sample columns plus ``record_ts`` and
+    ``record_ms``.  With ``ttl_ms`` the record time is also the event time:
+    its watermark trails by the time to live, so a host's state is dropped
+    only once no row of it can be within the time to live any more.
+    """
+    rows = samples.withColumn("record_us", F.unix_micros("record_ts"))
+    timeout = GroupStateTimeout.NoTimeout
+    if ttl_ms is not None:
+        rows = rows.withWatermark("record_ts", f"{int(ttl_ms)} milliseconds")
+        timeout = GroupStateTimeout.EventTimeTimeout
+    return (rows.select(*INPUT_COLUMNS, *(["record_ts"] if ttl_ms is not None else []))
+            .groupBy("hostname")
+            .applyInPandasWithState(make_spike_step(initial, threshold, red_from, ttl_ms),
+                                    SPIKE_OUTPUT, SPIKE_STATE, "append", timeout))
