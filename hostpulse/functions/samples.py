@@ -13,7 +13,7 @@ expression decides what counts as an integer and ``try_cast`` turns it into a
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,18 @@ def sample_text(value: Column) -> Column:
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
+def with_parsed(df: DataFrame, value: str = "value", out: str = "_j") -> DataFrame:
+    """Add column ``out``: the sample text struct of ``value``, parsed once per row.
+
+    The struct is produced by a one-element generator rather than a plain
+    projection.  Filters on its fields then stay above it, instead of being
+    pushed below a projection and repeating the parse once per field they
+    name.
+    """
+    holder = F.struct(sample_text(F.col(value)).alias(out))
+    return df.select("*", F.inline(F.array(holder)))
+
+
 def integer_or_null(text: Column) -> Column:
     """``bigint`` of a text that is an optional minus sign and digits, else null."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))

@@ -133,13 +133,11 @@ def parse_records(records: DataFrame) -> DataFrame:
     columns and ``reason`` (null for a good sample).  The raw ``value`` text
     is kept as ``raw``.
     """
-    parsed = S.sample_text(F.col("value"))
-    typed = records.select(
+    typed = S.with_parsed(records.select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("record_ts"),
         F.col("value").alias("raw"),
-        parsed.alias("_j"),
-    )
+    ), value="raw")
     j = F.col("_j")
     return typed.select(
         "topic", "partition", "offset", "record_ts",

@@ -26,23 +26,34 @@ from pyspark.sql import functions as F
 _BUCKET = "_bucket"
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(n) if isinstance(n, str) else n for n in names]
+def _staged(df: DataFrame, keys: list[str], bucket: Column,
+            distinct_on: Sequence[str] | None) -> DataFrame:
+    """Rows hash-partitioned on (keys, bucket), exact copies dropped in the same shuffle.
+
+    Copies agree on every column, so they share the key and the bucket; the
+    dedupe on (keys, bucket, distinct_on) then needs no shuffle of its own.
+    """
+    staged = df.withColumn(_BUCKET, bucket).repartition(*keys, _BUCKET)
+    if distinct_on:
+        staged = staged.dropDuplicates([*keys, _BUCKET, *distinct_on])
+    return staged
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  carry: Sequence[str], bucket: Column, prefix: str = "prev_") -> DataFrame:
+                  carry: Sequence[str], bucket: Column, prefix: str = "prev_",
+                  distinct_on: Sequence[str] | None = None) -> DataFrame:
     """Add ``prefix + c`` for each ``carry`` column: its value on the row before, per key.
 
     Rows are ordered by ``order`` within each key, and the order must be a
     total order (no ties) for the result to be deterministic.  The first row
     of a key gets nulls.  ``bucket`` is a column that never decreases along
-    ``order`` within a key.
+    ``order`` within a key.  With ``distinct_on``, exact copies of a row
+    (equal on those columns) count once.
     """
     keys = list(keys)
     row = F.struct(*[F.col(c).alias(c) for c in carry])
     rank = F.struct(*[F.col(c).alias(c) for c in order])
-    staged = df.withColumn(_BUCKET, bucket).repartition(*keys, _BUCKET)
+    staged = _staged(df, keys, bucket, distinct_on)
     inner = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     staged = staged.withColumn("_prev_in_bucket", F.lag(row).over(inner))
     tails = (staged.groupBy(*keys, _BUCKET)
@@ -58,19 +69,17 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                     value: str | Column, bucket: Column, out: str) -> DataFrame:
+                     value: str | Column, bucket: Column, out: str,
+                     distinct_on: Sequence[str] | None = None) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over the key's rows up to this one.
 
     Nulls are skipped; ``value`` may be a struct, compared field by field.
-    ``bucket`` must never decrease along ``order`` within a key.
+    ``bucket`` must never decrease along ``order`` within a key.  With
+    ``distinct_on``, exact copies of a row count once.
     """
     keys = list(keys)
     val = F.col(value) if isinstance(value, str) else value
-    staged = df.withColumn("_val", val).withColumn(_BUCKET, bucket)
-    if keys:
-        staged = staged.repartition(*keys, _BUCKET)
-    else:
-        staged = staged.repartition(_BUCKET)
+    staged = _staged(df.withColumn("_val", val), keys, bucket, distinct_on)
     inner = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     staged = staged.withColumn("_run", F.max("_val").over(inner))

@@ -24,14 +24,16 @@ HOUR_MS = 3_600_000
 
 
 def value_delta(samples: DataFrame, initial: int = G.SPIKE_INITIAL,
-                bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                bucket_ms: int = DEFAULT_BUCKET_MS, distinct_on=None) -> DataFrame:
     """Add ``last_value`` and ``diff_value`` per exact hostname in arrival order.
 
     ``samples`` are good samples of one topic with ``record_ts`` and
     ``record_ms`` (see :func:`hostpulse.operators.ingest.good_samples`).
+    ``distinct_on`` names the record identity when copies are still present;
+    they are then dropped inside the same shuffle.
     """
     withprev = with_previous(samples, ["hostname"], ARRIVAL_ORDER, ["value"],
-                             F.floor(F.col("record_ms") / bucket_ms))
+                             F.floor(F.col("record_ms") / bucket_ms), distinct_on=distinct_on)
     last = F.coalesce(F.col("prev_value"), F.lit(initial).cast("bigint"))
     return (withprev.withColumn("last_value", last)
             .withColumn("diff_value", F.col("value") - F.col("last_value"))
@@ -47,14 +49,14 @@ def spike_alerts(deltas: DataFrame, threshold: int = G.SPIKE_THRESHOLD,
 
 def value_delta_with_expiry(samples: DataFrame, ttl_ms: int = HOUR_MS,
                             initial: int = G.SPIKE_INITIAL,
-                            bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                            bucket_ms: int = DEFAULT_BUCKET_MS, distinct_on=None) -> DataFrame:
     """As :func:`value_delta`, but a host's value is forgotten after ``ttl_ms``.
 
     The gap is the record time since the host's previous good sample; a gap
     exactly equal to the time to live keeps the value.
     """
     withprev = with_previous(samples, ["hostname"], ARRIVAL_ORDER, ["value", "record_ms"],
-                             F.floor(F.col("record_ms") / bucket_ms))
+                             F.floor(F.col("record_ms") / bucket_ms), distinct_on=distinct_on)
     gap = F.col("record_ms") - F.col("prev_record_ms")
     last = (F.when(F.col("prev_value").isNull() | (gap > F.lit(ttl_ms)),
                    F.lit(initial).cast("bigint"))

@@ -30,22 +30,25 @@ def with_event_t(samples: DataFrame) -> DataFrame:
     return samples.withColumn("t", F.coalesce(F.col("timenew"), F.col("record_ms")))
 
 
-def monotonic_event_time(samples: DataFrame, offset_bucket: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
+def monotonic_event_time(samples: DataFrame, offset_bucket: int = DEFAULT_OFFSET_BUCKET,
+                         distinct_on=None) -> DataFrame:
     """Add ``event_ms``, the running maximum of ``t`` per topic partition in offset order,
     and ``moved``, true where the sample was moved forward."""
     timed = with_event_t(samples)
     out = with_running_max(timed, ["topic", "partition"], ["offset"], "t",
-                           F.floor(F.col("offset") / offset_bucket), "event_ms")
+                           F.floor(F.col("offset") / offset_bucket), "event_ms",
+                           distinct_on=distinct_on)
     return out.withColumn("moved", F.col("event_ms") > F.col("t"))
 
 
 def event_time_watermark(samples: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
-                         bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                         bucket_ms: int = DEFAULT_BUCKET_MS, distinct_on=None) -> DataFrame:
     """Add ``event_time`` and ``watermark_ms``: the largest ``t`` so far in arrival
     order (record time, partition, offset) minus the delay."""
     timed = with_event_t(samples)
     out = with_running_max(timed, [], ["record_ts", "partition", "offset"], "t",
-                           F.floor(F.col("record_ms") / bucket_ms), "_max_t")
+                           F.floor(F.col("record_ms") / bucket_ms), "_max_t",
+                           distinct_on=distinct_on)
     return (out.withColumn("event_time", F.timestamp_millis("t"))
             .withColumn("watermark_ms", F.col("_max_t") - F.lit(delay_ms))
             .drop("_max_t"))

@@ -24,13 +24,15 @@ MEM = "mem.used"
 # Shared inputs
 # --------------------------------------------------------------------------
 
-def samples_of(spark: SparkSession, base: str, topic=None) -> DataFrame:
-    """Good samples of ``topic`` (all topics when None), one row per record."""
-    return ingest.good_samples(tables.read_metric_topic(spark, base), topic)
+def samples_of(spark: SparkSession, base: str, topic=None, dedupe: bool = True) -> DataFrame:
+    """Good samples of ``topic`` (all topics when None); one row per record unless
+    ``dedupe`` is False, when landed copies are left for a later shuffle to drop."""
+    return ingest.good_samples(tables.read_metric_topic(spark, base), topic, dedupe=dedupe)
 
 
 def cpu_deltas(spark: SparkSession, base: str) -> DataFrame:
-    return spikes.value_delta(samples_of(spark, base, CPU))
+    return spikes.value_delta(samples_of(spark, base, CPU, dedupe=False),
+                              distinct_on=ingest.RECORD_KEY)
 
 
 def cpu_spikes(spark: SparkSession, base: str) -> DataFrame:
@@ -171,7 +173,8 @@ def spike_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spike_state_expiry(spark: SparkSession, base: str) -> DataFrame:
-    deltas = spikes.value_delta_with_expiry(samples_of(spark, base, CPU))
+    deltas = spikes.value_delta_with_expiry(samples_of(spark, base, CPU, dedupe=False),
+                                            distinct_on=ingest.RECORD_KEY)
     return spikes.spike_alerts(deltas).select(*SPIKE_COLUMNS)
 
 
@@ -195,12 +198,14 @@ def spike_alerts_from_changes(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def monotonic_event_time(spark: SparkSession, base: str) -> DataFrame:
-    return windows.monotonic_event_time(samples_of(spark, base, MEM)).select(
+    return windows.monotonic_event_time(samples_of(spark, base, MEM, dedupe=False),
+                                        distinct_on=ingest.RECORD_KEY).select(
         "partition", "offset", "t", "event_ms", "moved")
 
 
 def event_time_watermark(spark: SparkSession, base: str) -> DataFrame:
-    return windows.event_time_watermark(samples_of(spark, base, MEM)).select(
+    return windows.event_time_watermark(samples_of(spark, base, MEM, dedupe=False),
+                                        distinct_on=ingest.RECORD_KEY).select(
         "partition", "offset", "event_time", "watermark_ms")
 
 
@@ -230,7 +235,8 @@ def window_high_low_by_host(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_row_report(spark: SparkSession, base: str) -> DataFrame:
-    return windows.late_row_report(windows.monotonic_event_time(samples_of(spark, base, MEM)))
+    return windows.late_row_report(windows.monotonic_event_time(
+        samples_of(spark, base, MEM, dedupe=False), distinct_on=ingest.RECORD_KEY))
 
 
 # --------------------------------------------------------------------------
@@ -318,7 +324,8 @@ def unregistered_hosts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def host_silence_gaps(spark: SparkSession, base: str) -> DataFrame:
-    return audit.host_silence_gaps(samples_of(spark, base))
+    return audit.host_silence_gaps(samples_of(spark, base, dedupe=False),
+                                   distinct_on=ingest.RECORD_KEY)
 
 
 def memory_percentiles_by_host(spark: SparkSession, base: str) -> DataFrame:
@@ -326,8 +333,13 @@ def memory_percentiles_by_host(spark: SparkSession, base: str) -> DataFrame:
 
 
 def datacenter_alert_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return audit.datacenter_alert_rollup(samples_of(spark, base), cpu_spikes(spark, base),
-                                         keyed_levels(spark, base), tables.read_hosts(spark, base))
+    samples = samples_of(spark, base)
+    hosts = tables.read_hosts(spark, base)
+    cpu = samples.where(F.col("topic") == F.lit(CPU))
+    mem = samples.where(F.col("topic") == F.lit(MEM))
+    levels = thresholds.threshold_keyed_join(mem, hosts, tables.read_thresholds(spark, base))
+    return audit.datacenter_alert_rollup(samples, spikes.spike_alerts(spikes.value_delta(cpu)),
+                                         levels, hosts)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
