@@ -18,12 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from hostpulse.functions import grades as G
 from hostpulse.functions.timecols import load_time
 from hostpulse.operators import archive, ingest, thresholds, windows
-from hostpulse.operators.ordered import with_running_max
 from hostpulse.sinks import alert_tables
 from hostpulse.sinks.batch_table import BatchTable
 from hostpulse.sinks.keyed_store import KeyedStore
 from hostpulse.sinks.topics import TopicFolders
 from hostpulse.streaming import sources
+from hostpulse.streaming.event_time import moved_event_time
 from hostpulse.streaming.spike_state import detect_spikes
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -194,76 +194,33 @@ def high_low_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str
                  trigger: dict | None = None) -> StreamingQuery:
     """Window highs and lows with late rows moved forward, appended per closed window.
 
-    Three small state tables live next to the checkpoint, each written per
-    batch id: the running maximum of ``t`` per topic partition, the windows
-    not yet closed, and the watermark.  A batch reads the state of the batch
-    before it, so a replay recomputes the same answer.  A window is appended
-    once its end is at or below the watermark; a row that would fall into a
-    window already appended (only when one partition trails the others by
-    more than the delay) is dropped, as a watermark drops late rows.
+    A per-partition state processor gives each sample its moved event time
+    (the running maximum of ``t``); the watermark trails the largest moved
+    event time by ``delay_ms``, and Spark's streaming aggregation keeps the
+    open windows as state and appends each window, with its load time, once
+    the watermark passes its end.  Landed copies of a record change neither
+    the maximum nor the window's high, low or last hostname, so they need no
+    dedupe.  A row whose moved time is already behind the watermark (only
+    when one partition trails another by more than the delay) is dropped.
     """
-    stream = distinct_records(sources.topic_stream(spark, topic_path, topic))
+    records = sources.topic_stream(spark, topic_path, topic)
+    samples = windows.with_event_t(ingest.good_samples(records, dedupe=False))
+    moved = moved_event_time(samples).withColumn("event_time", F.timestamp_millis("event_ms"))
+    arrival = F.struct("record_us", "partition", "offset")
+    agg = (moved.withWatermark("event_time", f"{delay_ms} milliseconds")
+           .groupBy(F.window("event_time", f"{size_ms} milliseconds").alias("w")).agg(
+               F.greatest(F.max("value"), F.lit(0).cast("bigint")).alias("high"),
+               F.min("value").alias("low"), F.max_by("hostname", arrival).alias("hostname"))
+           .select(F.lit(1).alias("id"), "hostname", "high", "low",
+                   F.unix_millis("w.start").alias("start_ms"), F.unix_millis("w.end").alias("end_ms")))
     alerts = BatchTable(spark, out)
-    pmax = BatchTable(spark, f"{checkpoint}/state/partition_max")
-    open_windows = BatchTable(spark, f"{checkpoint}/state/open_windows")
-    marks = BatchTable(spark, f"{checkpoint}/state/watermark")
-
-    def previous(table: BatchTable, before: int) -> DataFrame | None:
-        if not marks.exists():
-            return None
-        done = marks.read(with_batch=True).where(F.col("batch_id") < before)
-        last = done.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return None
-        return table.read(with_batch=True).where(F.col("batch_id") == last).drop("batch_id")
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        if marks.committed(batch_id):
-            return
-        samples = windows.with_event_t(ingest.good_samples(batch, dedupe=False))
-        prev_max, prev_open, prev_mark = (previous(pmax, batch_id), previous(open_windows, batch_id),
-                                          previous(marks, batch_id))
-        timed = with_running_max(samples, ["topic", "partition"], ["offset"], "t",
-                                 F.floor(F.col("offset") / windows.DEFAULT_OFFSET_BUCKET), "event_ms")
-        if prev_max is not None:
-            timed = (timed.join(F.broadcast(prev_max.withColumnRenamed("max_t", "_carry")),
-                                ["topic", "partition"], "left")
-                     .withColumn("event_ms", F.greatest("event_ms", "_carry")).drop("_carry"))
-        timed = timed.persist()
-        old_mark = prev_mark.first()["watermark_ms"] if prev_mark is not None else None
-        batch_max = timed.agg(F.max("event_ms")).first()[0]
-        candidates = [m for m in (old_mark, None if batch_max is None else batch_max - delay_ms)
-                      if m is not None]
-        mark = max(candidates) if candidates else None
-
-        maxes = timed.groupBy("topic", "partition").agg(F.max("event_ms").alias("max_t"))
-        if prev_max is not None:
-            maxes = maxes.unionByName(prev_max).groupBy("topic", "partition").agg(F.max("max_t").alias("max_t"))
-
-        arrival = F.struct(F.unix_micros("record_ts").alias("us"), "partition", "offset")
-        partials = windows.tumbling_window(timed, "event_ms", size_ms)
-        if old_mark is not None:
-            partials = partials.where(F.col("end_ms") > F.lit(old_mark))
-        partials = partials.groupBy("start_ms", "end_ms").agg(
-            F.max("value").alias("high_raw"), F.min("value").alias("low"),
-            F.max_by(F.struct(arrival.alias("k"), F.col("hostname").alias("h")), arrival).alias("last"))
-        if prev_open is not None:
-            partials = partials.unionByName(prev_open)
-        merged = partials.groupBy("start_ms", "end_ms").agg(
-            F.max("high_raw").alias("high_raw"), F.min("low").alias("low"),
-            F.max("last").alias("last")).persist()
-        closed = F.col("end_ms") <= F.lit(mark) if mark is not None else F.lit(False)
-        done = merged.where(closed).select(
-            F.lit(1).alias("id"), F.col("last.h").alias("hostname"),
-            F.greatest("high_raw", F.lit(0).cast("bigint")).alias("high"), "low", "start_ms", "end_ms")
-        alerts.write(done.withColumn("etl_time", load_time()), batch_id)
-        open_windows.write(merged.where(~closed), batch_id)
-        pmax.write(maxes, batch_id)
-        marks.write(spark.createDataFrame([(mark,)], "watermark_ms long"), batch_id)
-        merged.unpersist()
-        timed.unpersist()
+        alerts.write(batch.withColumn("etl_time", load_time()), batch_id)
 
-    return _start(stream, checkpoint, body, trigger)
+    writer = (agg.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(body).trigger(**(trigger or DEFAULT_TRIGGER)))
+    return writer.start()
 
 
 def drop_late_window_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
