@@ -537,3 +537,74 @@ BY_JOB = {
     "host_silence_gaps": SILENCE_GAPS_SQL,
     "datacenter_alert_rollup": DATACENTER_ROLLUP_SQL,
 }
+
+CHANGE_SCAN_SQL = "WITH" + _EVENTS + """
+SELECT seq, op, before, after FROM events WHERE op <> 'r'"""
+
+MEMORY_TOPIC_RECORDS_SQL = """
+SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp", value
+FROM metric_topic WHERE topic = 'mem.used'"""
+
+MEMORY_TOPIC_TAIL_SQL = """
+SELECT DISTINCT ON ("partition", "offset") '' AS label, "partition", "offset", value
+FROM metric_topic WHERE topic = 'mem.used'"""
+
+COLLECTED_SAMPLES_SQL = "WITH" + _ROUTED + """
+SELECT topic, seq, id, name, hostname, value, "timestamp" FROM routed"""
+
+TOPIC_RECORDS_READ_BACK_SQL = "WITH" + _EVENTS + """
+SELECT after.name AS topic, CAST(NULL AS VARCHAR) AS key, after.id AS id, after.name AS name,
+       after.hostname AS hostname, after.value AS value, after."timestamp" AS "timestamp"
+FROM events WHERE after.name IN ('cpu.usage', 'mem.used')"""
+
+CLOSED_WINDOW_HIGH_LOW_SQL = "WITH" + _MEM_MOVED + """,
+closed AS (SELECT max(event_ms) - 30000 AS mark FROM moved)
+SELECT 1 AS id, arg_max(hostname, (record_ts, "partition", "offset")) AS hostname,
+       greatest(max(value), 0) AS high, min(value) AS low,
+       event_ms - (event_ms % 30000 + 30000) % 30000 AS start_ms,
+       event_ms - (event_ms % 30000 + 30000) % 30000 + 30000 AS end_ms
+FROM moved GROUP BY start_ms, end_ms
+HAVING end_ms <= (SELECT mark FROM closed)"""
+
+POLLED_LEVELS_SQL = "WITH" + _PARSED + f""",
+usable AS (
+    SELECT DISTINCT * FROM threshold_polls
+    WHERE server_id = 2 AND metric_name = 'mem.used'
+      AND amber_threshold IS NOT NULL AND red_threshold IS NOT NULL
+),
+per_time AS (
+    SELECT *, row_number() OVER (PARTITION BY polled_at ORDER BY amber_threshold DESC, red_threshold DESC,
+                                 creation_time DESC NULLS FIRST, update_time DESC NULLS FIRST) AS rn
+    FROM usable
+),
+versions AS (
+    SELECT *, lead(polled_at) OVER (ORDER BY polled_at) AS valid_to FROM per_time WHERE rn = 1
+)
+SELECT s."partition", s."offset", s.id, s.hostname, s.name AS metric_name, s.value,
+       {_level('s.value', 'v.amber_threshold', 'v.red_threshold')} AS level,
+       v.amber_threshold, v.red_threshold,
+       coalesce(v.creation_time, '-') AS creation_time, coalesce(v.update_time, '-') AS update_time
+FROM samples s LEFT JOIN versions v
+  ON s.t >= epoch_ms(v.polled_at) AND (v.valid_to IS NULL OR s.t < epoch_ms(v.valid_to))
+WHERE s.topic = 'mem.used'"""
+
+# Streaming jobs and sinks whose whole output is fixed by the tables.
+BY_STREAM_JOB = {
+    "cdc_change_scan": CHANGE_SCAN_SQL,
+    "topic_scan": MEMORY_TOPIC_RECORDS_SQL,
+    "topic_tail": MEMORY_TOPIC_TAIL_SQL,
+    "archive_memory_samples": ARCHIVED_MEMORY_SQL,
+    "metric_store_upsert": ARCHIVE_STORE_SQL,
+    "spike_alerts_stream": CPU_SPIKES_SQL,
+    "idempotent_write": CPU_SPIKES_SQL,
+}
+
+# Streaming jobs whose output also carries a clock; the named column is left
+# out when comparing.
+BY_CLOCKED_JOB = {
+    "collect_changes_to_topics": (COLLECTED_SAMPLES_SQL, "timenew"),
+    "topic_sink": (TOPIC_RECORDS_READ_BACK_SQL, "timenew"),
+    "spike_alert_job": (CPU_SPIKES_SQL, "etl_time"),
+    "memory_high_low_job": (CLOSED_WINDOW_HIGH_LOW_SQL, "etl_time"),
+    "memory_level_alert_job": (POLLED_LEVELS_SQL, "etl_time"),
+}
