@@ -19,7 +19,7 @@ from hostpulse.session import run_folder
 from hostpulse.sinks import alert_tables
 from hostpulse.sinks.batch_table import BatchTable
 from hostpulse.sinks.keyed_store import KeyedStore
-from hostpulse.sinks.topics import TopicFolders
+from hostpulse.sinks.topics import TopicFolders, read_back
 from hostpulse.sources import tables
 from hostpulse.streaming import jobs
 
@@ -35,11 +35,16 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 # Streaming jobs
 # --------------------------------------------------------------------------
 
+def _run_files(spark: SparkSession, name: str, stream: DataFrame, partition_by=()) -> DataFrame:
+    """Run ``stream`` once into a new folder through the file sink; read it back."""
+    out, ckpt = _paths(spark, name)
+    jobs.run_to_end(jobs.to_files(stream, out, ckpt, ONCE, partition_by=partition_by))
+    return jobs.read_files(spark, out, stream.schema)
+
+
 def cdc_change_scan(spark: SparkSession, base: str) -> DataFrame:
-    out, ckpt = _paths(spark, "cdc_change_scan")
-    jobs.run_to_end(jobs.change_scan_job(spark, tables.table_path(base, "change_log"), out, ckpt,
-                                         trigger=ONCE))
-    return BatchTable(spark, out).read()
+    return _run_files(spark, "cdc_change_scan",
+                      jobs.change_scan_stream(spark, tables.table_path(base, "change_log")))
 
 
 def topic_scan(spark: SparkSession, base: str, topic: str = "mem.used",
@@ -50,19 +55,17 @@ def topic_scan(spark: SparkSession, base: str, topic: str = "mem.used",
     return BatchTable(spark, out).read()
 
 
-def topic_tail(spark: SparkSession, base: str, topic: str = "mem.used", label: str = "",
-               print_rows: bool = False) -> DataFrame:
-    out, ckpt = _paths(spark, "topic_tail")
-    jobs.run_to_end(jobs.topic_tail_job(spark, tables.table_path(base, "metric_topic"), topic, out,
-                                        ckpt, label=label, print_rows=print_rows, trigger=ONCE))
-    return BatchTable(spark, out).read()
+def topic_tail(spark: SparkSession, base: str, topic: str = "mem.used", label: str = "") -> DataFrame:
+    """The tail stream's rows, kept instead of printed (see ``jobs.topic_tail_job``)."""
+    return _run_files(spark, "topic_tail",
+                      jobs.topic_tail_stream(spark, tables.table_path(base, "metric_topic"), topic,
+                                             label))
 
 
 def collect_changes_to_topics(spark: SparkSession, base: str) -> DataFrame:
-    out, ckpt = _paths(spark, "collect")
-    jobs.run_to_end(jobs.collect_job(spark, tables.table_path(base, "change_log"), out, ckpt,
-                                     trigger=ONCE))
-    return TopicFolders(spark, out).samples().select(
+    stream = jobs.collect_stream(spark, tables.table_path(base, "change_log"))
+    records = _run_files(spark, "collect", stream, partition_by=["topic"])
+    return read_back(records).select(
         "topic", "seq", "id", "name", "hostname", "value", "timestamp", "timenew")
 
 
@@ -74,32 +77,24 @@ def archive_memory_samples(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spike_alert_job(spark: SparkSession, base: str) -> DataFrame:
-    out, ckpt = _paths(spark, "spike_alert_job")
-    jobs.run_to_end(jobs.spike_job(spark, tables.table_path(base, "metric_topic"), out, ckpt,
-                                   trigger=ONCE))
-    return BatchTable(spark, out).read().select(*SPIKE_COLUMNS, "etl_time")
+    stream = jobs.spike_stream(spark, tables.table_path(base, "metric_topic"))
+    return _run_files(spark, "spike_alert_job", stream).select(*SPIKE_COLUMNS, "etl_time")
 
 
 def spike_alerts_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    out, ckpt = _paths(spark, "spike_alerts_stream")
-    jobs.run_to_end(jobs.spike_job(spark, tables.table_path(base, "metric_topic"), out, ckpt,
-                                   alert_rows=False, max_files=max_files, trigger=ONCE))
-    return BatchTable(spark, out).read().select(*SPIKE_COLUMNS)
+    stream = jobs.spike_stream(spark, tables.table_path(base, "metric_topic"), with_load_time=False,
+                               max_files=max_files)
+    return _run_files(spark, "spike_alerts_stream", stream).select(*SPIKE_COLUMNS)
 
 
 def memory_high_low_job(spark: SparkSession, base: str) -> DataFrame:
-    out, ckpt = _paths(spark, "memory_high_low_job")
-    jobs.run_to_end(jobs.high_low_job(spark, tables.table_path(base, "metric_topic"), out, ckpt,
-                                      trigger=ONCE))
-    return BatchTable(spark, out).read().select(
-        "id", "hostname", "high", "low", "start_ms", "end_ms", "etl_time")
+    stream = jobs.high_low_stream(spark, tables.table_path(base, "metric_topic"))
+    return _run_files(spark, "memory_high_low_job", stream)
 
 
 def window_high_low_drop_late_stream(spark: SparkSession, base: str) -> DataFrame:
-    out, ckpt = _paths(spark, "window_drop_late")
-    jobs.run_to_end(jobs.drop_late_window_job(spark, tables.table_path(base, "metric_topic"), out,
-                                              ckpt, trigger=ONCE))
-    return BatchTable(spark, out).read()
+    stream = jobs.drop_late_window_stream(spark, tables.table_path(base, "metric_topic"))
+    return _run_files(spark, "window_drop_late", stream)
 
 
 def memory_level_alert_job(spark: SparkSession, base: str, server_id: int = 2,

@@ -30,6 +30,13 @@ def as_records(routed: DataFrame) -> DataFrame:
         F.to_json(F.struct(*[F.col(c) for c in RECORD_FIELDS])).alias("value"))
 
 
+def read_back(records: DataFrame) -> DataFrame:
+    """Topic records with their JSON value parsed back into sample columns."""
+    parsed = F.from_json("value", VALUE_SCHEMA)
+    return records.select("topic", "seq", "key", parsed.alias("_v")).select(
+        "topic", "seq", "key", *[F.col(f"_v.{c}").alias(c) for c in RECORD_FIELDS])
+
+
 class TopicFolders:
     """Per-topic record folders; a replayed batch writes no second copy."""
 
@@ -44,6 +51,4 @@ class TopicFolders:
 
     def samples(self) -> DataFrame:
         """The records read back with their value parsed."""
-        parsed = F.from_json("value", VALUE_SCHEMA)
-        return self.records().select("topic", "seq", "key", parsed.alias("_v")).select(
-            "topic", "seq", "key", *[F.col(f"_v.{c}").alias(c) for c in RECORD_FIELDS])
+        return read_back(self.records())

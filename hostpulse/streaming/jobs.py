@@ -1,18 +1,30 @@
 """The streaming jobs: collect, archive, and the three alert branches.
 
-Every job is one streaming query with its own checkpoint folder.  Sinks are
-written in ``foreachBatch`` through :class:`BatchTable`, keyed by the
-micro-batch id, so a batch replayed after a failure lands once.  ``trigger``
-is passed to ``writeStream.trigger``: the default checkpoints every 10
-seconds; ``{"availableNow": True}`` processes what has landed and stops.
+Every job is one streaming query with its own checkpoint folder.  Each has
+a builder (``*_stream``) that returns the streaming DataFrame, and a starter
+(``*_job``) that runs it into its sink:
+
+- Single-output jobs append to a Parquet folder through Spark's file sink
+  (:func:`to_files`).  Its commit log makes each micro-batch land exactly
+  once, also when a batch is replayed after a failure, and readers of the
+  folder see committed files only.
+- Jobs with several outputs, or that re-read a changing dimension each
+  batch, write in ``foreachBatch`` through :class:`BatchTable`, keyed by the
+  micro-batch id.
+
+``trigger`` is passed to ``writeStream.trigger``: the default checkpoints
+every 10 seconds; ``{"availableNow": True}`` processes what has landed and
+stops.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hostpulse.functions import grades as G
@@ -21,7 +33,7 @@ from hostpulse.operators import archive, ingest, thresholds, windows
 from hostpulse.sinks import alert_tables
 from hostpulse.sinks.batch_table import BatchTable
 from hostpulse.sinks.keyed_store import KeyedStore
-from hostpulse.sinks.topics import TopicFolders
+from hostpulse.sinks.topics import as_records
 from hostpulse.streaming import sources
 from hostpulse.streaming.event_time import moved_event_time
 from hostpulse.streaming.spike_state import detect_spikes
@@ -32,20 +44,50 @@ DEDUPE_DELAY = "1 hour"
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def _start(df: DataFrame, checkpoint: str, body: Callable[[DataFrame, int], None],
-           trigger: dict | None, name: str | None = None) -> StreamingQuery:
-    writer = (df.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(body).trigger(**(trigger or DEFAULT_TRIGGER)))
+# --------------------------------------------------------------------------
+# Running queries
+# --------------------------------------------------------------------------
+
+def to_files(df: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+             partition_by: Sequence[str] = (), name: str | None = None) -> StreamingQuery:
+    """Append a stream to the Parquet folder ``out``, exactly once per micro-batch."""
+    writer = (df.writeStream.format("parquet").outputMode("append").option("path", out)
+              .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
     return writer.start()
 
 
+def read_files(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The committed rows of a folder written by :func:`to_files`."""
+    return spark.read.schema(schema).parquet(out)
+
+
+def console_tap(df: DataFrame, label: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Print a stream's rows as they arrive, each with ``label``."""
+    return (df.select(F.lit(label).alias("label"), "*").writeStream.format("console")
+            .option("truncate", "false").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
+def _each_batch(df: DataFrame, checkpoint: str, body: Callable[[DataFrame, int], None],
+                trigger: dict | None) -> StreamingQuery:
+    return (df.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(body).trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
 def distinct_records(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
     """Drop landed copies of a record, keeping state only for ``delay`` of record time."""
     return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
+def distinct_changes(changes: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+    """Drop redelivered copies of a change, keeping state for ``delay`` of capture time."""
+    return changes.withWatermark("captured_at", delay).dropDuplicatesWithinWatermark(["seq"])
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish and surface its error, if any."""
     query.awaitTermination()
@@ -58,19 +100,32 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 # Scans and taps
 # --------------------------------------------------------------------------
 
+def change_scan_stream(spark: SparkSession, changes_path: str, db: str = ingest.CAPTURED_DB,
+                       table: str = ingest.CAPTURED_TABLE) -> DataFrame:
+    """Changes of one captured table from the latest position: no snapshot reads."""
+    events = ingest.from_captured_table(sources.change_stream(spark, changes_path), db, table)
+    return distinct_changes(events.where(F.col("op") != F.lit("r"))).select(
+        "seq", "op", "before", "after")
+
+
 def change_scan_job(spark: SparkSession, changes_path: str, out: str, checkpoint: str,
                     db: str = ingest.CAPTURED_DB, table: str = ingest.CAPTURED_TABLE,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Changes of one captured table from the latest position: no snapshot reads."""
-    stream = ingest.from_captured_table(sources.change_stream(spark, changes_path), db, table)
-    stream = (stream.where(F.col("op") != F.lit("r"))
-              .withWatermark("captured_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["seq"]))
-    sink = BatchTable(spark, out)
+    return to_files(change_scan_stream(spark, changes_path, db, table), out, checkpoint, trigger)
 
-    def body(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch.select("seq", "op", "before", "after"), batch_id)
 
-    return _start(stream, checkpoint, body, trigger)
+def topic_tail_stream(spark: SparkSession, topic_path: str, topic: str, label: str = "") -> DataFrame:
+    """Every record of one topic, unparsed, with a label."""
+    return distinct_records(sources.topic_stream(spark, topic_path, topic)).select(
+        F.lit(label).alias("label"), "partition", "offset", "value")
+
+
+def topic_tail_job(spark: SparkSession, topic_path: str, topic: str, checkpoint: str,
+                   label: str = "", trigger: dict | None = None) -> StreamingQuery:
+    """Print every record of one topic to the console as it arrives."""
+    stream = topic_tail_stream(spark, topic_path, topic, label)
+    return (stream.writeStream.format("console").option("truncate", "false")
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
 def topic_scan_job(spark: SparkSession, topic_path: str, topic: str, out: str, checkpoint: str,
@@ -79,68 +134,51 @@ def topic_scan_job(spark: SparkSession, topic_path: str, topic: str, out: str, c
     landed before it started (its first micro-batch); stored offsets always win."""
     if reset not in ("earliest", "latest"):
         raise ValueError("reset must be 'earliest' or 'latest'")
-    stream = distinct_records(sources.topic_stream(spark, topic_path, topic))
+    stream = distinct_records(sources.topic_stream(spark, topic_path, topic)).select(
+        "partition", "offset", "timestamp", "value")
     sink = BatchTable(spark, out)
     skip_first = reset == "latest" and not _has_offsets(checkpoint)
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        if skip_first and batch_id == 0:
-            sink.write(batch.limit(0).select("partition", "offset", "timestamp", "value"), batch_id)
-            return
-        sink.write(batch.select("partition", "offset", "timestamp", "value"), batch_id)
+        sink.write(batch.limit(0) if skip_first and batch_id == 0 else batch, batch_id)
 
-    return _start(stream, checkpoint, body, trigger)
+    return _each_batch(stream, checkpoint, body, trigger)
 
 
 def _has_offsets(checkpoint: str) -> bool:
-    import os
-    return os.path.isdir(f"{checkpoint.replace('file:', '')}/offsets")
-
-
-def topic_tail_job(spark: SparkSession, topic_path: str, topic: str, out: str | None,
-                   checkpoint: str, label: str = "", print_rows: bool = True,
-                   trigger: dict | None = None) -> StreamingQuery:
-    """Every record of one topic, labelled, printed as it arrives and optionally kept."""
-    stream = distinct_records(sources.topic_stream(spark, topic_path, topic)).select(
-        F.lit(label).alias("label"), "partition", "offset", "value")
-    sink = BatchTable(spark, out) if out else None
-
-    def body(batch: DataFrame, batch_id: int) -> None:
-        if print_rows:
-            batch.show(truncate=False)
-        if sink is not None:
-            sink.write(batch, batch_id)
-
-    return _start(stream, checkpoint, body, trigger)
+    local = checkpoint.replace("file:", "")
+    return "://" not in local and os.path.isdir(f"{local}/offsets") and bool(os.listdir(f"{local}/offsets"))
 
 
 # --------------------------------------------------------------------------
 # Collect and archive
 # --------------------------------------------------------------------------
 
-def collect_job(spark: SparkSession, changes_path: str, topics_out: str, checkpoint: str,
-                db: str = ingest.CAPTURED_DB, table: str = ingest.CAPTURED_TABLE,
-                routes=ingest.ROUTES, label: str | None = None,
-                trigger: dict | None = None) -> StreamingQuery:
-    """Captured changes of the metric table into one JSON topic per metric name.
+def collect_stream(spark: SparkSession, changes_path: str, db: str = ingest.CAPTURED_DB,
+                   table: str = ingest.CAPTURED_TABLE, routes=ingest.ROUTES) -> DataFrame:
+    """Captured changes of the metric table as per-topic JSON records.
 
-    Starts at the latest log position (no snapshot reads), emits the after
+    Starts at the latest log position (no snapshot reads) and emits the after
     image of each create or update whose name is a route, stamped with the
-    processing clock, and prints the routed rows with ``label`` when given.
+    micro-batch's processing clock as ``timenew``.
     """
     events = ingest.from_captured_table(sources.change_stream(spark, changes_path), db, table)
-    events = (events.where(F.col("op") != F.lit("r"))
-              .withWatermark("captured_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["seq"]))
-    folders = TopicFolders(spark, topics_out)
+    events = distinct_changes(events.where(F.col("op") != F.lit("r")))
+    routed = ingest.route_by_name(ingest.cdc_after_image(events), routes)
+    return as_records(routed.withColumn("timenew", F.unix_millis(F.current_timestamp())))
 
-    def body(batch: DataFrame, batch_id: int) -> None:
-        routed = ingest.route_by_name(ingest.cdc_after_image(batch), routes)
-        stamped = routed.withColumn("timenew", F.unix_millis(F.current_timestamp()))
-        if label is not None:
-            stamped.withColumn("label", F.lit(label)).show(truncate=False)
-        folders.publish(stamped, batch_id)
 
-    return _start(events, checkpoint, body, trigger)
+def collect_job(spark: SparkSession, changes_path: str, topics_out: str, checkpoint: str,
+                db: str = ingest.CAPTURED_DB, table: str = ingest.CAPTURED_TABLE,
+                routes=ingest.ROUTES, label: str | None = None,
+                trigger: dict | None = None) -> list[StreamingQuery]:
+    """Run the collect stream into one folder per topic; with ``label``, also print
+    the routed records."""
+    stream = collect_stream(spark, changes_path, db, table, routes)
+    queries = [to_files(stream, topics_out, checkpoint, trigger, partition_by=["topic"])]
+    if label is not None:
+        queries.append(console_tap(stream, label, f"{checkpoint}-console", trigger))
+    return queries
 
 
 def archive_job(spark: SparkSession, topic_path: str, store_path: str, rejects_path: str,
@@ -160,39 +198,33 @@ def archive_job(spark: SparkSession, topic_path: str, store_path: str, rejects_p
         rejects.write(bad, batch_id)
         batch.unpersist()
 
-    return _start(stream, checkpoint, body, trigger)
+    return _each_batch(stream, checkpoint, body, trigger)
 
 
 # --------------------------------------------------------------------------
 # Alerts
 # --------------------------------------------------------------------------
 
-def spike_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
-              topic: str = "cpu.usage", ttl_ms: int | None = None, alert_rows: bool = True,
-              max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """CPU spikes with per-host state, appended with their load time ``etl_time``.
-
-    With ``alert_rows=False`` the rows carry no load time.
-    """
+def spike_stream(spark: SparkSession, topic_path: str, topic: str = "cpu.usage",
+                 ttl_ms: int | None = None, with_load_time: bool = True,
+                 max_files: int | None = None) -> DataFrame:
+    """CPU spikes with per-host state; with ``with_load_time`` each row carries ``etl_time``."""
     records = sources.topic_stream(spark, topic_path, topic, max_files)
-    samples = ingest.good_samples(records, dedupe=False)
-    spikes = detect_spikes(samples, ttl_ms=ttl_ms)
-    sink = BatchTable(spark, out)
+    spikes = detect_spikes(ingest.good_samples(records, dedupe=False), ttl_ms=ttl_ms).drop("record_ms")
+    return spikes.withColumn("etl_time", load_time()) if with_load_time else spikes
 
-    def body(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop("record_ms")
-        if alert_rows:
-            rows = rows.withColumn("etl_time", load_time())
-        sink.write(rows, batch_id)
 
-    return _start(spikes, checkpoint, body, trigger)
+def spike_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
+              topic: str = "cpu.usage", ttl_ms: int | None = None, with_load_time: bool = True,
+              max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    stream = spike_stream(spark, topic_path, topic, ttl_ms, with_load_time, max_files)
+    return to_files(stream, out, checkpoint, trigger)
 
 
-def high_low_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
-                 topic: str = "mem.used", size_ms: int = windows.WINDOW_MS,
-                 delay_ms: int = windows.WATERMARK_DELAY_MS,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Window highs and lows with late rows moved forward, appended per closed window.
+def high_low_stream(spark: SparkSession, topic_path: str, topic: str = "mem.used",
+                    size_ms: int = windows.WINDOW_MS,
+                    delay_ms: int = windows.WATERMARK_DELAY_MS) -> DataFrame:
+    """Window highs and lows with late rows moved forward, one row per closed window.
 
     A per-partition state processor gives each sample its moved event time
     (the running maximum of ``t``); the watermark trails the largest moved
@@ -207,26 +239,26 @@ def high_low_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str
     samples = windows.with_event_t(ingest.good_samples(records, dedupe=False))
     moved = moved_event_time(samples).withColumn("event_time", F.timestamp_millis("event_ms"))
     arrival = F.struct("record_us", "partition", "offset")
-    agg = (moved.withWatermark("event_time", f"{delay_ms} milliseconds")
-           .groupBy(F.window("event_time", f"{size_ms} milliseconds").alias("w")).agg(
-               F.greatest(F.max("value"), F.lit(0).cast("bigint")).alias("high"),
-               F.min("value").alias("low"), F.max_by("hostname", arrival).alias("hostname"))
-           .select(F.lit(1).alias("id"), "hostname", "high", "low",
-                   F.unix_millis("w.start").alias("start_ms"), F.unix_millis("w.end").alias("end_ms")))
-    alerts = BatchTable(spark, out)
+    return (moved.withWatermark("event_time", f"{delay_ms} milliseconds")
+            .groupBy(F.window("event_time", f"{size_ms} milliseconds").alias("w")).agg(
+                F.greatest(F.max("value"), F.lit(0).cast("bigint")).alias("high"),
+                F.min("value").alias("low"), F.max_by("hostname", arrival).alias("hostname"))
+            .select(F.lit(1).alias("id"), "hostname", "high", "low",
+                    F.unix_millis("w.start").alias("start_ms"), F.unix_millis("w.end").alias("end_ms"),
+                    load_time().alias("etl_time")))
 
-    def body(batch: DataFrame, batch_id: int) -> None:
-        alerts.write(batch.withColumn("etl_time", load_time()), batch_id)
 
-    writer = (agg.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(body).trigger(**(trigger or DEFAULT_TRIGGER)))
-    return writer.start()
+def high_low_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
+                 topic: str = "mem.used", size_ms: int = windows.WINDOW_MS,
+                 delay_ms: int = windows.WATERMARK_DELAY_MS,
+                 trigger: dict | None = None) -> StreamingQuery:
+    return to_files(high_low_stream(spark, topic_path, topic, size_ms, delay_ms), out, checkpoint,
+                    trigger)
 
 
-def drop_late_window_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
-                         topic: str = "mem.used", size_ms: int = windows.WINDOW_MS,
-                         delay_ms: int = windows.WATERMARK_DELAY_MS,
-                         trigger: dict | None = None) -> StreamingQuery:
+def drop_late_window_stream(spark: SparkSession, topic_path: str, topic: str = "mem.used",
+                            size_ms: int = windows.WINDOW_MS,
+                            delay_ms: int = windows.WATERMARK_DELAY_MS) -> DataFrame:
     """Window highs and lows with plain watermarking: rows behind it are dropped.
 
     Each sample's event time is its own ``t``; Spark's streaming aggregation
@@ -239,15 +271,19 @@ def drop_late_window_job(spark: SparkSession, topic_path: str, out: str, checkpo
     timed = samples.withColumn("event_time", F.timestamp_millis("t")).withWatermark(
         "event_time", f"{delay_ms} milliseconds")
     arrival = F.struct("record_ts", "partition", "offset")
-    agg = (timed.groupBy(F.window("event_time", f"{size_ms} milliseconds").alias("w")).agg(
+    return (timed.groupBy(F.window("event_time", f"{size_ms} milliseconds").alias("w")).agg(
         F.greatest(F.max("value"), F.lit(0).cast("bigint")).alias("high"),
         F.min("value").alias("low"), F.max_by("hostname", arrival).alias("hostname"))
         .select(F.lit(1).alias("id"), "hostname", "high", "low",
                 F.unix_millis("w.start").alias("start_ms"), F.unix_millis("w.end").alias("end_ms")))
-    sink = BatchTable(spark, out)
-    writer = (agg.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda b, i: sink.write(b, i)).trigger(**(trigger or DEFAULT_TRIGGER)))
-    return writer.start()
+
+
+def drop_late_window_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
+                         topic: str = "mem.used", size_ms: int = windows.WINDOW_MS,
+                         delay_ms: int = windows.WATERMARK_DELAY_MS,
+                         trigger: dict | None = None) -> StreamingQuery:
+    return to_files(drop_late_window_stream(spark, topic_path, topic, size_ms, delay_ms), out,
+                    checkpoint, trigger)
 
 
 def level_job(spark: SparkSession, topic_path: str, versions: Callable[[], DataFrame], out: str,
@@ -271,7 +307,7 @@ def level_job(spark: SparkSession, topic_path: str, versions: Callable[[], DataF
         graded = grade_by_polls(batch.withColumn("metric_name", F.col("name")), versions())
         sink.write(graded_rows(graded), batch_id)
 
-    return _start(samples, checkpoint, body, trigger)
+    return _each_batch(samples, checkpoint, body, trigger)
 
 
 LEVEL_ROW_COLUMNS = ["partition", "offset", "id", "hostname", "metric_name", "value", "level",
@@ -289,7 +325,8 @@ def graded_rows(graded: DataFrame) -> DataFrame:
 
 def grade_by_polls(samples: DataFrame, polls: DataFrame) -> DataFrame:
     """Grade samples by the latest usable poll at or before ``t``; ties take the
-    larger amber, then red."""
+    larger amber, then red.  The polls are those of one pinned server and
+    metric, one row per poll, so their window needs no partitioning."""
     per_time = (thresholds.usable_polls(polls)
                 .groupBy("polled_at").agg(F.max(F.struct(*thresholds.VERSION_FIELDS)).alias("_v"))
                 .select("polled_at", "_v.*"))

@@ -54,12 +54,12 @@ def test_spike_stream_equals_batch_across_cuts_and_restart(spark, scratch):
     ordered = sorted(rows, key=lambda r: (r[3], r[1], r[2]))
     half = len(ordered) // 2
     land(spark, ordered[:half], landing, 3)
-    jobs.run_to_end(jobs.spike_job(spark, landing, out, ckpt, alert_rows=False, max_files=1,
+    jobs.run_to_end(jobs.spike_job(spark, landing, out, ckpt, with_load_time=False, max_files=1,
                                    trigger=ONCE))
     land(spark, ordered[half:], landing, 2)
-    jobs.run_to_end(jobs.spike_job(spark, landing, out, ckpt, alert_rows=False, max_files=1,
-                                   trigger=ONCE))
-    got = oracle.spark_rows(BatchTable(spark, out).read().select(*SPIKE_COLUMNS))
+    stream = jobs.spike_stream(spark, landing, with_load_time=False, max_files=1)
+    jobs.run_to_end(jobs.to_files(stream, out, ckpt, ONCE))
+    got = oracle.spark_rows(jobs.read_files(spark, out, stream.schema).select(*SPIKE_COLUMNS))
     want = oracle.spark_rows(batch_spikes(spark, rows))
     assert want and oracle.diff(got, want) == ""
 
@@ -70,9 +70,9 @@ def test_spike_stream_with_ttl_equals_batch(spark, scratch):
              B.sample_json(id=1000, name="cpu.usage", hostname="host-0", value=90, timestamp=1))]
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     land(spark, rows + late, landing, 4)
-    jobs.run_to_end(jobs.spike_job(spark, landing, out, ckpt, alert_rows=False, max_files=1,
-                                   ttl_ms=3_600_000, trigger=ONCE))
-    got = oracle.spark_rows(BatchTable(spark, out).read().select(*SPIKE_COLUMNS))
+    stream = jobs.spike_stream(spark, landing, with_load_time=False, max_files=1, ttl_ms=3_600_000)
+    jobs.run_to_end(jobs.to_files(stream, out, ckpt, ONCE))
+    got = oracle.spark_rows(jobs.read_files(spark, out, stream.schema).select(*SPIKE_COLUMNS))
     samples = ingest.good_samples(B.topic_records(spark, rows + late), "cpu.usage")
     want = oracle.spark_rows(spikes.spike_alerts(spikes.value_delta_with_expiry(samples))
                              .select(*SPIKE_COLUMNS))
@@ -96,8 +96,9 @@ def test_high_low_stream_equals_batch_windows_below_final_watermark(spark, scrat
     rows = mem_rows()
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     land(spark, rows, landing, 1)
-    jobs.run_to_end(jobs.high_low_job(spark, landing, out, ckpt, trigger=ONCE))
-    got = oracle.spark_rows(BatchTable(spark, out).read().drop("etl_time"))
+    stream = jobs.high_low_stream(spark, landing)
+    jobs.run_to_end(jobs.to_files(stream, out, ckpt, ONCE))
+    got = oracle.spark_rows(jobs.read_files(spark, out, stream.schema).drop("etl_time"))
     samples = ingest.good_samples(B.topic_records(spark, rows), "mem.used")
     mark = windows.final_watermark(windows.monotonic_event_time(samples)).first()[0]
     want = oracle.spark_rows(windows.window_high_low(samples).where(f"end_ms <= {mark}")
