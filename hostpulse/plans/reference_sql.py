@@ -588,6 +588,39 @@ FROM samples s LEFT JOIN versions v
   ON s.t >= epoch_ms(v.polled_at) AND (v.valid_to IS NULL OR s.t < epoch_ms(v.valid_to))
 WHERE s.topic = 'mem.used'"""
 
+SPIKE_TABLE_ROWS_SQL = "WITH" + _CPU_DELTAS + """
+SELECT CAST(id AS VARCHAR) AS id, hostname, CAST(value AS VARCHAR) AS value,
+       CAST("timestamp" AS VARCHAR) AS "timestamp", CAST(last_value AS VARCHAR) AS lastvalue,
+       CAST(diff_value AS VARCHAR) AS diffvalue,
+       CASE WHEN diff_value < 80 THEN 'amber' ELSE 'red' END AS color
+FROM deltas WHERE diff_value > 70"""
+
+HIGH_LOW_TABLE_ROWS_SQL = "WITH" + _MEM_MOVED + """
+SELECT CAST(1 AS INTEGER) AS id, arg_max(hostname, (record_ts, "partition", "offset")) AS hostname,
+       greatest(max(value), 0) AS highuse, min(value) AS lowuse,
+       CAST(event_ms - (event_ms % 30000 + 30000) % 30000 AS VARCHAR) AS starttime,
+       CAST(event_ms - (event_ms % 30000 + 30000) % 30000 + 30000 AS VARCHAR) AS endtime
+FROM moved GROUP BY event_ms - (event_ms % 30000 + 30000) % 30000"""
+
+LEVEL_TABLE_ROWS_SQL = "WITH" + _PARSED + "," + _FIRST_ROW + f"""
+SELECT s.id, s.hostname, s.name AS metricname,
+       {_level('s.value', 'f.amber_threshold', 'f.red_threshold')} AS alertlev,
+       coalesce(f.update_time, '-') AS timehrehupdatetime, coalesce(f.creation_time, '-') AS threhcreatetime,
+       f.amber_threshold AS amberthreshold, f.red_threshold AS redthreshold, CAST(s.value AS VARCHAR) AS value
+FROM samples s LEFT JOIN first_row f ON true
+WHERE s.topic = 'mem.used'"""
+
+# Windows of the drop-late stream when everything lands in one micro-batch:
+# no row is behind the watermark yet, so every window closed by the final
+# watermark (largest t minus 30 s) is appended.
+ONE_BATCH_DROP_LATE_WINDOWS_SQL = "WITH" + _PARSED + """,
+mem AS (SELECT * FROM samples WHERE topic = 'mem.used')
+SELECT 1 AS id, arg_max(hostname, (record_ts, "partition", "offset")) AS hostname,
+       greatest(max(value), 0) AS high, min(value) AS low,
+       t - (t % 30000 + 30000) % 30000 AS start_ms, t - (t % 30000 + 30000) % 30000 + 30000 AS end_ms
+FROM mem GROUP BY start_ms, end_ms
+HAVING end_ms <= (SELECT max(t) - 30000 FROM mem)"""
+
 # Streaming jobs and sinks whose whole output is fixed by the tables.
 BY_STREAM_JOB = {
     "cdc_change_scan": CHANGE_SCAN_SQL,
@@ -607,4 +640,7 @@ BY_CLOCKED_JOB = {
     "spike_alert_job": (CPU_SPIKES_SQL, "etl_time"),
     "memory_high_low_job": (CLOSED_WINDOW_HIGH_LOW_SQL, "etl_time"),
     "memory_level_alert_job": (POLLED_LEVELS_SQL, "etl_time"),
+    "spike_alert_sink": (SPIKE_TABLE_ROWS_SQL, "etl_time"),
+    "high_low_sink": (HIGH_LOW_TABLE_ROWS_SQL, "etltime"),
+    "level_alert_sink": (LEVEL_TABLE_ROWS_SQL, "etltime"),
 }

@@ -140,7 +140,12 @@ def topic_scan_job(spark: SparkSession, topic_path: str, topic: str, out: str, c
     skip_first = reset == "latest" and not _has_offsets(checkpoint)
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch.limit(0) if skip_first and batch_id == 0 else batch, batch_id)
+        if skip_first and batch_id == 0:
+            # The skipped batch still runs, so its dedupe state is committed.
+            batch.write.format("noop").mode("overwrite").save()
+            sink.write(batch.limit(0), batch_id)
+            return
+        sink.write(batch, batch_id)
 
     return _each_batch(stream, checkpoint, body, trigger)
 
