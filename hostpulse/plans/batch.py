@@ -148,6 +148,12 @@ def archived_memory(spark: SparkSession, base: str) -> DataFrame:
     return archive.archive_rows(archive.archive_candidates(tables.read_metric_topic(spark, base)))
 
 
+def archive_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Memory records the archive job turns away, once each, with the reason."""
+    return ingest.dedupe_records(archive.archive_rejects(tables.read_metric_topic(spark, base))).select(
+        "partition", "offset", "value", "reason")
+
+
 def archive_from_changes(spark: SparkSession, base: str) -> DataFrame:
     return archive.archive_from_changes(tables.read_change_log(spark, base)).select(
         "rowkey", "name", "value", "hostname", "last_seq")
@@ -298,6 +304,11 @@ def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
     return audit.alert_episodes(graded_by_host_history(spark, base))
 
 
+def level_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Moments a host's memory grade changes, by its own threshold history."""
+    return audit.level_transitions(graded_by_host_history(spark, base))
+
+
 def host_level_summary(spark: SparkSession, base: str) -> DataFrame:
     return audit.host_level_summary(graded_by_host_history(spark, base))
 

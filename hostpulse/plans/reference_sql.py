@@ -434,6 +434,21 @@ SELECT hostname, arg_min("partition", (record_ts, "partition", "offset")) AS sta
        CASE WHEN bool_or(level = 'red') THEN 'red' ELSE 'amber' END AS worst
 FROM numbered WHERE alerting GROUP BY hostname, episode"""
 
+LEVEL_TRANSITIONS_SQL = "WITH" + _HOST_HISTORY + """,
+ordered AS (
+    SELECT *, lag(level) OVER w AS prev_level, row_number() OVER w AS rn FROM history
+    WINDOW w AS (PARTITION BY hostname ORDER BY record_ts, "partition", "offset")
+)
+SELECT hostname, "partition", "offset", t, prev_level AS from_level, level AS to_level
+FROM ordered WHERE rn > 1 AND level IS DISTINCT FROM prev_level"""
+
+ARCHIVE_REJECTS_SQL = "WITH" + _PARSED + """
+SELECT "partition", "offset", raw AS value,
+       CASE WHEN NOT is_obj THEN 'malformed' ELSE 'missing' END AS reason
+FROM parsed
+WHERE topic = 'mem.used'
+  AND (NOT is_obj OR id_t IS NULL OR name_t IS NULL OR host_t IS NULL OR value_t IS NULL OR ts_t IS NULL)"""
+
 HOST_LEVEL_SUMMARY_SQL = "WITH" + _HOST_HISTORY + """
 SELECT hostname, make_timestamp((t - (t % 3600000 + 3600000) % 3600000) * 1000) AS hour,
        count(*) FILTER (WHERE level = 'green') AS green, count(*) FILTER (WHERE level = 'amber') AS amber,
@@ -532,6 +547,8 @@ BY_JOB = {
     "level_by_host_history": HOST_LEVEL_HISTORY_SQL,
     "alert_episodes": ALERT_EPISODES_SQL,
     "host_level_summary": HOST_LEVEL_SUMMARY_SQL,
+    "level_transitions": LEVEL_TRANSITIONS_SQL,
+    "archive_rejects": ARCHIVE_REJECTS_SQL,
     "threshold_coverage_gaps": COVERAGE_GAPS_SQL,
     "unregistered_hosts": UNREGISTERED_HOSTS_SQL,
     "host_silence_gaps": SILENCE_GAPS_SQL,

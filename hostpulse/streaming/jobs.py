@@ -198,9 +198,7 @@ def archive_job(spark: SparkSession, topic_path: str, store_path: str, rejects_p
         batch.persist()
         candidates = archive.archive_candidates(batch, topic, separator)
         store.put(archive.metric_cells(candidates), batch_id)
-        kept = candidates.select(*RECORD_KEY)
-        bad = batch.join(kept, RECORD_KEY, "left_anti").select(*RECORD_KEY, "value")
-        rejects.write(bad, batch_id)
+        rejects.write(archive.archive_rejects(batch, topic), batch_id)
         batch.unpersist()
 
     return _each_batch(stream, checkpoint, body, trigger)
