@@ -19,6 +19,7 @@ from hostpulse.session import run_folder
 from hostpulse.sinks import alert_tables
 from hostpulse.sinks.batch_table import BatchTable
 from hostpulse.sinks.keyed_store import KeyedStore
+from hostpulse.sinks.mirror import MirrorTable
 from hostpulse.sinks.topics import TopicFolders, read_back
 from hostpulse.sources import tables
 from hostpulse.streaming import jobs
@@ -76,6 +77,14 @@ def archive_memory_samples(spark: SparkSession, base: str) -> DataFrame:
     return KeyedStore(spark, f"{root}/store").rows().select("rowkey", "name", "value", "hostname")
 
 
+def metric_table_mirror(spark: SparkSession, base: str) -> DataFrame:
+    """The captured table rebuilt by merging its change log batch by batch."""
+    root = run_folder(spark, "mirror")
+    jobs.run_to_end(jobs.mirror_job(spark, tables.table_path(base, "change_log"), f"{root}/mirror",
+                                    f"{root}/checkpoint", trigger=ONCE))
+    return MirrorTable(spark, f"{root}/mirror").rows()
+
+
 def spike_alert_job(spark: SparkSession, base: str) -> DataFrame:
     stream = jobs.spike_stream(spark, tables.table_path(base, "metric_topic"))
     return _run_files(spark, "spike_alert_job", stream).select(*SPIKE_COLUMNS, "etl_time")
@@ -139,7 +148,7 @@ def metric_store_upsert(spark: SparkSession, base: str) -> DataFrame:
     if hours:
         store.put(cells.where(F.col("_hour") == F.lit(hours[0])), 0)
     cells.unpersist()
-    return store.cells()
+    return store.compact(run_folder(spark, "metric_store_compacted"))
 
 
 def _written_once(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ class BatchTable:
         self._committed: set[int] | None = None
         self._schema_cache: T.StructType | None = None
 
-    def _ledger(self) -> DataFrame | None:
+    def ledger(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
         except Exception:
@@ -53,7 +53,7 @@ class BatchTable:
     def committed(self, batch_id: int) -> bool:
         """Whether the ledger holds ``batch_id``; the ledger is read once per instance."""
         if self._committed is None:
-            ledger = self._ledger()
+            ledger = self.ledger()
             self._committed = (set() if ledger is None else
                                {r[0] for r in ledger.select(BATCH_COLUMN).distinct().collect()})
         return batch_id in self._committed
@@ -93,7 +93,7 @@ class BatchTable:
     def read(self, with_batch: bool = False) -> DataFrame:
         """Rows of committed batches only."""
         data = self._data()
-        ledger = self._ledger()
+        ledger = self.ledger()
         if ledger is None:
             data = data.limit(0)
         else:
@@ -101,4 +101,4 @@ class BatchTable:
         return data if with_batch else data.drop(BATCH_COLUMN)
 
     def exists(self) -> bool:
-        return self._ledger() is not None
+        return self.ledger() is not None

@@ -33,6 +33,7 @@ from hostpulse.operators import archive, ingest, thresholds, windows
 from hostpulse.sinks import alert_tables
 from hostpulse.sinks.batch_table import BatchTable
 from hostpulse.sinks.keyed_store import KeyedStore
+from hostpulse.sinks.mirror import MirrorTable
 from hostpulse.sinks.topics import as_records
 from hostpulse.streaming import sources
 from hostpulse.streaming.event_time import moved_event_time
@@ -204,6 +205,19 @@ def archive_job(spark: SparkSession, topic_path: str, store_path: str, rejects_p
     return _each_batch(stream, checkpoint, body, trigger)
 
 
+def mirror_job(spark: SparkSession, changes_path: str, mirror_path: str, checkpoint: str,
+               db: str = ingest.CAPTURED_DB, table: str = ingest.CAPTURED_TABLE,
+               max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a mirror of the captured table by merging each batch of its changes."""
+    events = ingest.from_captured_table(sources.change_stream(spark, changes_path, max_files), db, table)
+    mirror = MirrorTable(spark, mirror_path)
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        mirror.merge(batch, batch_id)
+
+    return _each_batch(events.select("seq", "op", "before", "after"), checkpoint, body, trigger)
+
+
 # --------------------------------------------------------------------------
 # Alerts
 # --------------------------------------------------------------------------

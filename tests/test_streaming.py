@@ -147,3 +147,19 @@ def test_poller_keeps_previous_threshold_on_empty_poll(spark, scratch):
     assert poller.poll_if_due()
     log = poller.log().collect()
     assert len(log) == 1 and log[0]["amber_threshold"] == 5120
+
+
+def test_mirror_merge_ignores_batch_order_and_replays(spark, scratch):
+    from hostpulse.sinks.mirror import MirrorTable
+    a1 = B.image(1, "mem.used", "a", 1, 1)
+    a2 = B.image(1, "mem.used", "a", 2, 1)
+    b = B.image(2, "cpu.usage", "b", 5, 1)
+    first = B.change_rows(spark, [(1, "c", None, a1), (3, "c", None, b)])
+    second = B.change_rows(spark, [(2, "u", a1, a2), (4, "d", b, None)])
+    late = B.change_rows(spark, [(0, "r", None, B.image(2, "cpu.usage", "old", 9, 0))])
+    mirror = MirrorTable(spark, f"{scratch}/mirror")
+    for batch_id, batch in enumerate([second, first, late]):
+        mirror.merge(batch.select("seq", "op", "before", "after"), batch_id)
+    mirror.merge(first.select("seq", "op", "before", "after"), 1)
+    got = [tuple(r) for r in mirror.rows().collect()]
+    assert got == [(1, "mem.used", "a", 2, 1, 2)]
