@@ -11,9 +11,12 @@ row of the previous non-empty bucket, or the maximum of all earlier buckets.
 
 That table has one row per non-empty bucket, so its size is bounded by the
 time span (or offset range) divided by the bucket width, not by the row
-count.  It is joined back on (key, bucket); adaptive execution broadcasts it
-when it is measured small and otherwise joins it without moving the big side
-again, because the big side is already hash-partitioned on (key, bucket).
+count.  It is built straight from the input with a plain aggregate, so the
+maximum (or last-by) is taken per task before the shuffle and exact copies
+of a row change nothing.  It is joined back on (key, bucket); adaptive
+execution broadcasts it when it is measured small and otherwise joins it
+without moving the big side again, because the big side is already
+hash-partitioned on (key, bucket).
 """
 
 from __future__ import annotations
@@ -56,7 +59,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     staged = _staged(df, keys, bucket, distinct_on)
     inner = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     staged = staged.withColumn("_prev_in_bucket", F.lag(row).over(inner))
-    tails = (staged.groupBy(*keys, _BUCKET)
+    tails = (df.withColumn(_BUCKET, bucket).groupBy(*keys, _BUCKET)
              .agg(F.max_by(row, rank).alias("_tail"))
              .withColumn("_carry", F.lag("_tail").over(Window.partitionBy(*keys).orderBy(_BUCKET)))
              .select(*keys, _BUCKET, "_carry"))
@@ -84,9 +87,31 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     staged = staged.withColumn("_run", F.max("_val").over(inner))
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    heads = (staged.groupBy(*keys, _BUCKET).agg(F.max("_val").alias("_bucket_max"))
+    heads = (df.withColumn("_val", val).withColumn(_BUCKET, bucket)
+             .groupBy(*keys, _BUCKET).agg(F.max("_val").alias("_bucket_max"))
              .withColumn("_carry", F.max("_bucket_max").over(earlier))
              .select(*keys, _BUCKET, "_carry"))
     joined = staged.join(heads, on=[*keys, _BUCKET], how="left")
     return (joined.withColumn(out, F.greatest(F.col("_run"), F.col("_carry")))
             .drop("_val", "_run", "_carry", _BUCKET))
+
+
+def suggest_bucket_width(df: DataFrame, keys: Sequence[str], position: str,
+                         target_rows: int = 2_000_000) -> int:
+    """A bucket width (in units of ``position``) that keeps the hottest key's
+    buckets near ``target_rows`` rows.
+
+    One narrow aggregate per key (row count and position range) is enough:
+    the width is the hottest key's span times ``target_rows`` over its row
+    count (keys with fewer rows than the target fit in one bucket anyway).  Run it once on a representative slice of the data and pass the
+    result as the bucket width of the jobs; a width that is too small only
+    grows the carry table, one that is too large grows the hottest task.
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                    (F.max(position) - F.min(position) + 1).alias("span"))
+    row = per_key.agg(
+        F.min(F.when(F.col("n") > F.lit(target_rows),
+                     F.col("span") * F.lit(target_rows) / F.col("n"))).alias("width"),
+        F.max("span").alias("widest")).first()
+    width = row["width"] if row["width"] is not None else row["widest"]
+    return max(1, int(width or 1))

@@ -18,6 +18,15 @@ from hostpulse.sources import tables
 
 CPU = "cpu.usage"
 MEM = "mem.used"
+# Session setting for the record-time slice width of the order-dependent
+# steps; size it with hostpulse.operators.ordered.suggest_bucket_width.
+BUCKET_MS_SETTING = "hostpulse.ordered.bucketMs"
+DEFAULT_BUCKET_MS = 60_000
+
+
+def bucket_ms(spark: SparkSession) -> int:
+    """Slice width in ms for per-host ordered steps, from the session settings."""
+    return int(spark.conf.get(BUCKET_MS_SETTING, str(DEFAULT_BUCKET_MS)))
 
 
 # --------------------------------------------------------------------------
@@ -32,7 +41,7 @@ def samples_of(spark: SparkSession, base: str, topic=None, dedupe: bool = True)
 
 def cpu_deltas(spark: SparkSession, base: str) -> DataFrame:
     return spikes.value_delta(samples_of(spark, base, CPU, dedupe=False),
-                              distinct_on=ingest.RECORD_KEY)
+                              bucket_ms=bucket_ms(spark), distinct_on=ingest.RECORD_KEY)
 
 
 def cpu_spikes(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +68,7 @@ def graded_by_host_history(spark: SparkSession, base: str) -> DataFrame:
     placed = samples.join(servers, samples["hostname"] == servers["_h"], "left").drop("_h")
     versions = thresholds.threshold_refresh(tables.read_threshold_polls(spark, base))
     joined = thresholds.asof_versions(placed, versions, "t", ["server_id", "name"],
-                                      ["server_id", "metric_name"])
+                                      ["server_id", "metric_name"], bucket_ms=bucket_ms(spark))
     return thresholds.grade(joined)
 
 
@@ -180,7 +189,7 @@ def spike_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def spike_state_expiry(spark: SparkSession, base: str) -> DataFrame:
     deltas = spikes.value_delta_with_expiry(samples_of(spark, base, CPU, dedupe=False),
-                                            distinct_on=ingest.RECORD_KEY)
+                                            bucket_ms=bucket_ms(spark), distinct_on=ingest.RECORD_KEY)
     return spikes.spike_alerts(deltas).select(*SPIKE_COLUMNS)
 
 
@@ -211,7 +220,7 @@ def monotonic_event_time(spark: SparkSession, base: str) -> DataFrame:
 
 def event_time_watermark(spark: SparkSession, base: str) -> DataFrame:
     return windows.event_time_watermark(samples_of(spark, base, MEM, dedupe=False),
-                                        distinct_on=ingest.RECORD_KEY).select(
+                                        bucket_ms=bucket_ms(spark), distinct_on=ingest.RECORD_KEY).select(
         "partition", "offset", "event_time", "watermark_ms")
 
 
@@ -278,7 +287,8 @@ def threshold_broadcast_join(spark: SparkSession, base: str) -> DataFrame:
 
 def threshold_asof_join(spark: SparkSession, base: str) -> DataFrame:
     samples = windows.with_event_t(samples_of(spark, base, MEM)).withColumn("metric_name", F.col("name"))
-    joined = thresholds.pinned_asof(samples, pinned_versions(spark, base), "t")
+    joined = thresholds.pinned_asof(samples, pinned_versions(spark, base), "t",
+                                    bucket_ms=bucket_ms(spark))
     return thresholds.grade(joined).select(*LEVEL_COLUMNS)
 
 
@@ -301,12 +311,12 @@ def level_by_host_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
-    return audit.alert_episodes(graded_by_host_history(spark, base))
+    return audit.alert_episodes(graded_by_host_history(spark, base), bucket_ms=bucket_ms(spark))
 
 
 def level_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Moments a host's memory grade changes, by its own threshold history."""
-    return audit.level_transitions(graded_by_host_history(spark, base))
+    return audit.level_transitions(graded_by_host_history(spark, base), bucket_ms=bucket_ms(spark))
 
 
 def host_level_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -336,7 +346,7 @@ def unregistered_hosts(spark: SparkSession, base: str) -> DataFrame:
 
 def host_silence_gaps(spark: SparkSession, base: str) -> DataFrame:
     return audit.host_silence_gaps(samples_of(spark, base, dedupe=False),
-                                   distinct_on=ingest.RECORD_KEY)
+                                   bucket_ms=bucket_ms(spark), distinct_on=ingest.RECORD_KEY)
 
 
 def memory_percentiles_by_host(spark: SparkSession, base: str) -> DataFrame:
@@ -349,10 +359,12 @@ def datacenter_alert_rollup(spark: SparkSession, base: str) -> DataFrame:
     cpu = samples.where(F.col("topic") == F.lit(CPU))
     mem = samples.where(F.col("topic") == F.lit(MEM))
     levels = thresholds.threshold_keyed_join(mem, hosts, tables.read_thresholds(spark, base))
-    return audit.datacenter_alert_rollup(samples, spikes.spike_alerts(spikes.value_delta(cpu)),
+    deltas = spikes.value_delta(cpu, bucket_ms=bucket_ms(spark))
+    return audit.datacenter_alert_rollup(samples, spikes.spike_alerts(deltas),
                                          levels, hosts)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "G", "annotations", "archive", "audit", "ingest",
+    "DataFrame", "SparkSession", "F", "G", "annotations", "BUCKET_MS_SETTING",
+    "DEFAULT_BUCKET_MS", "bucket_ms", "archive", "audit", "ingest",
     "spikes", "thresholds", "windows", "tables", "SAMPLE_COLUMNS", "SPIKE_COLUMNS"}]

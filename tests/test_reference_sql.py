@@ -32,3 +32,16 @@ def test_job_matches_reference_sql_at_larger_scale(spark, data_dir, job):
     got = oracle.spark_rows(getattr(batch, job)(spark, base))
     want = oracle.duck_rows(oracle.duck(base), BY_JOB[job])
     assert oracle.diff(got, want) == ""
+
+
+@pytest.mark.parametrize("width", ["1000", "86400000"])
+@pytest.mark.parametrize("job", ["spike_alerts", "alert_episodes", "host_silence_gaps"])
+def test_answers_do_not_depend_on_slice_width(spark, data_dir, connections, job, width):
+    base = os.path.join(data_dir, "sf0.001")
+    spark.conf.set(batch.BUCKET_MS_SETTING, width)
+    try:
+        got = oracle.spark_rows(getattr(batch, job)(spark, base))
+    finally:
+        spark.conf.unset(batch.BUCKET_MS_SETTING)
+    want = oracle.duck_rows(connections["sf0.001"], BY_JOB[job])
+    assert oracle.diff(got, want) == ""
