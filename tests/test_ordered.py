@@ -54,3 +54,23 @@ def test_running_max_without_keys(spark):
     out = with_running_max(frame(spark, rows), [], ["t", "i"], "v", F.floor(F.col("t") / 2), "m")
     got = sorted((r["t"], r["m"]) for r in out.collect())
     assert got == [(1, 9), (2, 9), (5, 9), (9, 9)]
+
+
+def test_jobs_do_not_depend_on_partitioning(spark, data_dir):
+    import os
+
+    import oracle
+    from hostpulse.plans import batch
+
+    base = os.path.join(data_dir, "sf0.001")
+    jobs = ["spike_alerts", "window_high_low", "alert_episodes", "threshold_asof_join"]
+    baseline = {j: oracle.spark_rows(getattr(batch, j)(spark, base)) for j in jobs}
+    for parts, adaptive in (("1", "false"), ("13", "false"), ("3", "true")):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        try:
+            for j in jobs:
+                assert oracle.diff(oracle.spark_rows(getattr(batch, j)(spark, base)), baseline[j]) == ""
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
