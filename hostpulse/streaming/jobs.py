@@ -352,3 +352,27 @@ def grade_by_polls(samples: DataFrame, polls: DataFrame) -> DataFrame:
     joined = thresholds.pinned_asof(samples, versions, "t")
     return joined.withColumn("level", G.level(F.col("value"), F.col("amber_threshold"),
                                               F.col("red_threshold")))
+
+
+def start_alert_jobs(spark: SparkSession, topic_path: str, versions: Callable[[], DataFrame],
+                     out_root: str, checkpoint_root: str, poller=None, label: str | None = None,
+                     trigger: dict | None = None) -> dict[str, StreamingQuery]:
+    """Start the three alert branches as separate queries, each with its own checkpoint.
+
+    Spikes go to ``out_root/alert_realtime``, window highs and lows to
+    ``out_root/alert_realtime_batch_highandlow`` and graded samples to
+    ``out_root/alert_level_real_time``.  With ``label``, the spike rows are
+    also printed as they arrive.
+    """
+    root, ckpt = out_root.rstrip("/"), checkpoint_root.rstrip("/")
+    queries = {
+        "spikes": spike_job(spark, topic_path, f"{root}/{alert_tables.SPIKE_TABLE}",
+                            f"{ckpt}/spikes", trigger=trigger),
+        "high_low": high_low_job(spark, topic_path, f"{root}/{alert_tables.HIGH_LOW_TABLE}",
+                                 f"{ckpt}/high_low", trigger=trigger),
+        "levels": level_job(spark, topic_path, versions, f"{root}/{alert_tables.LEVEL_TABLE}",
+                            f"{ckpt}/levels", poller=poller, trigger=trigger),
+    }
+    if label is not None:
+        queries["tap"] = console_tap(spike_stream(spark, topic_path), label, f"{ckpt}/tap", trigger)
+    return queries

@@ -163,3 +163,23 @@ def test_mirror_merge_ignores_batch_order_and_replays(spark, scratch):
     mirror.merge(first.select("seq", "op", "before", "after"), 1)
     got = [tuple(r) for r in mirror.rows().collect()]
     assert got == [(1, "mem.used", "a", 2, 1, 2)]
+
+
+def test_alert_jobs_run_side_by_side(spark, scratch):
+    c = "2018-09-01 00:00:00"
+    rows = cpu_rows(n_hosts=2, per_host=12) + mem_rows(n=60)
+    landing = f"{scratch}/landing"
+    land(spark, rows, landing, 2)
+    polls = B.polls(spark, [(2, "mem.used", B.BASE_MS, 5120, 5760, c, c)])
+    queries = jobs.start_alert_jobs(spark, landing, lambda: polls, f"{scratch}/tables",
+                                    f"{scratch}/ckpt", trigger=ONCE)
+    for q in queries.values():
+        jobs.run_to_end(q)
+    spikes_out = spark.read.parquet(f"{scratch}/tables/alert_realtime").drop("etl_time")
+    assert oracle.diff(oracle.spark_rows(spikes_out.select(*SPIKE_COLUMNS)),
+                       oracle.spark_rows(batch_spikes(spark, rows))) == ""
+    levels = BatchTable(spark, f"{scratch}/tables/alert_level_real_time").read()
+    before_poll = sum(1 for i in range(60) if i % 17 == 0 and i * 7_000 < 90_000)
+    assert levels.count() == 60 and levels.where("level IS NULL").count() == before_poll
+    windows_out = spark.read.parquet(f"{scratch}/tables/alert_realtime_batch_highandlow")
+    assert windows_out.count() > 0
