@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostpulse.functions.timecols import hour_of
 from hostpulse.operators import archive, spikes
 from hostpulse.plans import batch
 from hostpulse.schemas import SPIKE_COLUMNS
@@ -136,17 +135,19 @@ def topic_sink(spark: SparkSession, base: str) -> DataFrame:
                                     "timenew")
 
 
-def metric_store_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Memory cells put into the keyed store one record-hour per batch; the first
-    batch is put twice, as a retry would.  Returns the store's cells."""
+def metric_store_upsert(spark: SparkSession, base: str, batch_hours: int = 6) -> DataFrame:
+    """Memory cells put into the keyed store in batches of ``batch_hours`` record
+    hours, oldest first; the first batch is put twice, as a retry would.  The
+    write log is then compacted and the compacted cells returned."""
+    block_ms = batch_hours * spikes.HOUR_MS
     cells = archive.metric_cells(batch.archive_candidates(spark, base)).withColumn(
-        "_hour", hour_of(F.unix_millis("record_ts"))).persist()
+        "_block", F.floor(F.unix_millis("record_ts") / block_ms)).persist()
     store = KeyedStore(spark, run_folder(spark, "metric_store"))
-    hours = [r[0] for r in cells.select("_hour").distinct().orderBy("_hour").collect()]
-    for i, hour in enumerate(hours):
-        store.put(cells.where(F.col("_hour") == F.lit(hour)), i)
-    if hours:
-        store.put(cells.where(F.col("_hour") == F.lit(hours[0])), 0)
+    blocks = [r[0] for r in cells.select("_block").distinct().orderBy("_block").collect()]
+    for i, block in enumerate(blocks):
+        store.put(cells.where(F.col("_block") == F.lit(block)), i)
+    if blocks:
+        store.put(cells.where(F.col("_block") == F.lit(blocks[0])), 0)
     cells.unpersist()
     return store.compact(run_folder(spark, "metric_store_compacted"))
 

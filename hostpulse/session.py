@@ -34,6 +34,20 @@ def build_session(master: str = "local[*]", app_name: str = "hostpulse",
     return spark
 
 
+def ship_code() -> None:
+    """Send this package's code with the Python functions Spark runs in workers.
+
+    Functions handed to ``applyInPandasWithState`` are pickled and run in
+    Python workers, which need not have this package installed or on their
+    path.  Registering the package for pickling by value sends the code
+    itself, so nothing has to be installed on the executors.
+    """
+    import hostpulse
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(hostpulse)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hostpulse.functions import grades as G
+from hostpulse.session import ship_code
 
 SPIKE_OUTPUT = ("partition int, offset long, id long, hostname string, value long, timestamp long, "
                 "last_value long, diff_value long, color string, record_ms long")
@@ -98,6 +99,7 @@ def detect_spikes(samples: DataFrame, initial: int = G.SPIKE_INITIAL,
     its watermark trails by the time to live, so a host's state is dropped
     only once no row of it can be within the time to live any more.
     """
+    ship_code()
     rows = samples.withColumn("record_us", F.unix_micros("record_ts"))
     timeout = GroupStateTimeout.NoTimeout
     if ttl_ms is not None:
