@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 TABLES = ("change_log", "metric_topic", "metric_thresholds", "threshold_polls", "hosts")
 
 
-def duck(base: str) -> duckdb.DuckDBPyConnection:
+def duck(base: str, tables=TABLES) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in tables:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet')")
     return con
 
