@@ -353,6 +353,11 @@ def memory_percentiles_by_host(spark: SparkSession, base: str) -> DataFrame:
     return audit.memory_percentiles_by_host(samples_of(spark, base, MEM))
 
 
+def spikes_by_datacenter_day(spark: SparkSession, base: str) -> DataFrame:
+    """CPU spike counts and the largest rise per datacenter and UTC day."""
+    return audit.spikes_by_datacenter_day(cpu_spikes(spark, base), tables.read_hosts(spark, base))
+
+
 def datacenter_alert_rollup(spark: SparkSession, base: str) -> DataFrame:
     samples = samples_of(spark, base)
     hosts = tables.read_hosts(spark, base)

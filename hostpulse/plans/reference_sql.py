@@ -487,6 +487,15 @@ prev AS (
 SELECT hostname, prev_ts AS gap_start, record_ts AS gap_end, record_ms - prev_ms AS gap_ms
 FROM prev WHERE record_ms - prev_ms > 3600000"""
 
+SPIKES_BY_DATACENTER_DAY_SQL = "WITH" + _CPU_DELTAS + "," + _HOST_SERVERS + """
+SELECT h.datacenter, make_timestamp((d.record_ms - (d.record_ms % 86400000 + 86400000) % 86400000) * 1000) AS day,
+       count(DISTINCT d.hostname) AS hosts, count(*) AS spikes,
+       count(*) FILTER (WHERE d.diff_value < 80) AS amber, count(*) FILTER (WHERE d.diff_value >= 80) AS red,
+       max(d.diff_value) AS max_diff
+FROM deltas d LEFT JOIN host_servers h ON h.hostname = d.hostname
+WHERE d.diff_value > 70
+GROUP BY h.datacenter, day"""
+
 DATACENTER_ROLLUP_SQL = "WITH" + _KEYED_LEVELS + """,
 spikes AS (
     SELECT *, value - coalesce(lag(value) OVER w, 1) AS diff_value FROM samples WHERE topic = 'cpu.usage'
@@ -553,6 +562,7 @@ BY_JOB = {
     "unregistered_hosts": UNREGISTERED_HOSTS_SQL,
     "host_silence_gaps": SILENCE_GAPS_SQL,
     "datacenter_alert_rollup": DATACENTER_ROLLUP_SQL,
+    "spikes_by_datacenter_day": SPIKES_BY_DATACENTER_DAY_SQL,
 }
 
 CHANGE_SCAN_SQL = "WITH" + _EVENTS + """
