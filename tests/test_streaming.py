@@ -183,3 +183,29 @@ def test_alert_jobs_run_side_by_side(spark, scratch):
     assert levels.count() == 60 and levels.where("level IS NULL").count() == before_poll
     windows_out = spark.read.parquet(f"{scratch}/tables/alert_realtime_batch_highandlow")
     assert windows_out.count() > 0
+
+
+def test_moved_event_time_stream_equals_batch_across_restart(spark, scratch):
+
+    from hostpulse.streaming import sources
+    from hostpulse.streaming.event_time import moved_event_time
+
+    rows = mem_rows(n=90, seed=11)
+    ordered = sorted(rows, key=lambda r: (r[3], r[1], r[2]))
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def run():
+        samples = windows.with_event_t(ingest.good_samples(
+            sources.topic_stream(spark, landing, "mem.used", max_files=1), dedupe=False))
+        stream = moved_event_time(samples).select("partition", "offset", "t", "event_ms")
+        jobs.run_to_end(jobs.to_files(stream, out, ckpt, ONCE))
+        return stream.schema
+
+    land(spark, ordered[:40], landing, 2)
+    run()
+    land(spark, ordered[40:], landing, 2)
+    schema = run()
+    got = oracle.spark_rows(jobs.read_files(spark, out, schema))
+    batch_rows = windows.monotonic_event_time(ingest.good_samples(B.topic_records(spark, rows), "mem.used"))
+    want = oracle.spark_rows(batch_rows.select("partition", "offset", "t", "event_ms"))
+    assert oracle.diff(got, want) == ""
