@@ -111,7 +111,7 @@ def threshold_broadcast_join(samples: DataFrame, first_row: DataFrame) -> DataFr
 
 def asof_versions(samples: DataFrame, versions: DataFrame, time_col: str,
                   sample_keys: Sequence[str], version_keys: Sequence[str],
-                  bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                  bucket_ms: int = DEFAULT_BUCKET_MS, drop_copies: bool = False) -> DataFrame:
     """Attach the version in force at ``time_col`` (ms) to each sample, per key.
 
     A version applies from its ``valid_from`` until the next version of its
@@ -123,7 +123,8 @@ def asof_versions(samples: DataFrame, versions: DataFrame, time_col: str,
     is spread over many tasks and nothing is broadcast.
 
     Adds ``valid_from`` and the version fields; they are null before the
-    key's first version.
+    key's first version.  With ``drop_copies``, exact copies among the
+    samples count once; they are dropped inside the same shuffle.
     """
     vfrom = F.unix_millis("valid_from")
     ver_struct = F.struct(vfrom.alias("from_ms"), *[F.col(c) for c in VERSION_FIELDS],
@@ -143,7 +144,8 @@ def asof_versions(samples: DataFrame, versions: DataFrame, time_col: str,
     keys = [f"_k{i}" for i in range(len(sample_keys))]
     merged = keyed_samples.unionByName(keyed_versions)
     run = with_running_max(merged, keys, ["_t", "_kind"], "_v",
-                           F.floor(F.col("_t") / bucket_ms), "_in_force")
+                           F.floor(F.col("_t") / bucket_ms), "_in_force",
+                           distinct_on=["_t", "_kind", "_v", "_row"] if drop_copies else None)
     out = run.where(F.col("_kind") == 1).select("_row.*", "_in_force")
     return out.select(*sample_cols, F.col("_in_force.valid_from").alias("valid_from"),
                       *[F.col(f"_in_force.{c}").alias(c) for c in VERSION_FIELDS])

@@ -62,13 +62,14 @@ def pinned_first_row(spark: SparkSession, base: str) -> DataFrame:
 
 def graded_by_host_history(spark: SparkSession, base: str) -> DataFrame:
     """Memory samples graded by their own server's threshold version at their time."""
-    samples = windows.with_event_t(samples_of(spark, base, MEM))
+    samples = windows.with_event_t(samples_of(spark, base, MEM, dedupe=False))
     servers = thresholds.host_servers(tables.read_hosts(spark, base)).select(
         F.col("hostname").alias("_h"), "server_id")
     placed = samples.join(servers, samples["hostname"] == servers["_h"], "left").drop("_h")
     versions = thresholds.threshold_refresh(tables.read_threshold_polls(spark, base))
     joined = thresholds.asof_versions(placed, versions, "t", ["server_id", "name"],
-                                      ["server_id", "metric_name"], bucket_ms=bucket_ms(spark))
+                                      ["server_id", "metric_name"], bucket_ms=bucket_ms(spark),
+                                      drop_copies=True)
     return thresholds.grade(joined)
 
 

@@ -41,7 +41,7 @@ class BatchTable:
         self.ledger_path = f"{self.path}/_ledger"
         self.schema_path = f"{self.path}/_schema"
         self.partition_by = list(partition_by)
-        self._committed: set[int] | None = None
+        self._committed: set[int] = set()
         self._schema_cache: T.StructType | None = None
 
     def ledger(self) -> DataFrame | None:
@@ -51,12 +51,18 @@ class BatchTable:
             return None
 
     def committed(self, batch_id: int) -> bool:
-        """Whether the ledger holds ``batch_id``; the ledger is read once per instance."""
-        if self._committed is None:
-            ledger = self.ledger()
-            self._committed = (set() if ledger is None else
-                               {r[0] for r in ledger.select(BATCH_COLUMN).distinct().collect()})
-        return batch_id in self._committed
+        """Whether the ledger holds ``batch_id``.
+
+        One filtered count per id; only the ids this instance has seen are
+        remembered, so the ledger never comes to the driver whole.
+        """
+        if batch_id in self._committed:
+            return True
+        ledger = self.ledger()
+        if ledger is None or not ledger.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).limit(1).count():
+            return False
+        self._committed.add(batch_id)
+        return True
 
     def _schema(self) -> T.StructType | None:
         if self._schema_cache is None:
