@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostpulse.functions import grades as G
 from hostpulse.operators import archive, audit, ingest, spikes, thresholds, windows
 from hostpulse.schemas import SAMPLE_COLUMNS, SPIKE_COLUMNS
 from hostpulse.sources import tables
@@ -371,6 +370,6 @@ def datacenter_alert_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "G", "annotations", "BUCKET_MS_SETTING",
+    "DataFrame", "SparkSession", "F", "annotations", "BUCKET_MS_SETTING",
     "DEFAULT_BUCKET_MS", "bucket_ms", "archive", "audit", "ingest",
     "spikes", "thresholds", "windows", "tables", "SAMPLE_COLUMNS", "SPIKE_COLUMNS"}]
