@@ -42,16 +42,36 @@ def _staged(df: DataFrame, keys: list[str], bucket: Column,
     return staged
 
 
+def _join_carry(staged: DataFrame, carry: DataFrame, keys: list[str], null_keys: bool) -> DataFrame:
+    """Left-join the carry table on (keys, bucket).
+
+    A plain equi-join on the same columns the big side is hash-partitioned by
+    lets Spark keep that partitioning.  With ``null_keys``, null keys also
+    match each other; the join then compares expressions, which costs a
+    shuffle of the big side unless the carry table is broadcast.
+    """
+    if not null_keys:
+        return staged.join(carry, on=[*keys, _BUCKET], how="left")
+    renamed = carry.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col(_BUCKET).alias("_c_b"),
+                           "_carry")
+    cond = staged[_BUCKET] == renamed["_c_b"]
+    for k in keys:
+        cond = cond & staged[k].eqNullSafe(renamed[f"_c_{k}"])
+    return staged.join(renamed, cond, "left").drop(*[f"_c_{k}" for k in keys], "_c_b")
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   carry: Sequence[str], bucket: Column, prefix: str = "prev_",
-                  distinct_on: Sequence[str] | None = None) -> DataFrame:
+                  distinct_on: Sequence[str] | None = None, null_keys: bool = False) -> DataFrame:
     """Add ``prefix + c`` for each ``carry`` column: its value on the row before, per key.
 
     Rows are ordered by ``order`` within each key, and the order must be a
     total order (no ties) for the result to be deterministic.  The first row
     of a key gets nulls.  ``bucket`` is a column that never decreases along
     ``order`` within a key.  With ``distinct_on``, exact copies of a row
-    (equal on those columns) count once.
+    (equal on those columns) count once.  Rows with a null key form a key of
+    their own only with ``null_keys``; otherwise they see no row before their
+    own slice.
     """
     keys = list(keys)
     row = F.struct(*[F.col(c).alias(c) for c in carry])
@@ -63,7 +83,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              .agg(F.max_by(row, rank).alias("_tail"))
              .withColumn("_carry", F.lag("_tail").over(Window.partitionBy(*keys).orderBy(_BUCKET)))
              .select(*keys, _BUCKET, "_carry"))
-    joined = staged.join(tails, on=[*keys, _BUCKET], how="left")
+    joined = _join_carry(staged, tails, keys, null_keys)
     prev = F.coalesce(F.col("_prev_in_bucket"), F.col("_carry"))
     out = joined
     for c in carry:
@@ -73,12 +93,13 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                      value: str | Column, bucket: Column, out: str,
-                     distinct_on: Sequence[str] | None = None) -> DataFrame:
+                     distinct_on: Sequence[str] | None = None, null_keys: bool = False) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over the key's rows up to this one.
 
     Nulls are skipped; ``value`` may be a struct, compared field by field.
     ``bucket`` must never decrease along ``order`` within a key.  With
-    ``distinct_on``, exact copies of a row count once.
+    ``distinct_on``, exact copies of a row count once; ``null_keys`` as in
+    :func:`with_previous`.
     """
     keys = list(keys)
     val = F.col(value) if isinstance(value, str) else value
@@ -91,7 +112,7 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              .groupBy(*keys, _BUCKET).agg(F.max("_val").alias("_bucket_max"))
              .withColumn("_carry", F.max("_bucket_max").over(earlier))
              .select(*keys, _BUCKET, "_carry"))
-    joined = staged.join(heads, on=[*keys, _BUCKET], how="left")
+    joined = _join_carry(staged, heads, keys, null_keys)
     return (joined.withColumn(out, F.greatest(F.col("_run"), F.col("_carry")))
             .drop("_val", "_run", "_carry", _BUCKET))
 
@@ -103,9 +124,10 @@ def suggest_bucket_width(df: DataFrame, keys: Sequence[str], position: str,
 
     One narrow aggregate per key (row count and position range) is enough:
     the width is the hottest key's span times ``target_rows`` over its row
-    count (keys with fewer rows than the target fit in one bucket anyway).  Run it once on a representative slice of the data and pass the
-    result as the bucket width of the jobs; a width that is too small only
-    grows the carry table, one that is too large grows the hottest task.
+    count (keys with fewer rows than the target fit in one bucket anyway).
+    Run it once on a representative slice of the data and pass the result as
+    the bucket width of the jobs; a width that is too small only grows the
+    carry table, one that is too large grows the hottest task.
     """
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
                                     (F.max(position) - F.min(position) + 1).alias("span"))

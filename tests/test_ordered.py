@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hostpulse.operators.ordered import with_previous, with_running_max
 
 ROWS = st.lists(
-    st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 50), st.integers(-100, 100)),
+    st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 50), st.integers(-100, 100)),
     min_size=1, max_size=40)
 
 
@@ -21,22 +21,23 @@ def frame(spark, rows):
 
 def brute_previous(rows):
     df = pd.DataFrame([(k, t, i, v) for i, (k, t, v) in enumerate(rows)], columns=["k", "t", "i", "v"])
-    df = df.sort_values(["k", "t", "i"])
-    df["prev"] = df.groupby("k")["v"].shift(1)
+    df = df.sort_values(["k", "t", "i"], na_position="first")
+    df["prev"] = df.groupby("k", dropna=False)["v"].shift(1)
     return {int(i): (None if pd.isna(p) else int(p)) for i, p in zip(df["i"], df["prev"])}
 
 
 def brute_running_max(rows):
     df = pd.DataFrame([(k, t, i, v) for i, (k, t, v) in enumerate(rows)], columns=["k", "t", "i", "v"])
-    df = df.sort_values(["k", "t", "i"])
-    df["run"] = df.groupby("k")["v"].cummax()
+    df = df.sort_values(["k", "t", "i"], na_position="first")
+    df["run"] = df.groupby("k", dropna=False)["v"].cummax()
     return {int(i): int(r) for i, r in zip(df["i"], df["run"])}
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=ROWS, width=st.sampled_from([1, 3, 7, 1000]))
 def test_previous_matches_brute_force(spark, rows, width):
-    out = with_previous(frame(spark, rows), ["k"], ["t", "i"], ["v"], F.floor(F.col("t") / width))
+    out = with_previous(frame(spark, rows), ["k"], ["t", "i"], ["v"], F.floor(F.col("t") / width),
+                        null_keys=True)
     got = {r["i"]: r["prev_v"] for r in out.collect()}
     assert got == brute_previous(rows)
 
@@ -44,7 +45,8 @@ def test_previous_matches_brute_force(spark, rows, width):
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=ROWS, width=st.sampled_from([1, 3, 7, 1000]))
 def test_running_max_matches_brute_force(spark, rows, width):
-    out = with_running_max(frame(spark, rows), ["k"], ["t", "i"], "v", F.floor(F.col("t") / width), "m")
+    out = with_running_max(frame(spark, rows), ["k"], ["t", "i"], "v", F.floor(F.col("t") / width), "m",
+                           null_keys=True)
     got = {r["i"]: r["m"] for r in out.collect()}
     assert got == brute_running_max(rows)
 
