@@ -187,6 +187,17 @@ def collect_job(spark: SparkSession, changes_path: str, topics_out: str, checkpo
     return queries
 
 
+def to_kafka(records: DataFrame, servers: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publish (topic, key, value) records, such as :func:`collect_stream`'s, to Kafka.
+
+    Needs the Spark Kafka connector on the classpath; each record goes to the
+    topic named in its ``topic`` column.
+    """
+    return (records.select("topic", "key", "value").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
 def archive_job(spark: SparkSession, topic_path: str, store_path: str, rejects_path: str,
                 checkpoint: str, topic: str = archive.ARCHIVE_TOPIC, separator: str = "",
                 trigger: dict | None = None) -> StreamingQuery:

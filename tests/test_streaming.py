@@ -209,3 +209,20 @@ def test_moved_event_time_stream_equals_batch_across_restart(spark, scratch):
     batch_rows = windows.monotonic_event_time(ingest.good_samples(B.topic_records(spark, rows), "mem.used"))
     want = oracle.spark_rows(batch_rows.select("partition", "offset", "t", "event_ms"))
     assert oracle.diff(got, want) == ""
+
+
+def test_batch_table_hides_a_batch_that_never_committed(spark, scratch):
+    from pyspark.sql import functions as F
+
+    table = BatchTable(spark, f"{scratch}/alerts")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id long, hostname string")
+    assert table.write(first, 0)
+    # a failed attempt: batch 1's rows landed, its ledger row did not
+    (spark.createDataFrame([(3, "c"), (4, "d"), (5, "e")], "id long, hostname string")
+     .withColumn("batch_id", F.lit(1).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(table.path))
+    assert sorted(r["id"] for r in BatchTable(spark, table.path).read().collect()) == [1, 2]
+    retry = spark.createDataFrame([(3, "c"), (4, "d")], "id long, hostname string")
+    assert BatchTable(spark, table.path).write(retry, 1)
+    assert sorted(r["id"] for r in BatchTable(spark, table.path).read().collect()) == [1, 2, 3, 4]
