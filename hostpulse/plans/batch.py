@@ -359,14 +359,8 @@ def spikes_by_datacenter_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def datacenter_alert_rollup(spark: SparkSession, base: str) -> DataFrame:
-    samples = samples_of(spark, base)
     hosts = tables.read_hosts(spark, base)
-    cpu = samples.where(F.col("topic") == F.lit(CPU))
-    mem = samples.where(F.col("topic") == F.lit(MEM))
-    levels = thresholds.threshold_keyed_join(mem, hosts, tables.read_thresholds(spark, base))
-    deltas = spikes.value_delta(cpu, bucket_ms=bucket_ms(spark))
-    return audit.datacenter_alert_rollup(samples, spikes.spike_alerts(deltas),
-                                         levels, hosts)
+    return audit.datacenter_alert_rollup(cpu_deltas(spark, base), keyed_levels(spark, base), hosts)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
