@@ -54,7 +54,7 @@ class BatchTable:
         """Whether the ledger holds ``batch_id``.
 
         One filtered count per id; only the ids this instance has seen are
-        remembered, so the ledger never comes to the driver whole.
+        remembered, so the ledger never comes to the Spark driver whole.
         """
         if batch_id in self._committed:
             return True
