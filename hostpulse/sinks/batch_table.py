@@ -42,6 +42,7 @@ class BatchTable:
         self.schema_path = f"{self.path}/_schema"
         self.partition_by = list(partition_by)
         self._committed: set[int] = set()
+        self._max_committed: int | None = None
         self._schema_cache: T.StructType | None = None
 
     def ledger(self) -> DataFrame | None:
@@ -53,11 +54,19 @@ class BatchTable:
     def committed(self, batch_id: int) -> bool:
         """Whether the ledger holds ``batch_id``.
 
-        One filtered count per id; only the ids this instance has seen are
+        Micro-batch ids grow, so the ledger's largest id (one aggregate, read
+        once) answers most questions: an id above it is new.  Other ids take
+        one filtered count; only the ids this instance has seen are
         remembered, so the ledger never comes to the Spark driver whole.
         """
         if batch_id in self._committed:
             return True
+        if self._max_committed is None:
+            ledger = self.ledger()
+            top = None if ledger is None else ledger.agg(F.max(BATCH_COLUMN)).first()[0]
+            self._max_committed = -1 if top is None else int(top)
+        if batch_id > self._max_committed:
+            return False
         ledger = self.ledger()
         if ledger is None or not ledger.where(F.col(BATCH_COLUMN) == F.lit(batch_id)).limit(1).count():
             return False
@@ -88,6 +97,7 @@ class BatchTable:
         entry = self.spark.createDataFrame([(batch_id, rows)], "batch_id long, rows long")
         entry.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.ledger_path)
         self._committed.add(batch_id)
+        self._max_committed = max(self._max_committed, batch_id)
         return True
 
     def _data(self) -> DataFrame:
