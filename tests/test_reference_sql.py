@@ -35,7 +35,8 @@ def test_job_matches_reference_sql_at_larger_scale(spark, data_dir, job):
 
 
 @pytest.mark.parametrize("width", ["1000", "86400000"])
-@pytest.mark.parametrize("job", ["spike_alerts", "alert_episodes", "host_silence_gaps"])
+@pytest.mark.parametrize("job", ["spike_alerts", "alert_episodes", "host_silence_gaps",
+                                 "event_time_watermark", "level_by_host_history"])
 def test_answers_do_not_depend_on_slice_width(spark, data_dir, connections, job, width):
     base = os.path.join(data_dir, "sf0.001")
     spark.conf.set(batch.BUCKET_MS_SETTING, width)
