@@ -19,7 +19,6 @@ stops.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -132,13 +131,15 @@ def topic_tail_job(spark: SparkSession, topic_path: str, topic: str, checkpoint:
 def topic_scan_job(spark: SparkSession, topic_path: str, topic: str, out: str, checkpoint: str,
                    reset: str = "earliest", trigger: dict | None = None) -> StreamingQuery:
     """Raw records of one topic.  With ``reset='latest'`` a fresh query skips what had
-    landed before it started (its first micro-batch); stored offsets always win."""
+    landed before it started: that is its micro-batch 0, which only runs for a
+    checkpoint without stored offsets (or again, if it never committed).  A
+    restart continues from the stored offsets either way."""
     if reset not in ("earliest", "latest"):
         raise ValueError("reset must be 'earliest' or 'latest'")
     stream = distinct_records(sources.topic_stream(spark, topic_path, topic)).select(
         "partition", "offset", "timestamp", "value")
     sink = BatchTable(spark, out)
-    skip_first = reset == "latest" and not _has_offsets(checkpoint)
+    skip_first = reset == "latest"
 
     def body(batch: DataFrame, batch_id: int) -> None:
         if skip_first and batch_id == 0:
@@ -151,11 +152,6 @@ def topic_scan_job(spark: SparkSession, topic_path: str, topic: str, out: str, c
     return _each_batch(stream, checkpoint, body, trigger)
 
 
-def _has_offsets(checkpoint: str) -> bool:
-    local = checkpoint.replace("file:", "")
-    return "://" not in local and os.path.isdir(f"{local}/offsets") and bool(os.listdir(f"{local}/offsets"))
-
-
 # --------------------------------------------------------------------------
 # Collect and archive
 # --------------------------------------------------------------------------
