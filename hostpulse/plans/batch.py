@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostpulse.operators import archive, audit, ingest, spikes, thresholds, windows
-from hostpulse.schemas import SAMPLE_COLUMNS, SPIKE_COLUMNS
+from hostpulse.schemas import PARSED_SAMPLE, SAMPLE_COLUMNS, SPIKE_COLUMNS
 from hostpulse.sources import tables
 
 CPU = "cpu.usage"
@@ -32,12 +32,39 @@ def bucket_ms(spark: SparkSession) -> int:
 # Shared inputs
 # --------------------------------------------------------------------------
 
+# Session setting naming a samples table written by write_samples; when set,
+# the reports read typed samples from it instead of parsing the topic again.
+SAMPLES_PATH_SETTING = "hostpulse.samples.path"
+
+
 def samples_of(spark: SparkSession, base: str, topic=None, dedupe: bool = True) -> DataFrame:
     """Good samples of ``topic`` (all topics when None); one row per record unless
-    ``dedupe`` is False, when landed copies are left for a later shuffle to drop."""
+    ``dedupe`` is False, when landed copies are left for a later shuffle to drop.
+
+    With the samples table setting, the rows come from that table (already
+    one per record), and the topic filter prunes its partitions.
+    """
+    path = spark.conf.get(SAMPLES_PATH_SETTING, None)
+    if path:
+        stored = spark.read.schema(PARSED_SAMPLE).parquet(path)
+        if topic is not None:
+            topics = [topic] if isinstance(topic, str) else list(topic)
+            stored = stored.where(F.col("topic").isin(topics))
+        return stored
     return ingest.good_samples(tables.read_metric_topic(spark, base), topic, dedupe=dedupe)
 
 
+def write_samples(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Parse the topic once into a typed samples table at ``out``, partitioned by topic.
+
+    Reports that read it (see :data:`SAMPLES_PATH_SETTING`) skip the JSON parse
+    and the copy dedupe.  ``out`` must not exist yet; nothing is overwritten.
+    """
+    good = ingest.good_samples(tables.read_metric_topic(spark, base))
+    good.select(*PARSED_SAMPLE.fieldNames()).write.mode("errorifexists").partitionBy("topic").parquet(out)
+    return spark.read.schema(PARSED_SAMPLE).parquet(out)
+
+
 def cpu_deltas(spark: SparkSession, base: str) -> DataFrame:
     return spikes.value_delta(samples_of(spark, base, CPU, dedupe=False),
                               bucket_ms=bucket_ms(spark), distinct_on=ingest.RECORD_KEY)
@@ -233,7 +260,7 @@ def memory_samples_with_copies(spark: SparkSession, base: str) -> DataFrame:
     """Good memory samples without the copy filter: max, min and last-by
     aggregates give the same answer on exact copies, so the windows skip that
     shuffle."""
-    return ingest.good_samples(tables.read_metric_topic(spark, base), MEM, dedupe=False)
+    return samples_of(spark, base, MEM, dedupe=False)
 
 
 def window_high_low(spark: SparkSession, base: str) -> DataFrame:
@@ -366,4 +393,5 @@ def datacenter_alert_rollup(spark: SparkSession, base: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "BUCKET_MS_SETTING",
     "DEFAULT_BUCKET_MS", "bucket_ms", "archive", "audit", "ingest",
-    "spikes", "thresholds", "windows", "tables", "SAMPLE_COLUMNS", "SPIKE_COLUMNS"}]
+    "spikes", "thresholds", "windows", "tables", "SAMPLE_COLUMNS", "SPIKE_COLUMNS", "PARSED_SAMPLE",
+    "SAMPLES_PATH_SETTING", "write_samples"}]

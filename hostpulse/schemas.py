@@ -83,3 +83,18 @@ SAMPLE_COLUMNS = ["topic", "partition", "offset", "id", "name", "hostname",
 
 SPIKE_COLUMNS = ["partition", "offset", "id", "hostname", "value", "timestamp",
                  "last_value", "diff_value", "color"]
+
+# Typed good samples, one row per record, as written by the samples table.
+PARSED_SAMPLE = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("hostname", T.StringType()),
+    T.StructField("value", T.LongType()),
+    T.StructField("timestamp", T.LongType()),
+    T.StructField("timenew", T.LongType()),
+    T.StructField("record_ts", T.TimestampType()),
+    T.StructField("record_ms", T.LongType()),
+])

@@ -46,3 +46,17 @@ def test_answers_do_not_depend_on_slice_width(spark, data_dir, connections, job,
         spark.conf.unset(batch.BUCKET_MS_SETTING)
     want = oracle.duck_rows(connections["sf0.001"], BY_JOB[job])
     assert oracle.diff(got, want) == ""
+
+
+@pytest.mark.parametrize("job", ["spike_alerts", "window_high_low", "level_by_host_history",
+                                 "datacenter_alert_rollup", "host_silence_gaps", "unregistered_hosts"])
+def test_reports_from_a_samples_table_match(spark, data_dir, connections, scratch, job):
+    base = os.path.join(data_dir, "sf0.001")
+    batch.write_samples(spark, base, f"{scratch}/samples")
+    spark.conf.set(batch.SAMPLES_PATH_SETTING, f"{scratch}/samples")
+    try:
+        got = oracle.spark_rows(getattr(batch, job)(spark, base))
+    finally:
+        spark.conf.unset(batch.SAMPLES_PATH_SETTING)
+    want = oracle.duck_rows(connections["sf0.001"], BY_JOB[job])
+    assert oracle.diff(got, want) == ""
