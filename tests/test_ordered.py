@@ -76,3 +76,14 @@ def test_jobs_do_not_depend_on_partitioning(spark, data_dir):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
             spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_suggested_width_keeps_the_hot_key_near_the_target(spark):
+    from hostpulse.operators.ordered import suggest_bucket_width
+
+    hot = [("hot", t) for t in range(0, 100_000, 10)]          # 10,000 rows over 100,000 units
+    cold = [("cold", t) for t in range(0, 100_000, 10_000)]    # 10 rows
+    df = spark.createDataFrame(hot + cold, "k string, t long")
+    width = suggest_bucket_width(df, ["k"], "t", target_rows=1_000)
+    assert 9_000 <= width <= 11_000
+    assert suggest_bucket_width(df, ["k"], "t", target_rows=1_000_000) == 100_000 - 9
