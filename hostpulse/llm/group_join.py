@@ -1,14 +1,15 @@
 """Near duplicates by n-gram Jaccard similarity, with a token-group matrix.
 
-Texts become sets of word n-grams.  Sets that could be similar must share one of
-their rarest tokens, so chains of such tokens put similar documents into families.
+Texts become sets of word n-grams.  Each set is dealt into more parts than similar
+sets can have differences, so similar sets have an equal part; chains of equal parts put
+similar documents into families.
 A family's sets meet in blocks of bounded size.  There they are laid out in groups of
 64, and a matrix holds for every token which members of a group have it.  The
 union of a group bounds the overlap a query can have with any member; only groups
 that could qualify are opened and counted member by member.
 
-How rare a token is comes from counters over the whole corpus.  Their number is fixed;
-tokens that share a counter only change the order, never the result.
+Which tokens are common comes from counters over the whole corpus.  Their number is
+fixed; tokens that share a counter only cost time, never change the result.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from hostpulse.llm.ragged import chunks, counts_to_offsets, gram_hashes, mix, sp
 from hostpulse.session import run_folder, ship_code
 
 COUNTERS, PARTS = 1 << 20, 16
-# First digits of a bucket and tokens of a block, on average.
-BUCKET_TOKENS, BLOCK_TOKENS = 1 << 20, 400_000
+# A token is common if its counter is so many times the mean.
+COMMON = 8
+# Signatures of a bucket and tokens of a block, on average.
+BUCKET_CODES, BLOCK_TOKENS = 1 << 20, 400_000
 GROUP = 64
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -92,94 +95,119 @@ def add_counters(found: pa.Table) -> pa.Table:
     return pa.table({"part": found["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
 
-def segments(token: np.ndarray, low: np.ndarray, high: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
-    """Entries of one token whose set sizes are near enough, as (order, segment of each, first of each)."""
-    order = np.lexsort((low, token))
-    token, low, high = token[order], low[order], high[order]
-    new = np.ones(len(token), dtype=bool)
-    new[1:] = token[1:] != token[:-1]
-    # Largest size so far of the same token: sizes stay below 2**31.
-    rank = np.cumsum(new).astype(np.int64) << 32
-    so_far = (np.maximum.accumulate(rank | high) & 0xFFFFFFFF) if len(rank) else high
-    new[1:] |= percent * low[1:] > 100 * so_far[:-1]
-    return order, np.cumsum(new) - 1, np.flatnonzero(new)
+def size_classes(percent: int, largest: int) -> np.ndarray:
+    """Smallest set size of each class; similar sets are in the same class or in neighbouring ones."""
+    lows = [1]
+    while lows[-1] <= largest:
+        lows.append(int(lows[-1] * 110 / percent) + 1)
+    return np.array([*lows, int(lows[-1] * 110 / percent) + 1])
 
 
-ENTRY = (("token", "<u4"), ("low", "<u4"), ("high", "<u4"), ("indexed", "u1"), ("fp", "<i8"))
-CELLS = "bucket long, " + ", ".join(f"{n} binary" for n, _ in ENTRY) + ", a binary, b binary"
+def signatures(grams: np.ndarray, bounds: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of which two similar sets have one in common, and the text each belongs to.
 
-
-def cells(**columns) -> pa.Table:
-    schema = pa.schema([("bucket", pa.int64()), *((n, pa.binary()) for n in [*dict(ENTRY), "a", "b"])])
-    count = len(columns["bucket"])
-    return pa.table([pa.array(columns.get(f.name, [None] * count), f.type) for f in schema], schema=schema)
-
-
-def merged(entry: dict[str, np.ndarray], percent: int,
-           final: bool) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """One entry per segment, with the smallest set as leader, and edges to the leader.
-
-    Similar sets share a token that is indexed in one of them.  The ``final`` call
-    sees all entries of a token and needs no edges in segments without one.
+    The tokens are dealt into one part more than similar sets of that size can have
+    differences, and a few to spare.  So some parts are equal, and a signature is
+    what a part holds.  Very common tokens are left out: that only takes
+    differences away.  A set that leaves too many parts empty without them also
+    gives the parts of all its tokens.
     """
-    order, part, first = segments(*(entry[n] for n in ("token", "low", "high")), percent)
-    entry = {n: v[order] for n, v in entry.items()}
-    if not len(first):
-        return entry, entry["fp"], entry["fp"]
-    leader = np.minimum.reduceat(entry["fp"], first)
-    out = {"token": entry["token"][first], "low": entry["low"][first], "high": np.maximum.reduceat(entry["high"], first),
-           "indexed": np.maximum.reduceat(entry["indexed"], first), "fp": leader}
-    edge = (entry["fp"] != leader[part]) & ((out["indexed"][part] > 0) | (not final))
-    pairs = np.unique(np.stack((entry["fp"][edge], leader[part][edge])), axis=1)
-    return out, pairs[0], pairs[1]
+    sizes = np.diff(bounds)
+    lows = size_classes(percent, int(sizes.max(initial=1)))
+    own = np.searchsorted(lows, sizes, side="right") - 1
+    # A set can be the smaller partner of one in the next class.
+    texts = np.arange(len(sizes))
+    upper = texts[(sizes > 0) & (100 * sizes >= percent * lows[np.minimum(own + 1, len(lows) - 1)])]
+    texts = np.concatenate((texts[sizes > 0], upper))
+    level = own[texts] + (np.arange(len(texts)) >= (sizes > 0).sum())
+    differences = 2 * (lows[np.minimum(level + 1, len(lows) - 1)] - 1) * (100 - percent) // (100 + percent)
+    parts = differences + differences // 10 + 2
+    codes, owners = [], []
+
+    def deal(which: np.ndarray, salt: int, rare_only: bool) -> np.ndarray:
+        """Add the filled parts' signatures; returns how many parts of each entry are empty."""
+        count, first = parts[which], counts_to_offsets(parts[which])
+        length = sizes[texts[which]]
+        entry = np.repeat(np.arange(len(which)), length)
+        at = counts_to_offsets(length)
+        place = np.repeat(bounds[texts[which]] - at[:-1], length) + np.arange(at[-1])
+        if rare_only:
+            entry, place = entry[~common[place]], place[~common[place]]
+        token = mix(grams[place] + np.uint64(salt))
+        slot = first[entry] + (token % count[entry].astype(np.uint64)).astype(np.int64)
+        total = np.zeros(first[-1], dtype=np.uint64)
+        np.add.at(total, slot, token)
+        filled = np.bincount(slot, minlength=first[-1]) > 0
+        part = np.flatnonzero(filled)
+        entry = np.repeat(np.arange(len(which)), count)[part]
+        label = (part - first[entry]).astype(np.uint64) << np.uint64(8) | level[which][entry].astype(np.uint64)
+        codes.append(mix(total[part] ^ mix(label + np.uint64(salt))))
+        owners.append(texts[which][entry])
+        return count - np.bincount(entry, minlength=len(which))
+
+    everything = np.arange(len(texts))
+    spare = parts - differences
+    again = everything[deal(everything, 1, True) >= spare]
+    if len(again):
+        bare = again[deal(again, 2, False) >= spare[again]]
+        codes.append(mix(level[bare].astype(np.uint64)))
+        owners.append(texts[bare])
+    return np.concatenate(codes), np.concatenate(owners)
+
+
+def merged(code: np.ndarray, fp: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each code once with its smallest set, and edges from the other sets to that one."""
+    order = np.lexsort((fp, code))
+    code, fp = code[order], fp[order]
+    new = np.ones(len(code), dtype=bool)
+    new[1:] = code[1:] != code[:-1]
+    leader = fp[new][np.cumsum(new) - 1] if len(fp) else fp
+    pairs = np.unique(np.stack((fp[fp != leader], leader[fp != leader])), axis=1)
+    return code[new], fp[new], pairs[0], pairs[1]
+
+
+CELLS = "bucket long, code binary, fp binary, a binary, b binary"
+
+
+def cells(**columns) -> pa.RecordBatch:
+    count = len(columns["bucket"])
+    kinds = {"bucket": pa.int64()} | {n: pa.binary() for n in ("code", "fp", "a", "b")}
+    return pa.RecordBatch.from_arrays([pa.array(columns.get(n, [None] * count), k) for n, k in kinds.items()],
+                                      names=list(kinds))
 
 
-def make_prefixes(shared, size: int, percent: int, buckets: int) -> callable:
-    """The rarest tokens of every set, as far as a similar set must share one."""
+def make_signatures(shared, size: int, percent: int, buckets: int) -> callable:
+    """Signatures of every set by bucket, each with one set of the slice, and edges within the slice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = shared.value
+        often = counters > COMMON * (counters.mean() + 10)
         for batch in batches:
-            for low, _, data, offsets in chunks(batch, "text"):
+            for _, _, data, offsets in chunks(batch, "text"):
                 grams, bounds = shingle_sets(data, offsets, size)
-                n = np.diff(bounds)
-                owner = np.repeat(np.arange(len(n)), n)
-                order = np.lexsort((grams, counters[grams & np.uint64(COUNTERS - 1)], owner))
-                place = np.arange(len(grams)) - bounds[:-1][owner]
-                probe = n + (-percent * n // 100) + 1
-                index = n + (-2 * percent * n // (100 + percent)) + 1
-                kept = place < probe[owner]
-                token, text = grams[order][kept], owner[kept]
-                bucket = ((token >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-                entry = {"token": token & np.uint64(0xFFFFFFFF) | bucket.astype(np.uint64) << np.uint64(32),
-                         "low": n[text], "high": n[text], "indexed": (place < index[owner])[kept].astype(np.uint8),
-                         "fp": fingerprints(grams, bounds)[text]}
-                # A token that many sets of a slice share leaves it as one entry.
-                entry, a, b = merged(entry, percent, False) if len(token) else (entry, token, token)
-                lone = entry["token"] >> np.uint64(32)
-                cuts = np.flatnonzero(np.diff(lone)) + 1
-                rows = [p for p in np.split(np.arange(len(lone)), cuts) if len(p)]
-                columns = {k: [entry[k][p].astype(t).tobytes() for p in rows] for k, t in ENTRY}
-                yield from cells(bucket=[int(lone[p[0]]) for p in rows], **columns).to_batches()
+                code, text = signatures(grams, bounds, often[grams & np.uint64(COUNTERS - 1)], percent)
+                # A signature that many sets of a slice share leaves it once.
+                code, fp, a, b = merged(code, fingerprints(grams, bounds)[text])
+                bucket = ((code >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                code, fp, bucket = code[order], fp[order], bucket[order]
+                rows = [p for p in np.split(np.arange(len(code)), np.flatnonzero(np.diff(bucket)) + 1) if len(p)]
+                yield cells(bucket=[int(bucket[p[0]]) for p in rows], code=[code[p].astype("<u4").tobytes() for p in rows],
+                            fp=[fp[p].astype("<i8").tobytes() for p in rows])
                 if len(a):
-                    spread = -1 - int(a[0] & 0xFFFF)
-                    yield from cells(bucket=[spread], a=[a.astype("<i8").tobytes()], b=[b.astype("<i8").tobytes()]).to_batches()
+                    yield cells(bucket=[-1 - int(a[0] & 0xFFFF)], a=[a.astype("<i8").tobytes()], b=[b.astype("<i8").tobytes()])
 
     return run
 
 
-def make_chains(percent: int) -> callable:
-    """Edges between sets that share a rare token, over all entries of a bucket."""
-
-    def run(found: pa.Table) -> pa.Table:
-        if found["bucket"][0].as_py() < 0:
-            a, b = (np.frombuffer(b"".join(found[n].to_pylist()), "<i8") for n in "ab")
-        else:
-            entry = {n: np.frombuffer(b"".join(found[n].to_pylist()), t).astype(np.int64) for n, t in ENTRY}
-            _, a, b = merged(entry, percent, True)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return run
+def share_signatures(found: pa.Table) -> pa.Table:
+    """Edges between sets that share a signature, over all entries of a bucket."""
+    if found["bucket"][0].as_py() < 0:
+        a, b = (np.frombuffer(b"".join(found[n].to_pylist()), "<i8") for n in "ab")
+    else:
+        code, fp = (np.frombuffer(b"".join(found[n].to_pylist()), k) for n, k in (("code", "<u4"), ("fp", "<i8")))
+        _, _, a, b = merged(code, fp)
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def make_sets(size: int) -> callable:
@@ -279,10 +307,10 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", size: int = 5
                .applyInArrow(add_counters, "part int, counts binary").orderBy("part").collect())
     counters = np.frombuffer(b"".join(r["counts"] for r in counted), "<u8") if counted else np.zeros(COUNTERS, np.uint64)
     tokens = sets.select(F.sum("n")).first()[0] or 0
-    buckets = 1 + tokens * (100 - percent) // 100 // BUCKET_TOKENS
+    buckets = 1 + 2 * tokens * (100 - percent) // 100 // BUCKET_CODES
     chains = (texts.select("text").mapInArrow(
-        make_prefixes(spark.sparkContext.broadcast(counters), size, percent, buckets), CELLS)
-        .groupBy("bucket").applyInArrow(make_chains(percent), "a long, b long"))
+        make_signatures(spark.sparkContext.broadcast(counters), size, percent, buckets), CELLS)
+        .groupBy("bucket").applyInArrow(share_signatures, "a long, b long"))
     families = components(chains)
     # One document stands for all with the same set.
     each = sets.where("n > 0").groupBy("fp").agg(F.min("rid").alias("rid"), F.first("n").alias("n"))

@@ -118,7 +118,10 @@ def shared_digits(found: pa.Table) -> pa.Table:
     parts = [np.frombuffer(c, "<u4") for c in found["code"].to_pylist()]
     codes = np.sort(np.concatenate(parts))
     twice = np.unique(codes[1:][codes[1:] == codes[:-1]])
-    kept = [blob(p[np.isin(p, twice)], "<u4") for p in parts]
+    at = np.minimum(np.searchsorted(twice, np.concatenate(parts)), max(len(twice) - 1, 0))
+    both = twice[at] == np.concatenate(parts) if len(twice) else np.zeros(len(codes), bool)
+    ends = counts_to_offsets([len(p) for p in parts])
+    kept = [blob(p[both[a:b]], "<u4") for p, a, b in zip(parts, ends, ends[1:])]
     return found.set_column(found.schema.get_field_index("code"), "code", pa.array(kept, pa.binary()))
 
 
