@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from hostpulse.llm.ragged import column, counts_to_offsets, slices, worker_memo
+from hostpulse.llm.ragged import WordMemo, column, counts_to_offsets, slices, worker_memo
 from hostpulse.session import ship_code
 
 BLOCK = 1024
@@ -28,8 +29,8 @@ BLOCK = 1024
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 WIDTHS = 60 // COUNTS
 ESCAPE = 15
-MEMO_WORDS = 300_000
-MEMO_LENGTH = 40
+# Ids taken by each selector; 14 is not used.
+STEPS = np.append(COUNTS, [1, 1])
 
 
 def pack(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,31 +40,30 @@ def pack(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     ids = ids.astype(np.uint64)
     ends = np.append(starts[1:], len(ids)).astype(np.int64)
-    left = np.repeat(ends, ends - starts) - np.arange(len(ids))
-    selector = np.where(ids >> np.uint64(60) == 0, 0, ESCAPE).astype(np.int8)
-    largest, reach = ids.copy(), 1
-    for s in range(1, len(COUNTS)):
-        while reach < COUNTS[s]:
-            kept = max(len(ids) - reach, 0)
-            largest[:kept] = np.maximum(largest[:kept], ids[reach:])
-            reach += 1
-        fits = (largest < np.uint64(1) << np.uint64(WIDTHS[s])) & (left >= COUNTS[s])
-        selector[fits] = s
-        # A larger count needs smaller ids, so nothing is left once none fits but for short ends.
-        if not (largest < np.uint64(1) << np.uint64(WIDTHS[s])).any():
-            break
-    steps = np.append(COUNTS, [1, 1])[selector]
     # All blocks advance together, one word a round.
     taken, active, at = [], np.arange(len(starts)), starts.astype(np.int64)
     while len(active):
-        taken.append(np.stack((active, at)))
-        at = at + steps[at]
+        chosen = np.where(ids[at] >> np.uint64(60) == 0, 0, ESCAPE)
+        # What does not fit with a few ids does not fit with more, so ever fewer blocks are left.
+        trying = np.flatnonzero(chosen == 0)
+        largest = ids[at[trying]]
+        for s in range(1, len(COUNTS)):
+            room = at[trying] + COUNTS[s] <= ends[active[trying]]
+            trying, largest = trying[room], largest[room]
+            for reach in range(COUNTS[s - 1], COUNTS[s]):
+                largest = np.maximum(largest, ids[at[trying] + reach])
+            fits = largest < np.uint64(1) << np.uint64(WIDTHS[s])
+            trying, largest = trying[fits], largest[fits]
+            if not len(trying):
+                break
+            chosen[trying] = s
+        taken.append(np.stack((active, at, chosen)))
+        at = at + STEPS[chosen]
         more = at < ends[active]
         active, at = active[more], at[more]
-    block, first = np.concatenate(taken, axis=1) if taken else np.zeros((2, 0), np.int64)
+    _, first, chosen = np.concatenate(taken, axis=1) if taken else np.zeros((3, 0), np.int64)
     order = np.argsort(first, kind="stable")
-    block, first = block[order], first[order]
-    chosen = selector[first]
+    first, chosen = first[order], chosen[order]
     place = counts_to_offsets(1 + (chosen == ESCAPE))
     out = np.zeros(place[-1], dtype=np.uint64)
     head = chosen.astype(np.uint64)
@@ -92,7 +92,7 @@ def unpack(words: np.ndarray) -> np.ndarray:
                 heads[e + 1] = False
     at = np.flatnonzero(heads)
     chosen = selector[at]
-    place = counts_to_offsets(np.append(COUNTS, [1, 1])[chosen])
+    place = counts_to_offsets(STEPS[chosen])
     out = np.zeros(place[-1], dtype=np.uint64)
     for s in np.unique(chosen):
         rows = np.flatnonzero(chosen == s)
@@ -117,21 +117,17 @@ def make_tokenizer(content):
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    memo: dict[bytes, bytes] = {}
+
+    def encode(words: list[bytes]) -> list[bytes]:
+        coded = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [array("I", c.ids).tobytes() for c in coded]
+
+    memo = WordMemo(encode)
 
     def ids_of(texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
-        new = list(set().union(*split).difference(memo))
-        if len(memo) + len(new) > MEMO_WORDS:
-            memo.clear()
-            new = list(set().union(*split))
-        coded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        memo.update((w, np.array(c.ids, np.uint32).tobytes()) for w, c in zip(new, coded))
-        out = [b"".join(map(memo.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > MEMO_LENGTH:
-                del memo[word]
-        return out
+        known = memo.look_up(split)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return ids_of
 

@@ -112,3 +112,30 @@ def counts_to_offsets(counts: np.ndarray) -> np.ndarray:
     out = np.zeros(len(counts) + 1, dtype=np.int64)
     np.cumsum(counts, out=out[1:])
     return out
+
+
+class WordMemo:
+    """Remembers a value per word and has the values of new words worked out together.
+
+    A full memory is set aside instead of cleared, and what is asked for again
+    moves back, so frequent words are worked out once.  Long words are forgotten.
+    """
+
+    def __init__(self, make, most: int = 500_000, length: int = 40):
+        self.make, self.most, self.length = make, most, length
+        self.values, self.aside, self.long = {}, {}, []
+
+    def look_up(self, split: list[list]) -> dict:
+        """A dict that holds at least the words of ``split``."""
+        for word in self.long:
+            self.values.pop(word, None)
+        words = set().union(*split)
+        if len(self.values) + len(words) > self.most:
+            self.aside, self.values = self.values, {}
+        new = words.difference(self.values)
+        for word in new.intersection(self.aside):
+            self.values[word] = self.aside[word]
+        new = list(new.difference(self.values))
+        self.values.update(zip(new, self.make(new)))
+        self.long = [w for w in new if len(w) > self.length]
+        return self.values

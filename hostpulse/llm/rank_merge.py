@@ -18,11 +18,9 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
-from hostpulse.llm.ragged import counts_to_offsets, worker_memo
+from hostpulse.llm.ragged import WordMemo, worker_memo
 from hostpulse.session import ship_code
 
-MEMO_WORDS = 400_000
-MEMO_LENGTH = 40
 # A run of spaces belongs to the word after it; no piece has a space after another character.
 PRE_TOKEN = re.compile(r" *[^ ]+| +")
 NEVER = np.int32(2**31 - 1)
@@ -120,8 +118,8 @@ def make_counter(model) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = worker_memo("rank_merge " + hashlib.sha256(model.value).hexdigest())
         if "table" not in memo:
-            memo["table"], memo["counts"] = PairTable(model.value), {}
-        table, counts = memo["table"], memo["counts"]
+            memo["table"] = PairTable(model.value)
+            memo["words"] = WordMemo(lambda new: memo["table"].count(new).tolist())
         for batch in batches:
             texts = batch.column(0)
             tokens = np.zeros(len(texts), dtype=np.int64)
@@ -130,15 +128,8 @@ def make_counter(model) -> callable:
                 part = [t or "" for t in texts.slice(low, 256).to_pylist()]
                 sizes[low:low + len(part)] = [len(t.encode()) for t in part]
                 split = [PRE_TOKEN.findall(" " + t.replace("▁", " ")) if t else [] for t in part]
-                new = list(set().union(*split).difference(counts))
-                if len(counts) + len(new) > MEMO_WORDS:
-                    counts.clear()
-                    new = list(set().union(*split))
-                counts.update(zip(new, table.count(new).tolist()))
+                counts = memo["words"].look_up(split)
                 tokens[low:low + len(part)] = [sum(map(counts.__getitem__, words)) for words in split]
-                for word in new:
-                    if len(word) > MEMO_LENGTH:
-                        del counts[word]
             columns = [*batch.columns[1:], pa.array(sizes), pa.array(tokens)]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[1:], "n_bytes", "n_tokens"])
 

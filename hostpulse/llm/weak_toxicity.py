@@ -23,7 +23,7 @@ from hostpulse.llm.ragged import column, slices
 from hostpulse.session import ship_code
 
 # Training reads at most so many toxic and so many clean labelled texts, none longer than MAX_CHARS.
-TOXIC_DOCS, CLEAN_DOCS, MAX_CHARS = 2000, 4000, 20_000
+TOXIC_DOCS, CLEAN_DOCS, MAX_CHARS = 1500, 3000, 20_000
 MAX_CANDIDATES, MAX_UNITS, NEED = 6000, 300, 3
 MIN_TOXIC_DOCS, MIN_TOXIC_SHARE = 3, 0.005
 # How often a given label is taken to be right.
@@ -122,7 +122,10 @@ def train(texts: list[str], labels: list[int]) -> Scorer:
     truth = np.array(labels, dtype=int)
     if len(set(labels)) < 2:
         return Scorer({}, 4.0 if labels and labels[0] else -4.0)
-    found = [{u for w in set(WORD.findall(t.lower())) for u in units(w)} for t in texts]
+    split = [set(WORD.findall(t.lower())) for t in texts]
+    # Texts share the strings of their common words.
+    shared = {w: units(w) for w in set().union(*split)}
+    found = [set().union(*(shared[w] for w in words)) for words in split]
     lexicon = mine(found, truth)
     place = {u: k for k, u in enumerate(lexicon)}
     features = np.zeros((len(texts), len(lexicon)), dtype=np.float32)
@@ -145,7 +148,7 @@ def train(texts: list[str], labels: list[int]) -> Scorer:
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Scorer:
     """Train on a bounded sample of labelled rows, chosen by a hash of the key.
 
-    At most 2,000 toxic and 4,000 clean texts of up to 20,000 characters come to
+    At most 1,500 toxic and 3,000 clean texts of up to 20,000 characters come to
     the driver.  With labels of one kind only, every text gets the same score.
     """
     chosen = None
