@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from hostpulse.llm.components import components
 from hostpulse.llm.ragged import chunks, counts_to_offsets, gram_hashes, mix, span_hashes, words
@@ -26,9 +26,9 @@ from hostpulse.session import run_folder, ship_code
 
 COUNTERS, PARTS = 1 << 20, 16
 # A token is common if its counter is so many times the mean.
-COMMON = 8
+COMMON = 2
 # Signatures of a bucket and tokens of a block, on average.
-BUCKET_CODES, BLOCK_TOKENS = 1 << 20, 400_000
+BUCKET_CODES, BLOCK_TOKENS = 1 << 20, 600_000
 GROUP = 64
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -99,8 +99,8 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     """Smallest set size of each class; similar sets are in the same class or in neighbouring ones."""
     lows = [1]
     while lows[-1] <= largest:
-        lows.append(int(lows[-1] * 110 / percent) + 1)
-    return np.array([*lows, int(lows[-1] * 110 / percent) + 1])
+        lows.append(int(lows[-1] * 101 / percent) + 1)
+    return np.array([*lows, int(lows[-1] * 101 / percent) + 1])
 
 
 def signatures(grams: np.ndarray, bounds: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -346,4 +346,6 @@ def one_of_each(docs: DataFrame, key: str, text: str = "text", size: int = 5, pe
     groups = near_duplicates(docs, key, text, size, percent)
     first = groups.groupBy("root").agg(F.min(F.struct(F.col(key).isNull(), key, "rid"))["rid"].alias("__rid"))
     hashed = docs.withColumn("__rid", F.xxhash64(F.col(key).cast("long"), F.col(text)))
-    return hashed.join(first.select("__rid"), "__rid", "left_semi").dropDuplicates(["__rid"]).drop("__rid")
+    copy = F.row_number().over(Window.partitionBy("__rid").orderBy("__rid"))
+    return (hashed.join(first, "__rid", "left_semi").withColumn("__copy", copy).where("__copy = 1")
+            .drop("__rid", "__copy"))

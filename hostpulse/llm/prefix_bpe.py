@@ -23,9 +23,9 @@ from hostpulse.llm.ragged import column, counts_to_offsets, slices, worker_memo
 from hostpulse.session import ship_code
 
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MEMO_WORDS = 250_000
+MEMO_WORDS = 150_000
 MEMO_LENGTH = 40
-MEMO_PAIRS = 300_000
+MEMO_PAIRS = 200_000
 DOUBLE_SPACE = regex.compile(r"\s\s")
 ENDLESS = 1 << 60
 
@@ -201,10 +201,12 @@ def make_decoder(content) -> callable:
         pieces = {i: bytes(letters[c] for c in s) for s, i in spec["model"]["vocab"].items()}
         pieces |= {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
         for batch in batches:
-            texts = [b"".join(map(pieces.__getitem__, ids or ())).decode("utf-8", "replace")
-                     for ids in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())],
-                                             names=[*batch.schema.names[1:], "decoded"])
+            for low in range(0, len(batch), 256):
+                part = batch.slice(low, 256)
+                texts = [b"".join(map(pieces.__getitem__, ids.values.to_numpy().tolist() if ids.is_valid else ()))
+                         .decode("utf-8", "replace") for ids in part.column(0)]
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(texts, pa.string())],
+                                                 names=[*part.schema.names[1:], "decoded"])
 
     return run
 
