@@ -1,8 +1,9 @@
 """Near duplicates by n-gram Jaccard similarity, with a token-group matrix.
 
 Texts become sets of word n-grams.  Each set is dealt into more parts than similar
-sets can have differences, so similar sets have an equal part; chains of equal parts put
-similar documents into families.
+sets can have differences, so similar sets have an equal part.  Pairs whose token
+histograms already differ too much are dropped, and chains of the others put similar
+documents into families.
 A family's sets meet in blocks of bounded size.  There they are laid out in groups of
 64, and a matrix holds for every token which members of a group have it.  The
 union of a group bounds the overlap a query can have with any member; only groups
@@ -27,6 +28,8 @@ from hostpulse.session import run_folder, ship_code
 COUNTERS, PARTS = 1 << 20, 16
 # A token is common if its counter is so many times the mean.
 COMMON = 2
+# Up to so many sets with one signature are looked at pair by pair.
+FEW = 8
 # Signatures of a bucket and tokens of a block, on average.
 BUCKET_CODES, BLOCK_TOKENS = 1 << 20, 600_000
 GROUP = 64
@@ -66,12 +69,23 @@ def fingerprints(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes), 0).astype(np.int64)
 
 
+def histograms(grams: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Tokens per hash value of each set, capped at 255, over a power of two that grows with the set."""
+    sizes = np.diff(bounds)
+    width = 1 << np.ceil(np.log2(np.maximum(sizes * 0.12, 1))).astype(np.int64)
+    first = counts_to_offsets(width)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    slot = first[owner] + ((grams >> np.uint64(24)).astype(np.int64) & (width[owner] - 1))
+    filled = np.minimum(np.bincount(slot, minlength=first[-1]), 255).astype(np.uint8).tobytes()
+    return [filled[a:b] for a, b in zip(first, first[1:])]
+
+
 def make_survey(size: int) -> callable:
-    """Size and fingerprint of every set, then the task's token counters."""
+    """Size, fingerprint and histogram of every set, then the task's token counters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, dtype=np.int64)
-        names = ["doc", "rid", "n", "fp", "part", "counts"]
+        names = ["doc", "rid", "n", "fp", "hist", "part", "counts"]
         for batch in batches:
             for low, high, data, offsets in chunks(batch, "text"):
                 grams, bounds = shingle_sets(data, offsets, size)
@@ -79,10 +93,11 @@ def make_survey(size: int) -> callable:
                 rows = batch.slice(low, high - low)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(1), rows.column(2), pa.array(np.diff(bounds)), pa.array(fingerprints(grams, bounds)),
+                     pa.array(histograms(grams, bounds), pa.binary()),
                      pa.nulls(high - low, pa.int32()), pa.nulls(high - low, pa.binary())], names=names)
         none = pa.nulls(PARTS, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, none, pa.array(range(PARTS), pa.int32()),
+            [none, none, none, none, pa.nulls(PARTS, pa.binary()), pa.array(range(PARTS), pa.int32()),
              pa.array([c.astype("<u8").tobytes() for c in np.split(counters, PARTS)], pa.binary())], names=names)
 
     return run
@@ -155,15 +170,27 @@ def signatures(grams: np.ndarray, bounds: np.ndarray, common: np.ndarray, percen
     return np.concatenate(codes), np.concatenate(owners)
 
 
-def merged(code: np.ndarray, fp: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each code once with its smallest set, and edges from the other sets to that one."""
+def merged(code: np.ndarray, fp: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct entries, but one for a code of more than FEW sets, and edges from its other sets to that one."""
     order = np.lexsort((fp, code))
     code, fp = code[order], fp[order]
+    fresh = np.ones(len(code), dtype=bool)
+    fresh[1:] = (code[1:] != code[:-1]) | (fp[1:] != fp[:-1])
+    code, fp = code[fresh], fp[fresh]
     new = np.ones(len(code), dtype=bool)
     new[1:] = code[1:] != code[:-1]
-    leader = fp[new][np.cumsum(new) - 1] if len(fp) else fp
-    pairs = np.unique(np.stack((fp[fp != leader], leader[fp != leader])), axis=1)
-    return code[new], fp[new], pairs[0], pairs[1]
+    group = np.cumsum(new) - 1
+    many = np.bincount(group)[group] > FEW if len(code) else new
+    leader = fp[new][group] if len(code) else fp
+    gone = many & ~new
+    edges = np.unique(np.stack((fp[gone], leader[gone])), axis=1)
+    return code[~gone], fp[~gone], edges[0], edges[1]
+
+
+def few_pairs(code: np.ndarray, fp: np.ndarray) -> np.ndarray:
+    """All pairs of the sets of a code, of which there are FEW at most."""
+    found = [np.stack((fp[k:][same], fp[:-k][same])) for k in range(1, FEW) for same in [code[k:] == code[:-k]]]
+    return np.unique(np.concatenate(found, axis=1), axis=1)
 
 
 CELLS = "bucket long, code binary, fp binary, a binary, b binary"
@@ -201,13 +228,40 @@ def make_signatures(shared, size: int, percent: int, buckets: int) -> callable:
 
 
 def share_signatures(found: pa.Table) -> pa.Table:
-    """Edges between sets that share a signature, over all entries of a bucket."""
+    """Edges between sets that share a signature, over all entries of a bucket.
+
+    Where few sets share it, each pair comes by itself and may still be dropped
+    (``sure`` is false); otherwise all hang on one of them.
+    """
+    pairs = np.zeros((2, 0), np.int64)
     if found["bucket"][0].as_py() < 0:
         a, b = (np.frombuffer(b"".join(found[n].to_pylist()), "<i8") for n in "ab")
     else:
         code, fp = (np.frombuffer(b"".join(found[n].to_pylist()), k) for n, k in (("code", "<u4"), ("fp", "<i8")))
-        _, _, a, b = merged(code, fp)
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        code, fp, a, b = merged(code, fp)
+        pairs = few_pairs(code, fp)
+    sure = np.arange(len(a) + pairs.shape[1]) < len(a)
+    return pa.table({"a": np.concatenate((a, pairs[0])), "b": np.concatenate((b, pairs[1])), "sure": sure})
+
+
+def make_plausible(percent: int) -> callable:
+    """Pairs whose histograms allow them to be similar: these differ by no more than the sets do."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            keep = []
+            for size, *pair in zip(sizes.tolist(), batch.column(4), batch.column(5)):
+                short, long = sorted((np.frombuffer(h.as_buffer(), np.uint8) for h in pair), key=len)
+                if len(long) > len(short):
+                    # A capped count can't be added up.
+                    long = np.where(long == 255, 1 << 20, long.astype(np.int64)).reshape(-1, len(short)).sum(axis=0)
+                    long = np.minimum(long, 255)
+                apart = int(np.abs(long.astype(np.int64) - short).sum())
+                keep.append(apart * (100 + percent) <= size * (100 - percent))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
 
 
 def make_sets(size: int) -> callable:
@@ -300,7 +354,7 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", size: int = 5
         "rid", F.xxhash64("doc", "text"))
     survey = f"{folder}/survey"
     texts.select("text", "doc", "rid").mapInArrow(
-        make_survey(size), "doc long, rid long, n long, fp long, part int, counts binary").write.parquet(survey)
+        make_survey(size), "doc long, rid long, n long, fp long, hist binary, part int, counts binary").write.parquet(survey)
     found = spark.read.parquet(survey)
     sets = found.where("part is null").select("doc", "rid", "n", "fp")
     counted = (found.where("part is not null").select("part", "counts").groupBy("part")
@@ -308,10 +362,16 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", size: int = 5
     counters = np.frombuffer(b"".join(r["counts"] for r in counted), "<u8") if counted else np.zeros(COUNTERS, np.uint64)
     tokens = sets.select(F.sum("n")).first()[0] or 0
     buckets = 1 + 2 * tokens * (100 - percent) // 100 // BUCKET_CODES
-    chains = (texts.select("text").mapInArrow(
+    (texts.select("text").mapInArrow(
         make_signatures(spark.sparkContext.broadcast(counters), size, percent, buckets), CELLS)
-        .groupBy("bucket").applyInArrow(share_signatures, "a long, b long"))
-    families = components(chains)
+        .groupBy("bucket").applyInArrow(share_signatures, "a long, b long, sure boolean")
+        .write.parquet(f"{folder}/edges"))
+    edges = spark.read.parquet(f"{folder}/edges")
+    known = found.where("part is null and n > 0").groupBy("fp").agg(F.first("n").alias("n"), F.first("hist").alias("hist"))
+    one, other = (known.select(F.col("fp").alias(k), F.col("n").alias(f"n_{k}"), F.col("hist").alias(f"hist_{k}")) for k in "ab")
+    plausible = (edges.where("not sure").select("a", "b").distinct().join(one, "a").join(other, "b")
+                 .select("a", "b", "n_a", "n_b", "hist_a", "hist_b").mapInArrow(make_plausible(percent), "a long, b long"))
+    families = components(edges.where("sure").select("a", "b").unionByName(plausible))
     # One document stands for all with the same set.
     each = sets.where("n > 0").groupBy("fp").agg(F.min("rid").alias("rid"), F.first("n").alias("n"))
     placed = each.join(families, each["fp"] == families["node"]).select("fp", "rid", "n", "root")
