@@ -38,9 +38,9 @@ def source_targets(sizes: DataFrame, weights: list[float], most_repeats: float)
     total = F.sum("source_size").over(Window.partitionBy())
     most = F.lit(float(most_repeats))
     # What each unit of weight gets if all sources before this one are capped.
-    level = weighted.withColumn("level", (total - most * capped) / rest)
+    level = weighted.withColumn("level", (total - most * capped) / rest).withColumn("turn", F.row_number().over(by_cap))
     fits = F.min(F.when(F.col("level") * F.col("weight") <= most * F.col("source_size"),
-                        F.struct(F.col("source_size") / F.col("weight"), "level"))).over(Window.partitionBy())
+                        F.struct("turn", "level"))).over(Window.partitionBy())
     return level.select("source", "source_size", F.least(
         most * F.col("source_size"), fits["level"] * F.col("weight")).alias("target"))
 
