@@ -25,24 +25,35 @@ REQUIRED_KEYS = ("id", "name", "hostname", "value")
 INTEGER_KEYS = ("id", "value")
 
 CORRUPT_FIELD = "_corrupt_record"
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
-SAMPLE_TEXT_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in SAMPLE_KEYS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
+# A value is parsed as the only element of a list, followed by a mark.  Text after a
+# complete object, a stray bracket or a second object then breaks the list or the mark.
+WRAPPED_SCHEMA = T.StructType([
+    T.StructField("w", T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in SAMPLE_KEYS]))),
+    T.StructField("end", T.IntegerType()),
+    T.StructField(CORRUPT_FIELD, T.StringType()),
+])
 
 REJECT_MALFORMED = "malformed"
 REJECT_MISSING = "missing"
 REJECT_NOT_INTEGER = "not_integer"
 
 
-def sample_text(value: Column) -> Column:
-    """The sample's fields as text; the corrupt field holds unparseable input."""
-    return F.from_json(value, SAMPLE_TEXT_SCHEMA,
+def wrapped(value: Column) -> Column:
+    """The value parsed inside its list."""
+    return F.from_json(F.concat(F.lit('{"w":['), value, F.lit('],"end":1}')), WRAPPED_SCHEMA,
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
+def sample_text(parsed: Column, value: Column) -> Column:
+    """The sample's fields as text; the corrupt field holds a value that is not one JSON object."""
+    whole = (parsed[CORRUPT_FIELD].isNull() & (parsed["end"] == 1) & (F.size(parsed["w"]) == 1)
+             & F.get(parsed["w"], F.lit(0)).isNotNull() & value.rlike(r"\A\s*\{"))
+    return F.struct(*[F.get(parsed["w"], F.lit(0))[k].alias(k) for k in SAMPLE_KEYS],
+                    F.when(~F.coalesce(whole, F.lit(False)), F.coalesce(value, F.lit(""))).alias(CORRUPT_FIELD))
+
+
 def with_parsed(df: DataFrame, value: str = "value", out: str = "_j") -> DataFrame:
     """Add column ``out``: the sample text struct of ``value``, parsed once per row.
 
@@ -51,8 +62,9 @@ def with_parsed(df: DataFrame, value: str = "value", out: str = "_j") -> DataFra
     pushed below a projection and repeating the parse once per field they
     name.
     """
-    holder = F.struct(sample_text(F.col(value)).alias(out))
-    return df.select("*", F.inline(F.array(holder)))
+    holder = F.struct(wrapped(F.col(value)).alias("_wrapped"))
+    return (df.select("*", F.inline(F.array(holder)))
+            .withColumn(out, sample_text(F.col("_wrapped"), F.col(value))).drop("_wrapped"))
 
 
 def integer_or_null(text: Column) -> Column:

@@ -24,8 +24,6 @@ THRESHOLD_COLUMNS = ["server_id", "metric_name", "amber_threshold", "red_thresho
 VERSION_FIELDS = ["amber_threshold", "red_threshold", "creation_time", "update_time"]
 # Record-time slices of the as-of lookup, per (server, metric).
 DEFAULT_BUCKET_MS = 60_000
-# Largest version table broadcast to every task without another check.
-BROADCAST_VERSION_LIMIT = 100_000
 
 
 def threshold_scan(thresholds: DataFrame, server_id: int = PINNED_SERVER,
@@ -55,9 +53,10 @@ def threshold_per_key(thresholds: DataFrame) -> DataFrame:
 
 
 def usable_polls(polls: DataFrame) -> DataFrame:
-    """Poll results that carry both bounds, each distinct row once."""
+    """Poll results that carry both bounds: one per key and time, the larger amber, then the larger red."""
+    key = ["server_id", "metric_name", "polled_at"]
     return (polls.where(F.col("amber_threshold").isNotNull() & F.col("red_threshold").isNotNull())
-            .dropDuplicates())
+            .groupBy(*key).agg(F.max(F.struct(*VERSION_FIELDS)).alias("_v")).select(*key, "_v.*"))
 
 
 def threshold_refresh(polls: DataFrame) -> DataFrame:
@@ -152,22 +151,11 @@ def asof_versions(samples: DataFrame, versions: DataFrame, time_col: str,
 
 
 def pinned_asof(samples: DataFrame, versions: DataFrame, time_col: str,
-                bucket_ms: int = DEFAULT_BUCKET_MS,
-                broadcast_limit: int = BROADCAST_VERSION_LIMIT) -> DataFrame:
+                bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Attach to every sample the version of one pinned key in force at its time.
 
-    The versions of one (server, metric) pair change rarely; when their
-    counted size is within ``broadcast_limit`` they are broadcast and matched
-    by range, otherwise the merged as-of scan of :func:`asof_versions` runs
-    with a constant key.
+    This is :func:`asof_versions` with a constant key, split by time slices.
     """
-    n = versions.count()
-    if n <= broadcast_limit:
-        v = versions.select("valid_from", "valid_to", *VERSION_FIELDS)
-        t = F.col(time_col)
-        cond = ((t >= F.unix_millis(v["valid_from"]))
-                & (v["valid_to"].isNull() | (t < F.unix_millis(v["valid_to"]))))
-        return samples.join(F.broadcast(v), on=cond, how="left").drop("valid_to")
     one = versions.withColumn("_pin", F.lit(0))
     return asof_versions(samples.withColumn("_pin", F.lit(0)), one, time_col, ["_pin"], ["_pin"],
                          bucket_ms).drop("_pin")

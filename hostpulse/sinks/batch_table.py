@@ -18,8 +18,9 @@ back with their columns.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,16 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class BatchTable:
     """An append-only table whose batches are idempotent by id."""
 
@@ -46,10 +57,7 @@ class BatchTable:
         self._schema_cache: T.StructType | None = None
 
     def ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        except Exception:
-            return None
+        return if_present(lambda: self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path))
 
     def committed(self, batch_id: int) -> bool:
         """Whether the ledger holds ``batch_id``.
@@ -75,10 +83,8 @@ class BatchTable:
 
     def _schema(self) -> T.StructType | None:
         if self._schema_cache is None:
-            try:
-                text = self.spark.read.parquet(self.schema_path).first()
-            except Exception:
-                return None
+            stored = if_present(lambda: self.spark.read.schema("schema string").parquet(self.schema_path))
+            text = stored.first() if stored is not None else None
             if text:
                 self._schema_cache = T.StructType.fromJson(json.loads(text[0]))
         return self._schema_cache

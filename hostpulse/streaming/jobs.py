@@ -19,6 +19,7 @@ stops.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,7 +31,7 @@ from hostpulse.functions import grades as G
 from hostpulse.functions.timecols import load_time
 from hostpulse.operators import archive, ingest, thresholds, windows
 from hostpulse.sinks import alert_tables
-from hostpulse.sinks.batch_table import BatchTable
+from hostpulse.sinks.batch_table import BatchTable, if_present
 from hostpulse.sinks.keyed_store import KeyedStore
 from hostpulse.sinks.mirror import MirrorTable
 from hostpulse.sinks.topics import as_records
@@ -39,8 +40,6 @@ from hostpulse.streaming.event_time import moved_event_time
 from hostpulse.streaming.spike_state import detect_spikes
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
-# How long a copy of a record may trail the original and still be recognised.
-DEDUPE_DELAY = "1 hour"
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
@@ -78,14 +77,18 @@ def _each_batch(df: DataFrame, checkpoint: str, body: Callable[[DataFrame, int],
             .foreachBatch(body).trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
-def distinct_records(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop landed copies of a record, keeping state only for ``delay`` of record time."""
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Drop landed copies of a record, however late the record or its copy lands.
+
+    The keys of all records stay in the state; a watermark would drop late records
+    along with the copies.
+    """
+    return records.dropDuplicates(RECORD_KEY)
 
 
-def distinct_changes(changes: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop redelivered copies of a change, keeping state for ``delay`` of capture time."""
-    return changes.withWatermark("captured_at", delay).dropDuplicatesWithinWatermark(["seq"])
+def distinct_changes(changes: DataFrame) -> DataFrame:
+    """Drop redelivered copies of a change; late changes stay, as in :func:`distinct_records`."""
+    return changes.dropDuplicates(["seq"])
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -130,26 +133,27 @@ def topic_tail_job(spark: SparkSession, topic_path: str, topic: str, checkpoint:
 
 def topic_scan_job(spark: SparkSession, topic_path: str, topic: str, out: str, checkpoint: str,
                    reset: str = "earliest", trigger: dict | None = None) -> StreamingQuery:
-    """Raw records of one topic.  With ``reset='latest'`` a fresh query skips what had
-    landed before it started: that is its micro-batch 0, which only runs for a
-    checkpoint without stored offsets (or again, if it never committed).  A
-    restart continues from the stored offsets either way."""
+    """Raw records of one topic.  With ``reset='latest'`` only files that landed after
+    the query first started are read; that time is stored beside the checkpoint, so a
+    restart goes on from the same point."""
     if reset not in ("earliest", "latest"):
         raise ValueError("reset must be 'earliest' or 'latest'")
-    stream = distinct_records(sources.topic_stream(spark, topic_path, topic)).select(
-        "partition", "offset", "timestamp", "value")
+    records = sources.topic_stream(spark, topic_path, topic)
+    if reset == "latest":
+        start = F.timestamp_millis(F.lit(first_start(spark, f"{checkpoint}-start")))
+        records = records.where(F.col("_metadata.file_modification_time") > start)
     sink = BatchTable(spark, out)
-    skip_first = reset == "latest"
+    return _each_batch(distinct_records(records).select("partition", "offset", "timestamp", "value"), checkpoint,
+                       lambda batch, batch_id: sink.write(batch, batch_id), trigger)
 
-    def body(batch: DataFrame, batch_id: int) -> None:
-        if skip_first and batch_id == 0:
-            # The skipped batch still runs, so its dedupe state is committed.
-            batch.write.format("noop").mode("overwrite").save()
-            sink.write(batch.limit(0), batch_id)
-            return
-        sink.write(batch, batch_id)
 
-    return _each_batch(stream, checkpoint, body, trigger)
+def first_start(spark: SparkSession, path: str) -> int:
+    """Epoch ms at which this was first called for ``path``."""
+    stored = if_present(lambda: spark.read.schema("ms long").parquet(path))
+    if stored is None:
+        stored = spark.createDataFrame([(int(time.time() * 1000),)], "ms long")
+        stored.write.parquet(path)
+    return stored.first()[0]
 
 
 # --------------------------------------------------------------------------
@@ -197,8 +201,12 @@ def to_kafka(records: DataFrame, servers: str, checkpoint: str, trigger: dict |
 def archive_job(spark: SparkSession, topic_path: str, store_path: str, rejects_path: str,
                 checkpoint: str, topic: str = archive.ARCHIVE_TOPIC, separator: str = "",
                 trigger: dict | None = None) -> StreamingQuery:
-    """Memory records into the keyed store; unusable records into a rejects table."""
-    stream = distinct_records(sources.topic_stream(spark, topic_path, topic))
+    """Memory records into the keyed store; unusable records into a rejects table.
+
+    A copy of a record writes the same cells again, so none are dropped and no
+    state is kept.  A rejected record that lands again later is listed again.
+    """
+    stream = sources.topic_stream(spark, topic_path, topic)
     store = KeyedStore(spark, store_path)
     rejects = BatchTable(spark, rejects_path)
 
@@ -206,7 +214,7 @@ def archive_job(spark: SparkSession, topic_path: str, store_path: str, rejects_p
         batch.persist()
         candidates = archive.archive_candidates(batch, topic, separator)
         store.put(archive.metric_cells(candidates), batch_id)
-        rejects.write(archive.archive_rejects(batch, topic), batch_id)
+        rejects.write(archive.archive_rejects(batch, topic).dropDuplicates(RECORD_KEY), batch_id)
         batch.unpersist()
 
     return _each_batch(stream, checkpoint, body, trigger)

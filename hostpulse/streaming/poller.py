@@ -16,7 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostpulse.operators.thresholds import threshold_per_key
 from hostpulse.schemas import THRESHOLD_POLL
+from hostpulse.sinks.batch_table import if_present
 
 POLL_INTERVAL_S = 60
 
@@ -42,7 +44,7 @@ class ThresholdPoller:
 
     def poll(self, now: float) -> int:
         """Read the threshold source once and append its usable rows."""
-        rows = (self.read_thresholds()
+        rows = (threshold_per_key(self.read_thresholds())
                 .where(F.col("amber_threshold").isNotNull() & F.col("red_threshold").isNotNull())
                 .withColumn("polled_at", F.timestamp_millis(F.lit(int(now * 1000))))
                 .select(*THRESHOLD_POLL.fieldNames()))
@@ -54,4 +56,6 @@ class ThresholdPoller:
         return n
 
     def log(self) -> DataFrame:
-        return self.spark.read.schema(THRESHOLD_POLL).parquet(self.log_path)
+        """All recorded polls; none before the first usable one."""
+        found = if_present(lambda: self.spark.read.schema(THRESHOLD_POLL).parquet(self.log_path))
+        return found if found is not None else self.spark.createDataFrame([], THRESHOLD_POLL)

@@ -218,10 +218,28 @@ def test_asof_grading_before_and_between_versions(spark):
     samples = spark.createDataFrame(
         [(1, 6000, B.BASE_MS), (2, 6000, B.BASE_MS + 3_600_000), (3, 6000, B.BASE_MS + 6 * 3_600_000)],
         "id long, value long, t long")
-    for joined in (thresholds.pinned_asof(samples, versions, "t"),
-                   thresholds.pinned_asof(samples, versions, "t", broadcast_limit=0)):
-        got = {r["id"]: r["level"] for r in thresholds.grade(joined).collect()}
-        assert got == {1: None, 2: "red", 3: "amber"}
+    got = {r["id"]: r["level"] for r in thresholds.grade(thresholds.pinned_asof(samples, versions, "t")).collect()}
+    assert got == {1: None, 2: "red", 3: "amber"}
+
+
+def test_polls_of_one_time_make_one_version(spark):
+    c = "2018-09-01 00:00:00"
+    versions = thresholds.threshold_refresh(B.polls(spark, [
+        (2, "mem.used", B.BASE_MS, 100, 200, c, c), (2, "mem.used", B.BASE_MS, 300, 400, c, c)])).collect()
+    assert [(v["amber_threshold"], v["red_threshold"], v["valid_to"]) for v in versions] == [(300, 400, None)]
+
+
+def test_only_one_complete_object_parses(spark):
+    # Deliberately damaged records, made up for the test.
+    whole = '{"id": 1, "name": "mem.used", "hostname": "h", "value": %s, "timestamp": 5}'
+    values = [whole % "57", whole % "57" + " x", whole % "57" + "}", "[" + whole % "57" + "]",
+              whole % "57" + "," + whole % "58", whole % '"57\\n"', None, "", "null", whole % "57" + "\n "]
+    records = B.topic_records(spark, [("mem.used", 0, k, B.BASE_MS, v) for k, v in enumerate(values)])
+    assert sorted(r["offset"] for r in ingest.good_samples(records).collect()) == [0, 9]
+    written = B.topic_records(spark, [("mem.used", 0, k, B.BASE_MS, whole % v) for k, v in enumerate(
+        ["57.50", "1e3", '"57.50"', "-7", "57.5"])])
+    texts = {r["offset"]: r["value_text"] for r in archive.archive_candidates(written).collect()}
+    assert texts == {0: "57.50", 1: "1e3", 2: "57.50", 3: "-7", 4: "57.5"}
 
 
 def test_mirror_applies_deletes_and_updates(spark):

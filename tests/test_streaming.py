@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
+
 import builders as B
 import oracle
 from hostpulse.operators import ingest, spikes, windows
@@ -226,3 +229,46 @@ def test_batch_table_hides_a_batch_that_never_committed(spark, scratch):
     retry = spark.createDataFrame([(3, "c"), (4, "d")], "id long, hostname string")
     assert BatchTable(spark, table.path).write(retry, 1)
     assert sorted(r["id"] for r in BatchTable(spark, table.path).read().collect()) == [1, 2, 3, 4]
+
+
+def test_records_that_land_hours_late_are_kept(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    hour = 3_600_000
+    rows = [("mem.used", k % 2, k, B.BASE_MS + ms, B.sample_json(id=k)) for k, ms in
+            enumerate([10 * hour, 11 * hour, 5 * hour, 12 * hour])]
+    for batch in ([rows[0]], [rows[1]], [rows[2]], [rows[3], rows[0], rows[2]]):
+        B.topic_records(spark, batch).coalesce(1).write.mode("append").parquet(landing)
+        jobs.run_to_end(jobs.topic_scan_job(spark, landing, "mem.used", out, ckpt, trigger=ONCE))
+    assert sorted(r["offset"] for r in BatchTable(spark, out).read().collect()) == [0, 1, 2, 3]
+
+
+def test_latest_returns_the_first_records_of_an_empty_folder(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    B.topic_records(spark, []).write.parquet(landing)
+    jobs.first_start(spark, f"{ckpt}-start")
+    B.topic_records(spark, [("mem.used", 0, 1, B.BASE_MS, "{}")]).write.mode("append").parquet(landing)
+    jobs.run_to_end(jobs.topic_scan_job(spark, landing, "mem.used", out, ckpt, reset="latest", trigger=ONCE))
+    assert [r["offset"] for r in BatchTable(spark, out).read().collect()] == [1]
+
+
+def test_a_damaged_ledger_is_an_error(spark, scratch):
+    table = BatchTable(spark, f"{scratch}/table")
+    table.write(spark.range(3), 0)
+    for name in os.listdir(table.ledger_path):
+        if name.endswith(".parquet"):
+            with open(f"{table.ledger_path}/{name}", "wb") as file:
+                file.write(b"damaged")
+            os.remove(f"{table.ledger_path}/.{name}.crc")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        BatchTable(spark, f"{scratch}/table").read().collect()
+
+
+def test_poller_logs_the_row_in_force_and_starts_empty(spark, scratch):
+    rows = [(2, "mem.used", 900, 950, "2018-01-01 00:00:00", None), (2, "mem.used", 10, 20, "2018-01-01 00:00:00", "2018-02-01 00:00:00")]
+    found = []
+    poller = ThresholdPoller(spark, lambda: B.thresholds(spark, found), f"{scratch}/polls")
+    poller.poll(0)
+    assert poller.log().count() == 0
+    found.extend(rows)
+    poller.poll(60)
+    assert [(r["amber_threshold"], r["red_threshold"]) for r in poller.log().collect()] == [(10, 20)]
