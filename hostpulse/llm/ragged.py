@@ -18,7 +18,7 @@ import pyarrow as pa
 WHITESPACE = np.zeros(256, dtype=bool)
 WHITESPACE[[9, 10, 11, 12, 13, 32]] = True
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20240229)
 # One random odd 64-bit number per byte value, and the base of the polynomial.

@@ -26,10 +26,10 @@ from hostpulse.session import ship_code
 
 LENGTH = 50
 # Text of a group of documents, and first digits of a bucket, on average.
-GROUP_BYTES, BUCKET_DIGITS = 2 << 20, 1 << 20
+GROUP_BYTES, BUCKET_DIGITS = 2 << 20, 1 << 18
 # Windows in one record at most; fewer than LENGTH, so that matches at both ends cover all between.
 RUN = 32
-SEGMENT = 4 << 20
+SEGMENT = 1 << 19
 PIECES = ("bucket long, grp long, code binary, doc binary, row binary, start binary, size binary, text binary")
 SPANS = "grp long, row binary, start binary, stop binary"
 
