@@ -31,6 +31,9 @@ WIDTHS = 60 // COUNTS
 ESCAPE = 15
 # Ids taken by each selector; 14 is not used.
 STEPS = np.append(COUNTS, [1, 1])
+# A control character that is a pre-token of its own between spaces, and how many words it parts at a time.
+BORDER = "\x01"
+GROUP = 100
 
 
 def pack(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,9 +121,26 @@ def make_tokenizer(content):
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    def ids_in(texts: list[str]) -> list[np.ndarray]:
+        coded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(c.ids, np.uint32) for c in coded]
+
+    border = ids_in([BORDER])[0][0]
+
     def encode(words: list[bytes]) -> list[bytes]:
-        coded = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [array("I", c.ids).tobytes() for c in coded]
+        """Words go to the library in groups, with a mark between them to tell their ids apart."""
+        out, words = [], [w.decode() for w in words]
+        groups = [words[k:k + GROUP] for k in range(0, len(words), GROUP)]
+        for group, ids in zip(groups, ids_in([f" {BORDER} ".join(g) for g in groups])):
+            marks = np.flatnonzero(ids == border)
+            if len(marks) == len(group) - 1:
+                data = ids.tobytes()
+                starts, ends = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(data)]
+                out.extend(data[a:b] for a, b in zip(starts, ends))
+            else:
+                # A word holds the mark itself.
+                out.extend(ids.tobytes() for ids in ids_in(group))
+        return out
 
     memo = WordMemo(encode)
 
