@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from hostpulse.llm.ragged import WordMemo, column, counts_to_offsets, slices, worker_memo
 from hostpulse.session import ship_code
 
-BLOCK = 1024
+BLOCK = 256
 # Ids per word for selectors 0 to 13; each id has 60 // count bits.
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 WIDTHS = 60 // COUNTS

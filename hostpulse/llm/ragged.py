@@ -133,9 +133,11 @@ class WordMemo:
         if len(self.values) + len(words) > self.most:
             self.aside, self.values = self.values, {}
         new = words.difference(self.values)
-        for word in new.intersection(self.aside):
-            self.values[word] = self.aside[word]
-        new = list(new.difference(self.values))
+        if self.aside:
+            again = list(filter(self.aside.__contains__, new))
+            self.values.update(zip(again, map(self.aside.__getitem__, again)))
+            new.difference_update(again)
+        new = list(new)
         self.values.update(zip(new, self.make(new)))
         self.long = [w for w in new if len(w) > self.length]
         return self.values
