@@ -29,7 +29,7 @@ LENGTH = 50
 GROUP_BYTES, BUCKET_DIGITS = 2 << 20, 1 << 18
 # Windows in one record at most; fewer than LENGTH, so that matches at both ends cover all between.
 RUN = 32
-SEGMENT = 1 << 19
+SEGMENT = 1 << 17
 PIECES = ("bucket long, grp long, code binary, doc binary, row binary, start binary, size binary, text binary")
 SPANS = "grp long, row binary, start binary, stop binary"
 
@@ -80,6 +80,8 @@ def records(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 
 def distinct_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents of a group without repeated rows, by row hash: document ids, bytes, offsets."""
+    # What the group before took goes back to the machine, which other workers share.
+    pa.default_memory_pool().release_unused()
     table = table.combine_chunks()
     _, first = np.unique(table["rid"].to_numpy(), return_index=True)
     batch = table.take(pa.array(first)).combine_chunks().to_batches()[0]
@@ -193,6 +195,7 @@ def make_matches(length: int) -> callable:
     """Spans of one bucket's records that a smaller document holds as well."""
 
     def run(found: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         rows = found.to_pylist()
         joined = {n: np.concatenate([np.frombuffer(r[n] or b"", k) for r in rows]).astype(np.int64)
                   for n, k in (("row", "<u4"), ("start", "<i8"), ("size", "u1"))}
