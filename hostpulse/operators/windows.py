@@ -120,3 +120,29 @@ def final_watermark(timed: DataFrame, event_col: str = "event_ms",
                     delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """One-row frame with the watermark after all rows: the largest event time minus the delay."""
     return timed.agg((F.max(event_col) - F.lit(delay_ms)).alias("watermark_ms"))
+
+
+def window_parts(moved: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """One row per window of a micro-batch's samples, to be merged by :func:`closed_windows`.
+
+    ``moved`` carries ``event_ms`` and the arrival position (``record_us``, partition, offset).
+    """
+    last = F.struct("record_us", "partition", "offset", "hostname")
+    return tumbling_window(moved, "event_ms", size_ms).groupBy("start_ms", "end_ms").agg(
+        F.max("value").alias("high"), F.min("value").alias("low"), F.max(last).alias("last"),
+        F.max("event_ms").alias("latest_ms"))
+
+
+def closed_windows(parts: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """High and low per window that ends at or below the watermark after all parts.
+
+    A part that arrives for a closed window corrects it, so no sample is lost
+    when one topic partition trails the others.
+    """
+    whole = parts.groupBy("start_ms", "end_ms").agg(
+        F.greatest(F.max("high"), F.lit(0).cast("bigint")).alias("high"), F.min("low").alias("low"),
+        F.max("last").alias("last"), F.max("etl_time").alias("etl_time"))
+    # One row, whatever the number of parts.
+    mark = F.broadcast(final_watermark(parts, "latest_ms", delay_ms))
+    return whole.join(mark, F.col("end_ms") <= F.col("watermark_ms")).select(
+        F.lit(1).alias("id"), "last.hostname", "high", "low", "start_ms", "end_ms", "etl_time")

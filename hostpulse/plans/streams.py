@@ -96,8 +96,9 @@ def spike_alerts_stream(spark: SparkSession, base: str, max_files: int | None =
 
 
 def memory_high_low_job(spark: SparkSession, base: str) -> DataFrame:
-    stream = jobs.high_low_stream(spark, tables.table_path(base, "metric_topic"))
-    return _run_files(spark, "memory_high_low_job", stream)
+    out, ckpt = _paths(spark, "memory_high_low_job")
+    jobs.run_to_end(jobs.high_low_job(spark, tables.table_path(base, "metric_topic"), out, ckpt, trigger=ONCE))
+    return jobs.read_high_low(spark, out)
 
 
 def window_high_low_drop_late_stream(spark: SparkSession, base: str) -> DataFrame:

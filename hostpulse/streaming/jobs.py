@@ -253,39 +253,29 @@ def spike_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
     return to_files(stream, out, checkpoint, trigger)
 
 
-def high_low_stream(spark: SparkSession, topic_path: str, topic: str = "mem.used",
-                    size_ms: int = windows.WINDOW_MS,
-                    delay_ms: int = windows.WATERMARK_DELAY_MS) -> DataFrame:
-    """Window highs and lows with late rows moved forward, one row per closed window.
+def high_low_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
+                 topic: str = "mem.used", size_ms: int = windows.WINDOW_MS,
+                 max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Window highs and lows with late rows moved forward; :func:`read_high_low` reads them.
 
     A per-partition state processor gives each sample its moved event time
-    (the running maximum of ``t``); the watermark trails the largest moved
-    event time by ``delay_ms``, and Spark's streaming aggregation keeps the
-    open windows as state and appends each window, with its load time, once
-    the watermark passes its end.  Landed copies of a record change neither
-    the maximum nor the window's high, low or last hostname, so they need no
-    dedupe.  A row whose moved time is already behind the watermark (only
-    when one partition trails another by more than the delay) is dropped.
+    (the running maximum of ``t``).  Each micro-batch then appends one partial
+    row per window it touches.  No watermark drops rows, so a topic partition
+    that trails the others by any time still counts in its own windows.
     """
-    records = sources.topic_stream(spark, topic_path, topic)
-    samples = windows.with_event_t(ingest.good_samples(records, dedupe=False))
-    moved = moved_event_time(samples).withColumn("event_time", F.timestamp_millis("event_ms"))
-    arrival = F.struct("record_us", "partition", "offset")
-    return (moved.withWatermark("event_time", f"{delay_ms} milliseconds")
-            .groupBy(F.window("event_time", f"{size_ms} milliseconds").alias("w")).agg(
-                F.greatest(F.max("value"), F.lit(0).cast("bigint")).alias("high"),
-                F.min("value").alias("low"), F.max_by("hostname", arrival).alias("hostname"))
-            .select(F.lit(1).alias("id"), "hostname", "high", "low",
-                    F.unix_millis("w.start").alias("start_ms"), F.unix_millis("w.end").alias("end_ms"),
-                    load_time().alias("etl_time")))
+    records = distinct_records(sources.topic_stream(spark, topic_path, topic, max_files))
+    moved = moved_event_time(windows.with_event_t(ingest.good_samples(records, dedupe=False)))
+    sink = BatchTable(spark, out)
 
+    def body(batch: DataFrame, batch_id: int) -> None:
+        sink.write(windows.window_parts(batch, size_ms).withColumn("etl_time", load_time()), batch_id)
 
-def high_low_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
-                 topic: str = "mem.used", size_ms: int = windows.WINDOW_MS,
-                 delay_ms: int = windows.WATERMARK_DELAY_MS,
-                 trigger: dict | None = None) -> StreamingQuery:
-    return to_files(high_low_stream(spark, topic_path, topic, size_ms, delay_ms), out, checkpoint,
-                    trigger)
+    return _each_batch(moved, checkpoint, body, trigger)
+
+
+def read_high_low(spark: SparkSession, out: str, delay_ms: int = windows.WATERMARK_DELAY_MS) -> DataFrame:
+    """The closed windows of a table written by :func:`high_low_job`."""
+    return windows.closed_windows(BatchTable(spark, out).read(), delay_ms)
 
 
 def drop_late_window_stream(spark: SparkSession, topic_path: str, topic: str = "mem.used",
@@ -375,7 +365,7 @@ def start_alert_jobs(spark: SparkSession, topic_path: str, versions: Callable[[]
     """Start the three alert branches as separate queries, each with its own checkpoint.
 
     Spikes go to ``out_root/alert_realtime``, window highs and lows to
-    ``out_root/alert_realtime_batch_highandlow`` and graded samples to
+    ``out_root/alert_realtime_batch_highandlow`` (see :func:`read_high_low`) and graded samples to
     ``out_root/alert_level_real_time``.  With ``label``, the spike rows are
     also printed as they arrive.
     """

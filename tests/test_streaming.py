@@ -95,20 +95,35 @@ def mem_rows(n=120, seed=3):
     return rows
 
 
+def closed_batch_windows(spark, rows):
+    samples = ingest.good_samples(B.topic_records(spark, rows), "mem.used")
+    mark = windows.final_watermark(windows.monotonic_event_time(samples)).first()[0]
+    return oracle.spark_rows(windows.window_high_low(samples).where(f"end_ms <= {mark}")
+                             .select("id", "hostname", "high", "low", "start_ms", "end_ms"))
+
+
 def test_high_low_stream_equals_batch_windows_below_final_watermark(spark, scratch):
     rows = mem_rows()
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     land(spark, rows, landing, 1)
-    stream = jobs.high_low_stream(spark, landing)
-    jobs.run_to_end(jobs.to_files(stream, out, ckpt, ONCE))
-    got = oracle.spark_rows(jobs.read_files(spark, out, stream.schema).drop("etl_time"))
-    samples = ingest.good_samples(B.topic_records(spark, rows), "mem.used")
-    mark = windows.final_watermark(windows.monotonic_event_time(samples)).first()[0]
-    want = oracle.spark_rows(windows.window_high_low(samples).where(f"end_ms <= {mark}")
-                             .select("id", "hostname", "high", "low", "start_ms", "end_ms"))
+    jobs.run_to_end(jobs.high_low_job(spark, landing, out, ckpt, trigger=ONCE))
+    got = oracle.spark_rows(jobs.read_high_low(spark, out).drop("etl_time"))
+    want = closed_batch_windows(spark, rows)
     assert want and oracle.diff(got, want) == ""
 
 
+def test_high_low_stream_keeps_the_windows_of_a_trailing_partition(spark, scratch):
+    rows = mem_rows()
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    # Partition 2 lands after all others, 14 minutes behind, and an early record lands again.
+    land(spark, [r for r in rows if r[1] != 2], landing, 2)
+    jobs.run_to_end(jobs.high_low_job(spark, landing, out, ckpt, max_files=1, trigger=ONCE))
+    land(spark, [r for r in rows if r[1] == 2] + [rows[1]], landing, 1)
+    jobs.run_to_end(jobs.high_low_job(spark, landing, out, ckpt, max_files=1, trigger=ONCE))
+    got = oracle.spark_rows(jobs.read_high_low(spark, out).drop("etl_time"))
+    assert oracle.diff(got, closed_batch_windows(spark, rows)) == ""
+
+
 def test_batch_table_replay_adds_nothing(spark, scratch):
     table = BatchTable(spark, f"{scratch}/alerts")
     rows = spark.createDataFrame([(i, f"h{i}") for i in range(49)], "id long, hostname string")
@@ -184,7 +199,7 @@ def test_alert_jobs_run_side_by_side(spark, scratch):
     levels = BatchTable(spark, f"{scratch}/tables/alert_level_real_time").read()
     before_poll = sum(1 for i in range(60) if i % 17 == 0 and i * 7_000 < 90_000)
     assert levels.count() == 60 and levels.where("level IS NULL").count() == before_poll
-    windows_out = spark.read.parquet(f"{scratch}/tables/alert_realtime_batch_highandlow")
+    windows_out = jobs.read_high_low(spark, f"{scratch}/tables/alert_realtime_batch_highandlow")
     assert windows_out.count() > 0
 
 
