@@ -19,10 +19,6 @@ def hour_of(ms: Column) -> Column:
     return F.timestamp_millis(window_start(ms, HOUR_MS))
 
 
-def ms_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
 def load_time(clock: Column | None = None) -> Column:
     """Load time text ``yyyy-MM-dd HH:mm:ss`` of ``clock`` (default: now)."""
     return F.date_format(clock if clock is not None else F.current_timestamp(), LOAD_TIME_FORMAT)

@@ -81,16 +81,6 @@ def ingest_stamp(changes: DataFrame, clock: Column | None = None) -> DataFrame:
     )
 
 
-def stamp_images(changes: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Add ``timenew`` inside each present image, keeping missing images null."""
-    now = clock_ms(clock)
-    out = changes
-    for image in ("before", "after"):
-        out = out.withColumn(image, F.when(F.col(image).isNotNull(),
-                                           F.col(image).withField("timenew", now)))
-    return out
-
-
 def cdc_after_image(changes: DataFrame) -> DataFrame:
     """A new sample per change whose after image has a name; deletes vanish."""
     return (changes.where(F.col("after.name").isNotNull())

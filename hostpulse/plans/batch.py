@@ -32,9 +32,13 @@ def bucket_ms(spark: SparkSession) -> int:
 # Shared inputs
 # --------------------------------------------------------------------------
 
-# Session setting naming a samples table written by write_samples; when set,
-# the reports read typed samples from it instead of parsing the topic again.
-SAMPLES_PATH_SETTING = "hostpulse.samples.path"
+def samples_setting(base: str) -> str:
+    """The session setting that names the samples table made from ``base`` by :func:`write_samples`.
+
+    Reports over ``base`` read it instead of parsing the topic again; reports
+    over another folder do not.
+    """
+    return f"hostpulse.samples.path.{base.rstrip('/')}"
 
 
 def samples_of(spark: SparkSession, base: str, topic=None, dedupe: bool = True) -> DataFrame:
@@ -44,7 +48,7 @@ def samples_of(spark: SparkSession, base: str, topic=None, dedupe: bool = True)
     With the samples table setting, the rows come from that table (already
     one per record), and the topic filter prunes its partitions.
     """
-    path = spark.conf.get(SAMPLES_PATH_SETTING, None)
+    path = spark.conf.get(samples_setting(base), None)
     if path:
         stored = spark.read.schema(PARSED_SAMPLE).parquet(path)
         if topic is not None:
@@ -57,7 +61,7 @@ def samples_of(spark: SparkSession, base: str, topic=None, dedupe: bool = True)
 def write_samples(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Parse the topic once into a typed samples table at ``out``, partitioned by topic.
 
-    Reports that read it (see :data:`SAMPLES_PATH_SETTING`) skip the JSON parse
+    Reports that read it (see :func:`samples_setting`) skip the JSON parse
     and the copy dedupe.  ``out`` must not exist yet; nothing is overwritten.
     """
     good = ingest.good_samples(tables.read_metric_topic(spark, base))
@@ -179,11 +183,6 @@ def archive_rowkey_collisions(spark: SparkSession, base: str) -> DataFrame:
         archive.archive_candidates(tables.read_metric_topic(spark, base)))
 
 
-def archived_memory(spark: SparkSession, base: str) -> DataFrame:
-    """The keyed archive after all memory records, computed in batch."""
-    return archive.archive_rows(archive.archive_candidates(tables.read_metric_topic(spark, base)))
-
-
 def archive_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Memory records the archive job turns away, once each, with the reason."""
     return ingest.dedupe_records(archive.archive_rejects(tables.read_metric_topic(spark, base))).select(
@@ -394,4 +393,4 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "BUCKET_MS_SETTING",
     "DEFAULT_BUCKET_MS", "bucket_ms", "archive", "audit", "ingest",
     "spikes", "thresholds", "windows", "tables", "SAMPLE_COLUMNS", "SPIKE_COLUMNS", "PARSED_SAMPLE",
-    "SAMPLES_PATH_SETTING", "write_samples"}]
+    "samples_setting", "write_samples"}]

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+import builders as B
 from hostpulse.plans import batch
 
 JOBS = ["spike_alerts", "value_delta", "window_high_low", "event_time_watermark",
@@ -40,3 +41,16 @@ def test_topic_scan_prunes_columns_and_pushes_topic(spark, data_dir):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,cpu.usage)]" in plan
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp,value:string>" in plan
     assert "key:string" not in plan
+
+
+def test_a_samples_table_serves_only_the_folder_it_was_made_from(spark, scratch):
+    for folder, value in (("one", 90), ("two", 5)):
+        B.topic_records(spark, B.cpu_series("h", [value])).write.parquet(f"{scratch}/{folder}/metric_topic.parquet")
+    batch.write_samples(spark, f"{scratch}/one", f"{scratch}/samples")
+    setting = batch.samples_setting(f"{scratch}/one")
+    spark.conf.set(setting, f"{scratch}/samples")
+    try:
+        assert "samples" in batch.samples_of(spark, f"{scratch}/one").inputFiles()[0]
+        assert [len(batch.spike_alerts(spark, f"{scratch}/{f}").collect()) for f in ("one", "two")] == [1, 0]
+    finally:
+        spark.conf.unset(setting)
