@@ -170,13 +170,16 @@ def signatures(grams: np.ndarray, bounds: np.ndarray, common: np.ndarray, percen
     return np.concatenate(codes), np.concatenate(owners)
 
 
-def merged(code: np.ndarray, fp: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct entries, but one for a code of more than FEW sets, and edges from its other sets to that one."""
-    order = np.lexsort((fp, code))
-    code, fp = code[order], fp[order]
+def merged(code: np.ndarray, fp: np.ndarray, several: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct entries, but one for a code of more than FEW sets, and edges from its other sets to that one.
+
+    ``several`` marks the entries that stand for more sets than their own.
+    """
+    order = np.lexsort((~several, fp, code))
+    code, fp, several = code[order], fp[order], several[order]
     fresh = np.ones(len(code), dtype=bool)
     fresh[1:] = (code[1:] != code[:-1]) | (fp[1:] != fp[:-1])
-    code, fp = code[fresh], fp[fresh]
+    code, fp, several = code[fresh], fp[fresh], several[fresh]
     new = np.ones(len(code), dtype=bool)
     new[1:] = code[1:] != code[:-1]
     group = np.cumsum(new) - 1
@@ -184,21 +187,22 @@ def merged(code: np.ndarray, fp: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     leader = fp[new][group] if len(code) else fp
     gone = many & ~new
     edges = np.unique(np.stack((fp[gone], leader[gone])), axis=1)
-    return code[~gone], fp[~gone], edges[0], edges[1]
+    return code[~gone], fp[~gone], (several | many)[~gone], edges[0], edges[1]
 
 
-def few_pairs(code: np.ndarray, fp: np.ndarray) -> np.ndarray:
-    """All pairs of the sets of a code, of which there are FEW at most."""
-    found = [np.stack((fp[k:][same], fp[:-k][same])) for k in range(1, FEW) for same in [code[k:] == code[:-k]]]
+def few_pairs(code: np.ndarray, fp: np.ndarray, several: np.ndarray) -> np.ndarray:
+    """All pairs of the entries of a code, of which there are FEW at most, and 1 if one stands for several sets."""
+    found = [np.stack((fp[k:][same], fp[:-k][same], (several[k:] | several[:-k])[same]))
+             for k in range(1, FEW) for same in [code[k:] == code[:-k]]]
     return np.unique(np.concatenate(found, axis=1), axis=1)
 
 
-CELLS = "bucket long, code binary, fp binary, a binary, b binary"
+CELLS = "bucket long, code binary, fp binary, several binary, a binary, b binary"
 
 
 def cells(**columns) -> pa.RecordBatch:
     count = len(columns["bucket"])
-    kinds = {"bucket": pa.int64()} | {n: pa.binary() for n in ("code", "fp", "a", "b")}
+    kinds = {"bucket": pa.int64()} | {n: pa.binary() for n in ("code", "fp", "several", "a", "b")}
     return pa.RecordBatch.from_arrays([pa.array(columns.get(n, [None] * count), k) for n, k in kinds.items()],
                                       names=list(kinds))
 
@@ -214,13 +218,13 @@ def make_signatures(shared, size: int, percent: int, buckets: int) -> callable:
                 grams, bounds = shingle_sets(data, offsets, size)
                 code, text = signatures(grams, bounds, often[grams & np.uint64(COUNTERS - 1)], percent)
                 # A signature that many sets of a slice share leaves it once.
-                code, fp, a, b = merged(code, fingerprints(grams, bounds)[text])
+                code, fp, several, a, b = merged(code, fingerprints(grams, bounds)[text], np.zeros(len(code), bool))
                 bucket = ((code >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                code, fp, bucket = code[order], fp[order], bucket[order]
+                code, fp, several, bucket = code[order], fp[order], several[order], bucket[order]
                 rows = [p for p in np.split(np.arange(len(code)), np.flatnonzero(np.diff(bucket)) + 1) if len(p)]
                 yield cells(bucket=[int(bucket[p[0]]) for p in rows], code=[code[p].astype("<u4").tobytes() for p in rows],
-                            fp=[fp[p].astype("<i8").tobytes() for p in rows])
+                            fp=[fp[p].astype("<i8").tobytes() for p in rows], several=[several[p].tobytes() for p in rows])
                 if len(a):
                     yield cells(bucket=[-1 - int(a[0] & 0xFFFF)], a=[a.astype("<i8").tobytes()], b=[b.astype("<i8").tobytes()])
 
@@ -231,16 +235,18 @@ def share_signatures(found: pa.Table) -> pa.Table:
     """Edges between sets that share a signature, over all entries of a bucket.
 
     Where few sets share it, each pair comes by itself and may still be dropped
-    (``sure`` is false); otherwise all hang on one of them.
+    (``sure`` is false); otherwise all hang on one of them.  A pair with an entry that
+    stands for several sets is sure: its own set says nothing about the others.
     """
-    pairs = np.zeros((2, 0), np.int64)
+    pairs = np.zeros((3, 0), np.int64)
     if found["bucket"][0].as_py() < 0:
         a, b = (np.frombuffer(b"".join(found[n].to_pylist()), "<i8") for n in "ab")
     else:
-        code, fp = (np.frombuffer(b"".join(found[n].to_pylist()), k) for n, k in (("code", "<u4"), ("fp", "<i8")))
-        code, fp, a, b = merged(code, fp)
-        pairs = few_pairs(code, fp)
-    sure = np.arange(len(a) + pairs.shape[1]) < len(a)
+        code, fp, several = (np.frombuffer(b"".join(found[n].to_pylist()), k)
+                             for n, k in (("code", "<u4"), ("fp", "<i8"), ("several", bool)))
+        code, fp, several, a, b = merged(code, fp, several)
+        pairs = few_pairs(code, fp, several)
+    sure = np.concatenate((np.ones(len(a), bool), pairs[2] > 0))
     return pa.table({"a": np.concatenate((a, pairs[0])), "b": np.concatenate((b, pairs[1])), "sure": sure})
 
 

@@ -84,6 +84,24 @@ def test_near_duplicate_groups(spark, monkeypatch, size, percent):
     assert group_join.one_of_each(frame, "doc_id", size=size, percent=percent).count() == len({r.root for r in rows})
 
 
+def test_links_to_a_crowd_of_another_slice(spark, monkeypatch):
+    """Many sets of one slice share each part of a text, but only one of them is similar to it."""
+    monkeypatch.setattr(group_join, "COMMON", 1000)
+    lows = group_join.size_classes(80, 300)
+    small, large = int(lows[-3]), int(lows[-2]) - 1
+    core = [f"c{k}" for k in range(small * 9 // 10)]
+
+    def text(name, size):
+        return " ".join(core + [f"{name}x{k}" for k in range(size - len(core))])
+
+    crowd = [(k, text(k, large)) for k in range(200)] + [(1200, text(1200, small))]
+    other = [(1000, text(1000, small))]
+    slices = spark.sparkContext.parallelize([crowd, other], 2).flatMap(list)
+    found = group_join.near_duplicates(spark.createDataFrame(slices, "doc_id long, text string"), "doc_id", size=1)
+    rows = found.select("doc_id", "n_shingles", "component_id").collect()
+    assert collections.Counter(map(tuple, rows)) == groups_by_hand(crowd + other, 1, 80)
+
+
 def test_no_documents(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert group_join.near_duplicates(frame, "doc_id").count() == 0
