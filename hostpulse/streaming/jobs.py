@@ -36,7 +36,7 @@ from hostpulse.sinks.keyed_store import KeyedStore
 from hostpulse.sinks.mirror import MirrorTable
 from hostpulse.sinks.topics import as_records
 from hostpulse.streaming import sources
-from hostpulse.streaming.event_time import moved_event_time
+from hostpulse.streaming.event_time import INPUT_COLUMNS, latest_times, moved_batch
 from hostpulse.streaming.spike_state import detect_spikes
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -255,22 +255,29 @@ def spike_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
 
 def high_low_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
                  topic: str = "mem.used", size_ms: int = windows.WINDOW_MS,
-                 max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+                 max_files: int | None = None, trigger: dict | None = None,
+                 offset_bucket: int = windows.DEFAULT_OFFSET_BUCKET) -> StreamingQuery:
     """Window highs and lows with late rows moved forward; :func:`read_high_low` reads them.
 
-    A per-partition state processor gives each sample its moved event time
-    (the running maximum of ``t``).  Each micro-batch then appends one partial
+    Each sample gets its moved event time (the running maximum of ``t`` in its
+    topic partition) in slices of ``offset_bucket`` offsets; the maxima so far
+    are stored beside the checkpoint.  Each micro-batch then appends one partial
     row per window it touches.  No watermark drops rows, so a topic partition
     that trails the others by any time still counts in its own windows.
     """
     records = distinct_records(sources.topic_stream(spark, topic_path, topic, max_files))
-    moved = moved_event_time(windows.with_event_t(ingest.good_samples(records, dedupe=False)))
+    timed = windows.with_event_t(ingest.good_samples(records, dedupe=False)).withColumn(
+        "record_us", F.unix_micros("record_ts")).select(*INPUT_COLUMNS)
     sink = BatchTable(spark, out)
+    latest = BatchTable(spark, f"{checkpoint}-latest")
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        sink.write(windows.window_parts(batch, size_ms).withColumn("etl_time", load_time()), batch_id)
+        batch.persist()
+        moved = moved_batch(batch, latest_times(batch, latest, batch_id), offset_bucket)
+        sink.write(windows.window_parts(moved, size_ms).withColumn("etl_time", load_time()), batch_id)
+        batch.unpersist()
 
-    return _each_batch(moved, checkpoint, body, trigger)
+    return _each_batch(timed, checkpoint, body, trigger)
 
 
 def read_high_low(spark: SparkSession, out: str, delay_ms: int = windows.WATERMARK_DELAY_MS) -> DataFrame:

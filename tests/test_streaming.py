@@ -124,6 +124,17 @@ def test_high_low_stream_keeps_the_windows_of_a_trailing_partition(spark, scratc
     assert oracle.diff(got, closed_batch_windows(spark, rows)) == ""
 
 
+def test_high_low_stream_splits_a_partition_into_slices(spark, scratch):
+    rows = mem_rows()
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    land(spark, rows, landing, 3)
+    query = jobs.run_to_end(jobs.high_low_job(spark, landing, out, ckpt, max_files=1, trigger=ONCE, offset_bucket=7))
+    got = oracle.spark_rows(jobs.read_high_low(spark, out).drop("etl_time"))
+    assert oracle.diff(got, closed_batch_windows(spark, rows)) == ""
+    # Only the dedupe by record keeps state; nothing gathers the rows of a whole partition.
+    assert {s.operatorName for p in query.recentProgress for s in p.stateOperators} == {"dedupe"}
+
+
 def test_batch_table_replay_adds_nothing(spark, scratch):
     table = BatchTable(spark, f"{scratch}/alerts")
     rows = spark.createDataFrame([(i, f"h{i}") for i in range(49)], "id long, hostname string")
