@@ -37,9 +37,9 @@ def worker_memo(name: str) -> dict:
     return home.__dict__.setdefault(name, {})
 
 
-def column(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """A string or binary column as (bytes, offsets); null counts as empty."""
-    array = batch.column(batch.schema.get_field_index(name))
+def column(batch: pa.RecordBatch, name: str | int) -> tuple[np.ndarray, np.ndarray]:
+    """A string or binary column, by name or place, as (bytes, offsets); null counts as empty."""
+    array = batch.column(name if isinstance(name, int) else batch.schema.get_field_index(name))
     array = array.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = array.buffers()
     offsets = np.frombuffer(offsets, np.int64)[array.offset:array.offset + len(array) + 1]
@@ -57,7 +57,7 @@ def slices(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         low = high
 
 
-def chunks(batch: pa.RecordBatch, name: str, limit: int = CHUNK_BYTES):
+def chunks(batch: pa.RecordBatch, name: str | int, limit: int = CHUNK_BYTES):
     """(first row, end row, bytes, offsets from 0) for each slice of a text column."""
     data, offsets = column(batch, name)
     for low, high in slices(offsets, limit):
