@@ -108,7 +108,7 @@ def make_step(seed: int, rate: int, suffix_first: int) -> callable:
                 part = batch.slice(low, high - low)
                 rows = rearranged(data, offsets, part.column(1).to_pylist(), seed, rate, suffix_first)
                 made = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
-                yield pa.RecordBatch.from_arrays([*part.columns[2:], *made[:-1], made[-1].cast(pa.string())],
+                yield pa.RecordBatch.from_arrays([*part.columns[2:], *made[:-1], made[-1].cast(pa.string(), safe=False)],
                                                  names=[*part.schema.names[2:], *ADDED])
 
     return run

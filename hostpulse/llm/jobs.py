@@ -12,8 +12,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hostpulse.llm import (byte_cnn, exact_topk, group_join, packed_ids, prefix_bpe, rank_merge, repetition,
-                           source_mix, suffix_dedup, weak_toxicity)
+from hostpulse.llm import (byte_cnn, exact_topk, fill_middle, fm_index, group_join, packed_ids, prefix_bpe,
+                           rank_merge, repetition, source_mix, suffix_dedup, weak_toxicity)
 from hostpulse.session import run_folder
 
 SOURCE_WEIGHTS = [1, 2, 3]
@@ -104,3 +104,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85 per cent or more."""
     return group_join.near_duplicates(documents(spark, folder), "doc_id", size=4, percent=85).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut at two line ends and put in an order with the middle last, as digests."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    made = fill_middle.fill_in_middle(docs, "doc_id").withColumn(
+        "restored", fill_middle.restored(F.col("output"), F.col("form")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def without_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once runs of 13 words from earlier ones are cut."""
+    cut = fm_index.remove_repeated_windows(documents(spark, folder), "doc_id")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
