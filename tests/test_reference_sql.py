@@ -53,10 +53,10 @@ def test_answers_do_not_depend_on_slice_width(spark, data_dir, connections, job,
 def test_reports_from_a_samples_table_match(spark, data_dir, connections, scratch, job):
     base = os.path.join(data_dir, "sf0.001")
     batch.write_samples(spark, base, f"{scratch}/samples")
-    spark.conf.set(batch.SAMPLES_PATH_SETTING, f"{scratch}/samples")
+    spark.conf.set(batch.samples_setting(base), f"{scratch}/samples")
     try:
         got = oracle.spark_rows(getattr(batch, job)(spark, base))
     finally:
-        spark.conf.unset(batch.SAMPLES_PATH_SETTING)
+        spark.conf.unset(batch.samples_setting(base))
     want = oracle.duck_rows(connections["sf0.001"], BY_JOB[job])
     assert oracle.diff(got, want) == ""
