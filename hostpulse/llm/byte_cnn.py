@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from hostpulse.llm.ragged import chunks, counts_to_offsets
 from hostpulse.session import ship_code
@@ -144,18 +144,27 @@ def train(texts: list[str], labels: list[str], epochs: int = EPOCHS, seed: int =
 
 def fit(docs: DataFrame, text: str = "text", label: str = "lang", order: Column | None = None,
         sample: int = SAMPLE_DOCS) -> Network:
-    """Train on at most ``sample`` labelled documents, the first by a hash of ``order``.
+    """Train on about ``sample`` labelled documents, as many of each language as there are.
 
-    Of each document three pieces of one window are read: from its start, its
+    Of a language the first documents by a hash of ``order`` are taken; the others never leave
+    their partitions.  With more than ``sample`` languages the largest are learned.  Of each document three pieces of one window are read: from its start, its
     middle and its end.  Without any labelled text the network knows no language.
     """
     size, piece = F.length(text), F.lit(WINDOW)
     places = F.array(F.lit(1), F.greatest(F.lit(1), (size / 2).cast("int")), F.greatest(F.lit(1), size - piece + 1))
     labelled = docs.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    rows = (labelled.select(F.xxhash64(order if order is not None else F.col(text)).alias("h"), label,
-                            F.transform(places, lambda p: F.substring(F.col(text), p, piece)).alias("pieces"))
-            .orderBy("h").limit(sample).collect())
-    pairs = [(p, r[label]) for r in rows for p in r["pieces"] if any(map(str.isalpha, p))]
+    labelled = labelled.withColumn("__label", F.col(label)).withColumn(
+        "__h", F.xxhash64(order if order is not None else F.col(text)))
+    sizes = labelled.groupBy("__label").agg(F.count("*").alias("count"), F.min("__h").alias("least")).orderBy(F.desc("count"), "__label").limit(sample)
+    each = max(1, sample // max(1, sizes.count()))
+    # Twice as many as wanted pass this limit, so that each language has enough; with few rows all do.
+    # Copies may share a hash, so the smallest always passes.
+    limit = F.lit(2.0**64) * F.least(F.lit(1.0), (2 * each + 50) / F.col("count")) - F.lit(2.0**63)
+    first = F.row_number().over(Window.partitionBy("__label").orderBy("__h"))
+    rows = (labelled.join(sizes, "__label").where((F.col("__h") <= limit) | (F.col("__h") == F.col("least")))
+            .select("__label", "__h", F.transform(places, lambda p: F.substring(F.col(text), p, piece)).alias("pieces"))
+            .withColumn("n", first).where(F.col("n") <= each).orderBy("__h").collect())
+    pairs = [(p, r["__label"]) for r in rows for p in r["pieces"] if any(map(str.isalpha, p))]
     if not pairs:
         return Network([], {}, *(np.zeros(0, np.float32),) * 3)
     return train(*map(list, zip(*pairs)))
@@ -192,6 +201,5 @@ def predict(docs: DataFrame, net: Network, keys: list[str], text: str = "text")
     """
     ship_code()
     rows = docs.select(F.col(text).alias("__text"), F.col(text).rlike(r"\p{L}").alias("__letters"), *keys)
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[2:]]
-    return rows.mapInArrow(make_predictor(net),
-                           ", ".join([*schema, "lang_pred string", "score double"]))
+    schema = T.StructType(rows.schema.fields[2:]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(make_predictor(net), schema)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from hostpulse.llm.ragged import chunks
 from hostpulse.session import ship_code
@@ -131,8 +131,10 @@ def fill_in_middle(docs: DataFrame, key: str, text: str = "text", seed: int = 7,
     ship_code()
     rest = [c for c in docs.columns if c not in ADDED]
     rows = docs.select(F.col(text).alias("__text"), F.col(key).alias("__key"), *(F.col(f"`{c}`") for c in rest))
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[2:]]
-    return rows.mapInArrow(make_step(seed, rate, suffix_first), ", ".join([*kinds, *(f"{n} {k}" for n, k in ADDED.items())]))
+    schema = T.StructType(rows.schema.fields[2:])
+    for name, kind in ADDED.items():
+        schema = schema.add(name, kind)
+    return rows.mapInArrow(make_step(seed, rate, suffix_first), schema)
 
 
 def restored(output: Column, form: Column) -> Column:

@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hostpulse.llm.ragged import WHITESPACE, column, counts_to_offsets, gram_hashes, span_hashes, words
+from hostpulse.llm.ragged import WHITESPACE, column, counts_to_offsets, gram_hashes, hand_back_memory, span_hashes, words
 from hostpulse.session import ship_code
 
 LENGTH = 13
@@ -31,7 +31,6 @@ NO_KEY = (1 << 63) - 1
 DIGITS = "shard long, grp long, code binary"
 PIECES = "shard long, grp long, code binary, doc binary, row binary, start binary, size binary, text binary"
 SPANS = "grp long, row binary, start binary, stop binary"
-RESULTS = "n_words long, n_removed long, kept string"
 
 
 # --------------------------------------------------------------------------
@@ -127,7 +126,7 @@ def tight(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def distinct_documents(table: pa.Table) -> tuple[np.ndarray, ...]:
     """A group's documents without repeated rows, in order of their row hash: keys and tight texts."""
-    pa.default_memory_pool().release_unused()
+    hand_back_memory()
     _, first = np.unique(table["rid"].to_numpy(), return_index=True)
     batch = table.select(["doc", "text"]).take(pa.array(first)).combine_chunks().to_batches()
     if not batch:
@@ -205,9 +204,9 @@ def make_digits(length: int, shards: int) -> callable:
 def in_several_groups(found: pa.Table) -> pa.Table:
     """Of one shard, the hashes that more than one group holds."""
     codes = [np.frombuffer(c, "<u4") for c in found["code"].to_pylist()]
-    every, times = np.unique(np.concatenate(codes), return_counts=True)
-    shared = every[times > 1]
-    rows = zip(found["shard"].to_pylist(), found["grp"].to_pylist(), (c[np.isin(c, shared)].tobytes() for c in codes))
+    _, back, times = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+    shared = np.split(times[back] > 1, np.cumsum([len(c) for c in codes])[:-1])
+    rows = zip(found["shard"].to_pylist(), found["grp"].to_pylist(), (c[s].tobytes() for c, s in zip(codes, shared)))
     return table_of([r for r in rows if r[2]], DIGITS)
 
 
@@ -254,7 +253,7 @@ def make_search(length: int) -> callable:
     """Spans of one shard's pieces that a smaller document holds as well."""
 
     def run(found: pa.Table) -> pa.Table:
-        pa.default_memory_pool().release_unused()
+        hand_back_memory()
         rows = found.to_pylist()
         row, start, size = (np.concatenate([np.frombuffer(r[n], "<i8") for r in rows]) for n in ("row", "start", "size"))
         group = np.repeat([r["grp"] for r in rows], [len(r["size"]) // 8 for r in rows])
@@ -345,7 +344,7 @@ def remove_repeated_windows(docs: DataFrame, key: str, keep: list[str] = (), tex
     size = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
     # Words have six bytes or so, and a piece about five windows.
     groups, shards = 1 + size // GROUP_BYTES, 1 + size // 30 // SHARD_PIECES
-    added = [p.split()[0] for p in RESULTS.split(", ")]
+    added = ["n_words", "n_removed", "kept"]
     names = [n for n in dict.fromkeys([key, *keep]) if n not in added]
     plain = [f"c{k}" for k in range(len(names))]
     rows = docs.select(*(F.col(f"`{n}`").alias(p) for n, p in zip(names, plain)),
@@ -356,7 +355,8 @@ def remove_repeated_windows(docs: DataFrame, key: str, keep: list[str] = (), tex
     shared = digits.groupBy("shard").applyInArrow(in_several_groups, DIGITS)
     found = grouped.cogroup(shared.groupBy("grp")).applyInArrow(make_pieces(length, shards), PIECES)
     spans = found.groupBy("shard").applyInArrow(make_search(length), SPANS)
-    kinds = ", ".join([*(f"{p} {rows.schema[p].dataType.simpleString()}" for p in plain), RESULTS])
-    schema = to_arrow_schema(docs.sparkSession.createDataFrame([], kinds).schema)
-    cut = grouped.cogroup(spans.groupBy("grp")).applyInArrow(make_cutter(plain, schema), kinds)
+    schema = T.StructType([rows.schema[p] for p in plain])
+    for name, kind in zip(added, (T.LongType(), T.LongType(), T.StringType())):
+        schema = schema.add(name, kind)
+    cut = grouped.cogroup(spans.groupBy("grp")).applyInArrow(make_cutter(plain, to_arrow_schema(schema)), schema)
     return cut.toDF(*names, *added)

@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from hostpulse.llm.ragged import column, counts_to_offsets, slices, worker_memo
+from hostpulse.llm.ragged import column, counts_to_offsets, hand_back_memory, slices, worker_memo
 from hostpulse.session import ship_code
 
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -145,6 +145,7 @@ class TextEncoder:
 
     def __init__(self, content: str):
         self.bpe = bpe = PrefixEncoder(content)
+        self.pieces = bpe.pieces | {i: s.encode() for s, i in bpe.special.items()}
         self.pre_tokens = Memo(lambda w: array("i", bpe.encode_piece(w.encode())).tobytes())
         self.plain = Memo(self.encode_plain)
         self.spaced = Memo(lambda w: self.encode_plain(" " + w))
@@ -176,20 +177,26 @@ class TextEncoder:
         return b"".join(out)
 
 
-def make_encoder(content) -> callable:
+def make_encoder(content, check: bool) -> callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hand_back_memory()
         memo = worker_memo("prefix_bpe " + hashlib.sha256(content.value.encode()).hexdigest())
         encoder = memo.get("encoder") or memo.setdefault("encoder", TextEncoder(content.value))
         for batch in batches:
             _, offsets = column(batch, batch.schema.names[0])
             for low, high in slices(offsets):
                 part = batch.slice(low, high - low)
-                coded = [encoder.encode(t or "") for t in part.column(0).to_pylist()]
+                texts = part.column(0).to_pylist()
+                coded = [encoder.encode(t or "") for t in texts]
                 bounds = counts_to_offsets(np.array([len(c) // 4 for c in coded]))
                 ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
                                                pa.array(np.frombuffer(b"".join(coded), np.int32)))
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], ids], names=[*part.schema.names[1:], "ids"])
+                made = {"ids": ids}
+                if check:
+                    made["exact"] = pa.array([b"".join(map(encoder.pieces.__getitem__, np.frombuffer(c, np.int32).tolist()))
+                                              == (t or "").encode() for c, t in zip(coded, texts)])
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *made.values()], names=[*part.schema.names[1:], *made])
 
     return run
 
@@ -215,9 +222,12 @@ def _schema(rows: DataFrame, *more: str) -> str:
     return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:]), *more])
 
 
-def encode(docs: DataFrame, tokenizer: str, keys: list[str], text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, keys: list[str], text: str = "text", check: bool = False) -> DataFrame:
     """``keys`` with the token ids (``ids``, array of int) of each whole text.
 
+    With ``check`` the ids are decoded again on the spot, and ``exact`` tells whether they
+    give the text.
+
     ``tokenizer`` is the JSON content of a byte-level BPE tokenizer.  Special
     strings inside a text become their ids; nothing is added, cut or padded.  A
     null or empty text has no ids.  Rows keep their number, whatever their keys.
@@ -225,7 +235,8 @@ def encode(docs: DataFrame, tokenizer: str, keys: list[str], text: str = "text")
     ship_code()
     rows = docs.select(F.col(text).alias("__text"), *keys)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    return rows.mapInArrow(make_encoder(shared), _schema(rows, "ids array<int>"))
+    more = ["ids array<int>", *(["exact boolean"] if check else [])]
+    return rows.mapInArrow(make_encoder(shared, check), _schema(rows, *more))
 
 
 def decode(coded: DataFrame, tokenizer: str, keys: list[str], ids: str = "ids") -> DataFrame:

@@ -7,6 +7,7 @@ and no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Iterator
@@ -27,6 +28,15 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the machine, which the other workers share with this one."""
+    pa.default_memory_pool().release_unused()
+    # Only the C library of Linux has this call; others hand memory back by themselves.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 def worker_memo(name: str) -> dict:
     """A dict that outlives the task in a reused Python worker.
 

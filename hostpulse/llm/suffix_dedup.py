@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hostpulse.llm.ragged import column, counts_to_offsets, mix, span_hashes
+from hostpulse.llm.ragged import column, counts_to_offsets, hand_back_memory, mix, span_hashes
 from hostpulse.session import ship_code
 
 LENGTH = 50
@@ -80,8 +80,7 @@ def records(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 
 def distinct_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents of a group without repeated rows, by row hash: document ids, bytes, offsets."""
-    # What the group before took goes back to the machine, which other workers share.
-    pa.default_memory_pool().release_unused()
+    hand_back_memory()
     table = table.combine_chunks()
     _, first = np.unique(table["rid"].to_numpy(), return_index=True)
     batch = table.take(pa.array(first)).combine_chunks().to_batches()[0]
@@ -195,7 +194,7 @@ def make_matches(length: int) -> callable:
     """Spans of one bucket's records that a smaller document holds as well."""
 
     def run(found: pa.Table) -> pa.Table:
-        pa.default_memory_pool().release_unused()
+        hand_back_memory()
         rows = found.to_pylist()
         joined = {n: np.concatenate([np.frombuffer(r[n] or b"", k) for r in rows]).astype(np.int64)
                   for n, k in (("row", "<u4"), ("start", "<i8"), ("size", "u1"))}
@@ -279,17 +278,18 @@ def remove_repeats(docs: DataFrame, key: str, keep: list[str] = (), text: str =
     ``kept`` stays valid UTF-8.
 
     A null text is empty.  Rows with equal keys never remove from each other, and a
-    null key counts as larger than all others.  Rows keep their number.
+    null key counts as larger than all others.  Rows keep their number.  A kept column that
+    has the name of an added one is left out.
     """
     ship_code()
     if length < 16:
         raise ValueError("length must be 16 or more")
     size = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
     groups, buckets = 1 + size // GROUP_BYTES, 1 + size // 14 // BUCKET_DIGITS
-    names = [key, *keep]
-    if set(names) & {"doc", "text", "rid", "grp"}:
-        raise ValueError("columns named doc, text, rid or grp can't be kept")
-    rows = docs.select(*names, F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
+    added = ["n_bytes", "n_removed", "n_spans", "kept"]
+    kept = [n for n in dict.fromkeys([key, *keep]) if n not in added]
+    names = [f"c{k}" for k in range(len(kept))]
+    rows = docs.select(*(F.col(f"`{n}`").alias(c) for n, c in zip(kept, names)), F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
                        F.col(text).alias("text")).withColumn("rid", F.xxhash64("doc", "text"))
     rows = rows.withColumn(
         "grp", F.pmod(F.xxhash64("rid"), F.lit(groups))).repartition("grp")
@@ -298,8 +298,8 @@ def remove_repeats(docs: DataFrame, key: str, keep: list[str] = (), text: str =
     shared = digits.groupBy("bucket").applyInArrow(shared_digits, "bucket long, grp long, code binary")
     pieces = grouped.cogroup(shared.groupBy("grp")).applyInArrow(make_pieces(length, buckets), PIECES)
     spans = pieces.groupBy("bucket").applyInArrow(make_matches(length), SPANS)
-    more = "n_bytes long, n_removed long, n_spans long, kept binary"
-    kinds = [f"`{n}` {rows.schema[n].dataType.simpleString()}" for n in names]
-    empty = docs.sparkSession.createDataFrame([], ", ".join([*kinds, more]))
+    schema = T.StructType([rows.schema[n] for n in names])
+    for name, kind in zip(added, (T.LongType(), T.LongType(), T.LongType(), T.BinaryType())):
+        schema = schema.add(name, kind)
     return grouped.cogroup(spans.groupBy("grp")).applyInArrow(
-        make_cutter(names, to_arrow_schema(empty.schema), characters), empty.schema)
+        make_cutter(names, to_arrow_schema(schema), characters), schema).toDF(*kept, *added)

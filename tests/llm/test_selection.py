@@ -83,3 +83,15 @@ def test_toxicity_held_out(spark, data_dir):
     toxic, clean = ([r.predicted for r in rows if r.toxic == label] for label in (1, 0))
     assert np.mean(toxic) > 0.6 and np.mean(clean) < 0.02
     assert weak_toxicity.train(["a"], [0]).bias < 0
+
+
+def test_a_rare_language_is_learned(spark):
+    from hostpulse.llm import byte_cnn
+    # Made-up texts: one document in 3,000 is of the second language.
+    rows = [(k, "the quick brown fox and the lazy dog " * 9, "en") for k in range(3000)]
+    rows.append((3000, "zażółć gęślą jaźń szczęście źdźbło " * 9, "pl"))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    net = byte_cnn.fit(frame, sample=200)
+    assert net.labels == ["en", "pl"]
+    assert byte_cnn.fit(frame, sample=1).labels == ["en"]
+    assert byte_cnn.fit(frame.where("false")).labels == []
