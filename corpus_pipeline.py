@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written as
 Parquet and read again as the next stage's ``docs``.  All stages but the last keep
-the columns of ``documents``.
+the columns of ``documents``, and any others, whatever their names.
 """
 
 from __future__ import annotations
@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from hostpulse.llm import byte_cnn, group_join, jobs, prefix_bpe, source_mix, suffix_dedup
 from hostpulse.session import run_folder
 
-# Below this mean probability a text resembles no language the network has learned.
-LEAST_SCORE = 0.3
+# How far a text's mean probability must lie between pure chance and certainty.
+LEAST_LEAD = 0.15
+
+
+def with_row(docs: DataFrame) -> DataFrame:
+    """What the stages work on, and the whole row beside it, so that no other column can clash."""
+    return docs.select("doc_id", "text", "source", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("__row"))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,36 +29,38 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     net = byte_cnn.fit(docs, order=F.col("doc_id"))
     if not net.labels:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = byte_cnn.predict(docs, net, docs.columns)
-    return named.where((F.col("lang_pred") != byte_cnn.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    named = byte_cnn.predict(with_row(docs), net, ["__row"])
+    chance = 1 / len(net.labels)
+    sure = F.col("score") >= chance + LEAST_LEAD * (1 - chance)
+    return named.where((F.col("lang_pred") != byte_cnn.UNKNOWN) & sure).select("__row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return group_join.one_of_each(docs, "doc_id").select(*docs.columns)
+    return group_join.one_of_each(with_row(docs), "doc_id").select("__row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document holds; documents stay."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = suffix_dedup.remove_repeats(docs, "doc_id", others, characters=True)
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_chars")))
+    cut = suffix_dedup.remove_repeats(docs.select("doc_id", "text", others.alias("__row")), "doc_id", ["__row"], characters=True)
     text = F.col("kept").cast("string")
-    return cut.select("doc_id", text.alias("text"), *others, F.length(text).cast("long").alias("n_chars")).select(*docs.columns)
+    return cut.select("__row.*", text.alias("text"), F.length(text).cast("long").alias("n_chars")).select(
+        *(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out documents until sources have their target shares."""
-    mixed = source_mix.mix(docs, "doc_id", jobs.SOURCE_WEIGHTS, jobs.MOST_REPEATS)
-    return source_mix.repeat(mixed).select(*docs.columns)
+    mixed = source_mix.mix(with_row(docs), "doc_id", jobs.SOURCE_WEIGHTS, jobs.MOST_REPEATS)
+    return source_mix.repeat(mixed).select("__row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
     tokenizer = jobs.tokenizer_file("byte_bpe_50k.json").decode()
-    coded = prefix_bpe.encode(docs, tokenizer, ["doc_id", "source", "text"])
-    decoded = prefix_bpe.decode(coded, tokenizer, ["doc_id", "source", "text", "ids"])
-    return decoded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    coded = prefix_bpe.encode(docs, tokenizer, ["doc_id", "source"], check=True)
+    return coded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                        F.col("exact").alias("round_trip"))
 
 
 STAGES = [
