@@ -637,6 +637,21 @@ SELECT s.id, s.hostname, s.name AS metricname,
 FROM samples s LEFT JOIN first_row f ON true
 WHERE s.topic = 'mem.used'"""
 
+ALERT_TABLES_SQL = f"""
+SELECT 'alert_realtime' AS table_name, id, hostname, value, CAST(NULL AS VARCHAR) AS low,
+       CAST(NULL AS VARCHAR) AS starttime, color AS grade
+FROM ({SPIKE_TABLE_ROWS_SQL})
+UNION ALL
+SELECT 'alert_realtime_batch_highandlow', CAST(id AS VARCHAR), hostname, CAST(high AS VARCHAR),
+       CAST(low AS VARCHAR), CAST(start_ms AS VARCHAR), NULL
+FROM ({CLOSED_WINDOW_HIGH_LOW_SQL})
+UNION ALL
+SELECT 'alert_level_real_time', CAST(id AS VARCHAR), hostname, CAST(value AS VARCHAR), NULL, NULL, level
+FROM ({POLLED_LEVELS_SQL})
+UNION ALL
+SELECT 'rejects', NULL, NULL, value, NULL, NULL, reason
+FROM ({PARSE_REJECTS_SQL})"""
+
 # Windows of the drop-late stream when everything lands in one micro-batch:
 # no row is behind the watermark yet, so every window closed by the final
 # watermark (largest t minus 30 s) is appended.
@@ -658,6 +673,7 @@ BY_STREAM_JOB = {
     "spike_alerts_stream": CPU_SPIKES_SQL,
     "idempotent_write": CPU_SPIKES_SQL,
     "metric_table_mirror": TABLE_MIRROR_SQL,
+    "alert_tables_job": ALERT_TABLES_SQL,
 }
 
 # Streaming jobs whose output also carries a clock; the named column is left

@@ -8,10 +8,12 @@ sink.  Sinks and checkpoints go to a new folder under the session's
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostpulse.operators import archive, spikes
+from hostpulse.operators import archive, spikes, thresholds
 from hostpulse.plans import batch
 from hostpulse.schemas import SPIKE_COLUMNS
 from hostpulse.session import run_folder
@@ -21,7 +23,7 @@ from hostpulse.sinks.keyed_store import KeyedStore
 from hostpulse.sinks.mirror import MirrorTable
 from hostpulse.sinks.topics import TopicFolders, read_back
 from hostpulse.sources import tables
-from hostpulse.streaming import jobs
+from hostpulse.streaming import alerts, jobs
 
 ONCE = {"availableNow": True}
 
@@ -84,15 +86,15 @@ def metric_table_mirror(spark: SparkSession, base: str) -> DataFrame:
     return MirrorTable(spark, f"{root}/mirror").rows()
 
 
-def spike_alert_job(spark: SparkSession, base: str) -> DataFrame:
-    stream = jobs.spike_stream(spark, tables.table_path(base, "metric_topic"))
-    return _run_files(spark, "spike_alert_job", stream).select(*SPIKE_COLUMNS, "etl_time")
+def spike_alert_job(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    out, ckpt = _paths(spark, "spike_alert_job")
+    jobs.run_to_end(jobs.spike_job(spark, tables.table_path(base, "metric_topic"), out, ckpt,
+                                   max_files=max_files, trigger=ONCE))
+    return jobs.read_spikes(spark, out)
 
 
 def spike_alerts_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    stream = jobs.spike_stream(spark, tables.table_path(base, "metric_topic"), with_load_time=False,
-                               max_files=max_files)
-    return _run_files(spark, "spike_alerts_stream", stream).select(*SPIKE_COLUMNS)
+    return spike_alert_job(spark, base, max_files).drop("etl_time")
 
 
 def memory_high_low_job(spark: SparkSession, base: str) -> DataFrame:
@@ -106,19 +108,43 @@ def window_high_low_drop_late_stream(spark: SparkSession, base: str) -> DataFram
     return _run_files(spark, "window_drop_late", stream)
 
 
-def memory_level_alert_job(spark: SparkSession, base: str, server_id: int = 2,
-                           metric_name: str = "mem.used") -> DataFrame:
+def recorded_polls(spark: SparkSession, base: str, server_id: int = thresholds.PINNED_SERVER,
+                   metric_name: str = "mem.used") -> DataFrame:
+    """The recorded threshold polls of one server and metric."""
+    polls = tables.read_threshold_polls(spark, base)
+    return polls.where((F.col("server_id") == F.lit(server_id)) & (F.col("metric_name") == F.lit(metric_name)))
+
+
+def memory_level_alert_job(spark: SparkSession, base: str) -> DataFrame:
     """The level job replayed: the recorded polls are its threshold history."""
     out, ckpt = _paths(spark, "memory_level_alert_job")
+    jobs.run_to_end(jobs.level_job(spark, tables.table_path(base, "metric_topic"),
+                                   lambda: recorded_polls(spark, base), out, ckpt, trigger=ONCE))
+    return BatchTable(spark, out).read()
 
-    def versions() -> DataFrame:
-        polls = tables.read_threshold_polls(spark, base)
-        return polls.where((F.col("server_id") == F.lit(server_id))
-                           & (F.col("metric_name") == F.lit(metric_name)))
 
-    jobs.run_to_end(jobs.level_job(spark, tables.table_path(base, "metric_topic"), versions, out,
-                                   ckpt, trigger=ONCE))
-    return BatchTable(spark, out).read()
+def alert_tables_job(spark: SparkSession, base: str) -> DataFrame:
+    """All alert tables filled by one job, one row per table row.
+
+    ``value`` holds a window's high or a reject's text, ``low`` and ``starttime`` belong to
+    windows, and ``grade`` is the color, the level or the reason.
+    """
+    out, ckpt = _paths(spark, "alert_tables_job")
+    alerts.keep_running(alerts.alert_branches(spark, tables.table_path(base, "metric_topic"),
+                                              lambda: recorded_polls(spark, base), out, ckpt, trigger=ONCE))
+    filled = alerts.read_alert_tables(spark, out)
+    columns = {
+        alert_tables.SPIKE_TABLE: ("id", "hostname", "value", None, None, "color"),
+        alert_tables.HIGH_LOW_TABLE: ("id", "hostname", "highuse", "lowuse", "starttime", None),
+        alert_tables.LEVEL_TABLE: ("id", "hostname", "value", None, None, "alertlev"),
+        alerts.REJECTS_TABLE: (None, None, "value", None, None, "reason"),
+    }
+    names = ("id", "hostname", "value", "low", "starttime", "grade")
+    return reduce(DataFrame.unionByName, (
+        filled[table].select(F.lit(table).alias("table_name"), *(
+            (F.lit(None) if source is None else F.col(source)).cast("string").alias(name)
+            for source, name in zip(chosen, names)))
+        for table, chosen in columns.items()))
 
 
 # --------------------------------------------------------------------------

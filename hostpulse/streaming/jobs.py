@@ -29,15 +29,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hostpulse.functions import grades as G
 from hostpulse.functions.timecols import load_time
-from hostpulse.operators import archive, ingest, thresholds, windows
+from hostpulse.operators import archive, ingest, spikes, thresholds, windows
 from hostpulse.sinks import alert_tables
-from hostpulse.sinks.batch_table import BatchTable, if_present
+from hostpulse.sinks.batch_table import BATCH_COLUMN, BatchTable, if_present
 from hostpulse.sinks.keyed_store import KeyedStore
 from hostpulse.sinks.mirror import MirrorTable
 from hostpulse.sinks.topics import as_records
 from hostpulse.streaming import sources
 from hostpulse.streaming.event_time import INPUT_COLUMNS, latest_times, moved_batch
-from hostpulse.streaming.spike_state import detect_spikes
+from hostpulse.streaming.seen import distinct_changes, distinct_records
+from hostpulse.streaming.spike_slices import spike_slices, spikes_of_slices
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -72,25 +73,11 @@ def console_tap(df: DataFrame, label: str, checkpoint: str, trigger: dict | None
 
 
 def _each_batch(df: DataFrame, checkpoint: str, body: Callable[[DataFrame, int], None],
-                trigger: dict | None) -> StreamingQuery:
-    return (df.writeStream.option("checkpointLocation", checkpoint)
+                trigger: dict | None, mode: str = "append") -> StreamingQuery:
+    return (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
             .foreachBatch(body).trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Drop landed copies of a record, however late the record or its copy lands.
-
-    The keys of all records stay in the state; a watermark would drop late records
-    along with the copies.
-    """
-    return records.dropDuplicates(RECORD_KEY)
-
-
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Drop redelivered copies of a change; late changes stay, as in :func:`distinct_records`."""
-    return changes.dropDuplicates(["seq"])
-
-
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish and surface its error, if any."""
     query.awaitTermination()
@@ -237,20 +224,24 @@ def mirror_job(spark: SparkSession, changes_path: str, mirror_path: str, checkpo
 # Alerts
 # --------------------------------------------------------------------------
 
-def spike_stream(spark: SparkSession, topic_path: str, topic: str = "cpu.usage",
-                 ttl_ms: int | None = None, with_load_time: bool = True,
-                 max_files: int | None = None) -> DataFrame:
-    """CPU spikes with per-host state; with ``with_load_time`` each row carries ``etl_time``."""
-    records = sources.topic_stream(spark, topic_path, topic, max_files)
-    spikes = detect_spikes(ingest.good_samples(records, dedupe=False), ttl_ms=ttl_ms).drop("record_ms")
-    return spikes.withColumn("etl_time", load_time()) if with_load_time else spikes
+def spike_job(spark: SparkSession, topic_path: str | DataFrame, out: str, checkpoint: str,
+              topic: str = "cpu.usage", ttl_ms: int | None = None, max_files: int | None = None,
+              trigger: dict | None = None, slice_ms: int = spikes.DEFAULT_BUCKET_MS) -> StreamingQuery:
+    """CPU spikes, which :func:`read_spikes` reads; samples may land in any order.
 
+    All samples of a host's slice of ``slice_ms`` are held in one row of the state
+    store, so slices of a hot host should be narrow.  With ``ttl_ms`` a host's value
+    is forgotten after that time.
+    """
+    samples = ingest.good_samples(sources.topic_stream(spark, topic_path, topic, max_files), dedupe=False)
+    sink = BatchTable(spark, out)
+    return _each_batch(spike_slices(samples, slice_ms, ttl_ms), checkpoint,
+                       lambda batch, batch_id: sink.write(batch, batch_id), trigger, "update")
 
-def spike_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
-              topic: str = "cpu.usage", ttl_ms: int | None = None, with_load_time: bool = True,
-              max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    stream = spike_stream(spark, topic_path, topic, ttl_ms, with_load_time, max_files)
-    return to_files(stream, out, checkpoint, trigger)
+
+def read_spikes(spark: SparkSession, out: str, ttl_ms: int | None = None) -> DataFrame:
+    """The spikes of a table written by :func:`spike_job`, with the same ``ttl_ms``."""
+    return spikes_of_slices(BatchTable(spark, out).read(with_batch=True), ttl_ms)
 
 
 def high_low_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
@@ -315,9 +306,9 @@ def drop_late_window_job(spark: SparkSession, topic_path: str, out: str, checkpo
                     checkpoint, trigger)
 
 
-def level_job(spark: SparkSession, topic_path: str, versions: Callable[[], DataFrame], out: str,
-              checkpoint: str, topic: str = "mem.used", poller=None,
-              trigger: dict | None = None) -> StreamingQuery:
+def level_job(spark: SparkSession, topic_path: str | DataFrame, versions: Callable[[], DataFrame], out: str,
+              checkpoint: str, topic: str = "mem.used", poller=None, trigger: dict | None = None,
+              as_rows: Callable[[DataFrame], DataFrame] | None = None, label: str | None = None) -> StreamingQuery:
     """Grade every memory sample by the pinned threshold in force at its time.
 
     ``versions()`` returns the recorded polls of the pinned server and metric
@@ -325,6 +316,8 @@ def level_job(spark: SparkSession, topic_path: str, versions: Callable[[], DataF
     optional ``poller`` refreshes that record when its cycle is due; an empty
     poll keeps the previous threshold because nothing is appended.  Samples
     take the latest poll at or before their time, so a replay grades alike.
+    ``as_rows`` sets the columns of the table (default :func:`graded_rows`).  With
+    ``label``, the first rows of each batch are also printed.
     """
     records = distinct_records(sources.topic_stream(spark, topic_path, topic))
     samples = windows.with_event_t(ingest.good_samples(records, dedupe=False))
@@ -334,7 +327,10 @@ def level_job(spark: SparkSession, topic_path: str, versions: Callable[[], DataF
         if poller is not None:
             poller.poll_if_due()
         graded = grade_by_polls(batch.withColumn("metric_name", F.col("name")), versions())
-        sink.write(graded_rows(graded), batch_id)
+        sink.write((as_rows or graded_rows)(graded), batch_id)
+        if label is not None:
+            written = sink.read(with_batch=True).where(F.col(BATCH_COLUMN) == F.lit(batch_id)).drop(BATCH_COLUMN)
+            written.select(F.lit(label).alias("label"), "*").show(truncate=False)
 
     return _each_batch(samples, checkpoint, body, trigger)
 
@@ -366,25 +362,11 @@ def grade_by_polls(samples: DataFrame, polls: DataFrame) -> DataFrame:
                                               F.col("red_threshold")))
 
 
-def start_alert_jobs(spark: SparkSession, topic_path: str, versions: Callable[[], DataFrame],
-                     out_root: str, checkpoint_root: str, poller=None, label: str | None = None,
-                     trigger: dict | None = None) -> dict[str, StreamingQuery]:
-    """Start the three alert branches as separate queries, each with its own checkpoint.
-
-    Spikes go to ``out_root/alert_realtime``, window highs and lows to
-    ``out_root/alert_realtime_batch_highandlow`` (see :func:`read_high_low`) and graded samples to
-    ``out_root/alert_level_real_time``.  With ``label``, the spike rows are
-    also printed as they arrive.
-    """
-    root, ckpt = out_root.rstrip("/"), checkpoint_root.rstrip("/")
-    queries = {
-        "spikes": spike_job(spark, topic_path, f"{root}/{alert_tables.SPIKE_TABLE}",
-                            f"{ckpt}/spikes", trigger=trigger),
-        "high_low": high_low_job(spark, topic_path, f"{root}/{alert_tables.HIGH_LOW_TABLE}",
-                                 f"{ckpt}/high_low", trigger=trigger),
-        "levels": level_job(spark, topic_path, versions, f"{root}/{alert_tables.LEVEL_TABLE}",
-                            f"{ckpt}/levels", poller=poller, trigger=trigger),
-    }
-    if label is not None:
-        queries["tap"] = console_tap(spike_stream(spark, topic_path), label, f"{ckpt}/tap", trigger)
-    return queries
+def rejects_job(spark: SparkSession, topic_path: str | DataFrame, out: str, checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Records of any topic that are no usable samples, with their text and the reason."""
+    parsed = ingest.parse_records(distinct_records(sources.topic_stream(spark, topic_path)))
+    rejects = parsed.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", F.col("raw").alias("value"), "reason")
+    sink = BatchTable(spark, out)
+    return _each_batch(rejects, checkpoint, lambda batch, batch_id: sink.write(batch, batch_id), trigger)

@@ -1,9 +1,10 @@
 """Threshold polling on a cycle, recorded as a version log.
 
 The live level job re-reads the threshold table every 60 seconds.  Each
-poll that returns usable rows (both bounds present) is appended to a poll
-log with its ``polled_at`` time; an empty or unusable result appends
-nothing, so the previous threshold stays in force.  The log has the columns
+poll that returns usable rows (both bounds present) differing from those in
+force is appended to a poll log with its ``polled_at`` time, so the log grows
+with the changes and not with time.  An empty or unusable result appends
+nothing, and the previous threshold stays in force.  The log has the columns
 of ``threshold_polls`` and feeds both the grading and
 :func:`hostpulse.operators.thresholds.threshold_refresh`.
 """
@@ -43,9 +44,13 @@ class ThresholdPoller:
         return True
 
     def poll(self, now: float) -> int:
-        """Read the threshold source once and append its usable rows."""
+        """Read the threshold source once and append its usable rows that changed."""
+        fields = [f for f in THRESHOLD_POLL.fieldNames() if f != "polled_at"]
+        newest = F.max_by(F.struct(*fields), "polled_at")
+        in_force = self.log().groupBy("server_id", "metric_name").agg(newest.alias("_n")).select("_n.*")
         rows = (threshold_per_key(self.read_thresholds())
                 .where(F.col("amber_threshold").isNotNull() & F.col("red_threshold").isNotNull())
+                .select(*fields).subtract(in_force)
                 .withColumn("polled_at", F.timestamp_millis(F.lit(int(now * 1000))))
                 .select(*THRESHOLD_POLL.fieldNames()))
         rows = rows.persist()

@@ -32,9 +32,12 @@ def change_stream(spark: SparkSession, path: str, max_files: int | None = None)
     return _file_stream(spark, path, CHANGE_LOG, max_files)
 
 
-def topic_stream(spark: SparkSession, path: str, topics=None, max_files: int | None = None) -> DataFrame:
-    """Topic records as they land under ``path``, optionally of some topics only."""
-    df = _file_stream(spark, path, TOPIC_RECORD, max_files)
+def topic_stream(spark: SparkSession, path: str | DataFrame, topics=None, max_files: int | None = None) -> DataFrame:
+    """Topic records as they land under ``path``, optionally of some topics only.
+
+    ``path`` may also be a stream of records, such as :func:`kafka_topic_stream`'s.
+    """
+    df = path if isinstance(path, DataFrame) else _file_stream(spark, path, TOPIC_RECORD, max_files)
     if topics is not None:
         topics = [topics] if isinstance(topics, str) else list(topics)
         df = df.where(F.col("topic").isin(topics))

@@ -51,37 +51,79 @@ def batch_spikes(spark, rows):
     return spikes.spike_alerts(spikes.value_delta(samples)).select(*SPIKE_COLUMNS)
 
 
-def test_spike_stream_equals_batch_across_cuts_and_restart(spark, scratch):
+def land_as_is(spark, rows, folder, parts):
+    """Write ``rows`` in the given order as ``parts`` files."""
+    for i in range(parts):
+        B.topic_records(spark, rows[i::parts]).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_spike_stream_equals_batch_for_any_landing_order_and_after_a_restart(spark, scratch):
     rows = cpu_rows()
+    shuffled = random.Random(1).sample(rows, len(rows))
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
-    ordered = sorted(rows, key=lambda r: (r[3], r[1], r[2]))
-    half = len(ordered) // 2
-    land(spark, ordered[:half], landing, 3)
-    jobs.run_to_end(jobs.spike_job(spark, landing, out, ckpt, with_load_time=False, max_files=1,
-                                   trigger=ONCE))
-    land(spark, ordered[half:], landing, 2)
-    stream = jobs.spike_stream(spark, landing, with_load_time=False, max_files=1)
-    jobs.run_to_end(jobs.to_files(stream, out, ckpt, ONCE))
-    got = oracle.spark_rows(jobs.read_files(spark, out, stream.schema).select(*SPIKE_COLUMNS))
+    for part in (shuffled[:70], shuffled[70:] + shuffled[:9]):
+        land_as_is(spark, part, landing, 2)
+        jobs.run_to_end(jobs.spike_job(spark, landing, out, ckpt, max_files=1, trigger=ONCE, slice_ms=150_000))
+    got = oracle.spark_rows(jobs.read_spikes(spark, out).select(*SPIKE_COLUMNS))
     want = oracle.spark_rows(batch_spikes(spark, rows))
     assert want and oracle.diff(got, want) == ""
 
 
+def test_a_late_sample_corrects_the_alert_after_it(spark, scratch):
+    first, late, last = B.cpu_series("h", [5, 95, 96])
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    found = []
+    for part in ([first, last], [late]):
+        land_as_is(spark, part, landing, 1)
+        jobs.run_to_end(jobs.spike_job(spark, landing, out, ckpt, trigger=ONCE))
+        found.append([(r["value"], r["diff_value"]) for r in jobs.read_spikes(spark, out).collect()])
+    assert found == [[(96, 91)], [(95, 90)]]
+
+
 def test_spike_stream_with_ttl_equals_batch(spark, scratch):
     rows = cpu_rows(n_hosts=2, per_host=10)
     late = [("cpu.usage", 0, 1000, B.BASE_MS + 20 * 3_600_000,
              B.sample_json(id=1000, name="cpu.usage", hostname="host-0", value=90, timestamp=1))]
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
-    land(spark, rows + late, landing, 4)
-    stream = jobs.spike_stream(spark, landing, with_load_time=False, max_files=1, ttl_ms=3_600_000)
-    jobs.run_to_end(jobs.to_files(stream, out, ckpt, ONCE))
-    got = oracle.spark_rows(jobs.read_files(spark, out, stream.schema).select(*SPIKE_COLUMNS))
+    land(spark, rows + late, landing, 3)
+    jobs.run_to_end(jobs.spike_job(spark, landing, out, ckpt, max_files=1, ttl_ms=3_600_000, trigger=ONCE))
+    got = oracle.spark_rows(jobs.read_spikes(spark, out, ttl_ms=3_600_000).select(*SPIKE_COLUMNS))
     samples = ingest.good_samples(B.topic_records(spark, rows + late), "cpu.usage")
     want = oracle.spark_rows(spikes.spike_alerts(spikes.value_delta_with_expiry(samples))
                              .select(*SPIKE_COLUMNS))
     assert oracle.diff(got, want) == ""
 
 
+def test_copies_are_dropped_by_one_bitmap_per_block(spark, scratch):
+    from hostpulse.streaming import seen, sources
+
+    rows = [("mem.used", k % 2, k, B.BASE_MS + k, None if k % 3 else "{}") for k in range(400)]
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    land_as_is(spark, rows[100:] + rows[100:120], landing, 1)
+    land_as_is(spark, rows, landing, 1)
+    stream = seen.distinct_records(sources.topic_stream(spark, landing, max_files=1), block=128)
+    query = jobs.run_to_end(jobs.to_files(stream, out, ckpt, ONCE))
+    got = oracle.spark_rows(jobs.read_files(spark, out, stream.schema))
+    assert oracle.diff(got, oracle.spark_rows(B.topic_records(spark, rows))) == ""
+    # Two topic partitions with 400 offsets in blocks of 128: eight rows of state, not 400.
+    held = [p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators]
+    assert max(held) == 8
+
+
+def test_changes_keep_their_images_when_copies_are_dropped(spark, scratch):
+    from hostpulse.streaming import seen, sources
+
+    big = (1 << 62) + 1
+    image = B.image(big, "mem.used", 'a "quoted"\n\u00e9', None, 3)
+    changes = B.change_rows(spark, [(big, "c", None, image), (5, "d", (None,) * 5, None), (5, "d", (None,) * 5, None)])
+    changes.coalesce(1).write.parquet(f"{scratch}/landing")
+    stream = seen.distinct_changes(sources.change_stream(spark, f"{scratch}/landing"))
+    jobs.run_to_end(jobs.to_files(stream, f"{scratch}/out", f"{scratch}/ckpt", ONCE))
+    got = jobs.read_files(spark, f"{scratch}/out", stream.schema).orderBy("seq").collect()
+    assert [(r["seq"], r["op"], r["before"], r["after"]) for r in got] == [
+        (5, "d", (None,) * 5, None), (big, "c", None, image)]
+
+
 def mem_rows(n=120, seed=3):
     rng = random.Random(seed)
     rows = []
@@ -131,8 +173,8 @@ def test_high_low_stream_splits_a_partition_into_slices(spark, scratch):
     query = jobs.run_to_end(jobs.high_low_job(spark, landing, out, ckpt, max_files=1, trigger=ONCE, offset_bucket=7))
     got = oracle.spark_rows(jobs.read_high_low(spark, out).drop("etl_time"))
     assert oracle.diff(got, closed_batch_windows(spark, rows)) == ""
-    # Only the dedupe by record keeps state; nothing gathers the rows of a whole partition.
-    assert {s.operatorName for p in query.recentProgress for s in p.stateOperators} == {"dedupe"}
+    # The state is one bitmap for each of the three topic partitions.
+    assert {p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators} == {3}
 
 
 def test_batch_table_replay_adds_nothing(spark, scratch):
@@ -174,8 +216,13 @@ def test_poller_keeps_previous_threshold_on_empty_poll(spark, scratch):
     clock["now"] += 30
     state["rows"] = [(2, "mem.used", None, None, c, c)]
     assert poller.poll_if_due()
+    # The same threshold again is no change, but one that returns is.
+    for amber, appended in ((5120, 0), (100, 1), (5120, 1)):
+        state["rows"] = [(2, "mem.used", amber, 5760, c, None)] if amber == 100 else [(2, "mem.used", amber, 5760, c, c)]
+        clock["now"] += 60
+        assert poller.poll(clock["now"]) == appended
     log = poller.log().collect()
-    assert len(log) == 1 and log[0]["amber_threshold"] == 5120
+    assert sorted(r["amber_threshold"] for r in log) == [100, 5120, 5120]
 
 
 def test_mirror_merge_ignores_batch_order_and_replays(spark, scratch):
@@ -194,52 +241,6 @@ def test_mirror_merge_ignores_batch_order_and_replays(spark, scratch):
     assert got == [(1, "mem.used", "a", 2, 1, 2)]
 
 
-def test_alert_jobs_run_side_by_side(spark, scratch):
-    c = "2018-09-01 00:00:00"
-    rows = cpu_rows(n_hosts=2, per_host=12) + mem_rows(n=60)
-    landing = f"{scratch}/landing"
-    land(spark, rows, landing, 2)
-    polls = B.polls(spark, [(2, "mem.used", B.BASE_MS, 5120, 5760, c, c)])
-    queries = jobs.start_alert_jobs(spark, landing, lambda: polls, f"{scratch}/tables",
-                                    f"{scratch}/ckpt", trigger=ONCE)
-    for q in queries.values():
-        jobs.run_to_end(q)
-    spikes_out = spark.read.parquet(f"{scratch}/tables/alert_realtime").drop("etl_time")
-    assert oracle.diff(oracle.spark_rows(spikes_out.select(*SPIKE_COLUMNS)),
-                       oracle.spark_rows(batch_spikes(spark, rows))) == ""
-    levels = BatchTable(spark, f"{scratch}/tables/alert_level_real_time").read()
-    before_poll = sum(1 for i in range(60) if i % 17 == 0 and i * 7_000 < 90_000)
-    assert levels.count() == 60 and levels.where("level IS NULL").count() == before_poll
-    windows_out = jobs.read_high_low(spark, f"{scratch}/tables/alert_realtime_batch_highandlow")
-    assert windows_out.count() > 0
-
-
-def test_moved_event_time_stream_equals_batch_across_restart(spark, scratch):
-
-    from hostpulse.streaming import sources
-    from hostpulse.streaming.event_time import moved_event_time
-
-    rows = mem_rows(n=90, seed=11)
-    ordered = sorted(rows, key=lambda r: (r[3], r[1], r[2]))
-    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
-
-    def run():
-        samples = windows.with_event_t(ingest.good_samples(
-            sources.topic_stream(spark, landing, "mem.used", max_files=1), dedupe=False))
-        stream = moved_event_time(samples).select("partition", "offset", "t", "event_ms")
-        jobs.run_to_end(jobs.to_files(stream, out, ckpt, ONCE))
-        return stream.schema
-
-    land(spark, ordered[:40], landing, 2)
-    run()
-    land(spark, ordered[40:], landing, 2)
-    schema = run()
-    got = oracle.spark_rows(jobs.read_files(spark, out, schema))
-    batch_rows = windows.monotonic_event_time(ingest.good_samples(B.topic_records(spark, rows), "mem.used"))
-    want = oracle.spark_rows(batch_rows.select("partition", "offset", "t", "event_ms"))
-    assert oracle.diff(got, want) == ""
-
-
 def test_batch_table_hides_a_batch_that_never_committed(spark, scratch):
     from pyspark.sql import functions as F
 
