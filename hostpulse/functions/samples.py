@@ -27,31 +27,36 @@ INTEGER_KEYS = ("id", "value")
 CORRUPT_FIELD = "_corrupt_record"
 INTEGER_TEXT = r"\A-?[0-9]+\z"
 
-# A value is parsed as the only element of a list, followed by a mark.  Text after a
-# complete object, a stray bracket or a second object then breaks the list or the mark.
-WRAPPED_SCHEMA = T.StructType([
-    T.StructField("w", T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in SAMPLE_KEYS]))),
-    T.StructField("end", T.IntegerType()),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
-])
+SAMPLE_TEXT = T.StructType([T.StructField(k, T.StringType()) for k in SAMPLE_KEYS])
 
 REJECT_MALFORMED = "malformed"
 REJECT_MISSING = "missing"
 REJECT_NOT_INTEGER = "not_integer"
 
 
-def wrapped(value: Column) -> Column:
-    """The value parsed inside its list."""
-    return F.from_json(F.concat(F.lit('{"w":['), value, F.lit('],"end":1}')), WRAPPED_SCHEMA,
+def wrapped(value: Column, item: T.StructType = SAMPLE_TEXT) -> Column:
+    """The value parsed as the only element of a list, followed by a mark.
+
+    Text after a complete object, a stray bracket or a second object then breaks
+    the list or the mark.
+    """
+    schema = T.StructType([T.StructField("w", T.ArrayType(item)), T.StructField("end", T.IntegerType()),
+                           T.StructField(CORRUPT_FIELD, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"w":['), value, F.lit('],"end":1}')), schema,
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
-def sample_text(parsed: Column, value: Column) -> Column:
-    """The sample's fields as text; the corrupt field holds a value that is not one JSON object."""
+def is_whole(parsed: Column, value: Column) -> Column:
+    """Whether a :func:`wrapped` value is one complete JSON object."""
     whole = (parsed[CORRUPT_FIELD].isNull() & (parsed["end"] == 1) & (F.size(parsed["w"]) == 1)
              & F.get(parsed["w"], F.lit(0)).isNotNull() & value.rlike(r"\A\s*\{"))
+    return F.coalesce(whole, F.lit(False))
+
+
+def sample_text(parsed: Column, value: Column) -> Column:
+    """The sample's fields as text; the corrupt field holds a value that is not one JSON object."""
     return F.struct(*[F.get(parsed["w"], F.lit(0))[k].alias(k) for k in SAMPLE_KEYS],
-                    F.when(~F.coalesce(whole, F.lit(False)), F.coalesce(value, F.lit(""))).alias(CORRUPT_FIELD))
+                    F.when(~is_whole(parsed, value), F.coalesce(value, F.lit(""))).alias(CORRUPT_FIELD))
 
 
 def with_parsed(df: DataFrame, value: str = "value", out: str = "_j") -> DataFrame:

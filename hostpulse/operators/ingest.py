@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from hostpulse.functions import samples as S
 from hostpulse.functions.timecols import clock_ms
-from hostpulse.schemas import METRIC_ROW, SAMPLE_COLUMNS
+from hostpulse.schemas import CHANGE_EVENT, METRIC_ROW, SAMPLE_COLUMNS
 
 # Databases and tables the collect job captures by default.
 CAPTURED_DB = "monitor"
 CAPTURED_TABLE = "metric"
 # The metric names that have a topic; matching is exact.
 ROUTES = ("cpu.usage", "mem.used")
+# Where unreadable change events go.
+REJECTS = "rejects"
 # Operation codes of the change feed and their names.
 OP_NAMES = {"c": "CREATE", "u": "UPDATE", "d": "DELETE", "r": "READ"}
 
@@ -107,6 +109,24 @@ def collected_changes(changes: DataFrame, db: str = CAPTURED_DB, table: str = CA
     return route_by_name(cdc_after_image(events), routes)
 
 
+def parse_change_events(events: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``event``: the change that a JSON text holds, or null if it is unreadable."""
+    parsed = F.struct(S.wrapped(F.col(text), CHANGE_EVENT).alias("_event"))
+    # The generator keeps later filters from repeating the parse.
+    return events.select("*", F.inline(F.array(parsed))).withColumn("event", F.when(
+        S.is_whole(F.col("_event"), F.col(text)), F.get(F.col("_event.w"), F.lit(0)))).drop("_event")
+
+
+def with_event_topic(parsed: DataFrame, db: str = CAPTURED_DB, table: str = CAPTURED_TABLE,
+                     routes: Sequence[str] = ROUTES) -> DataFrame:
+    """Parsed events that go anywhere, with their ``topic``; unreadable ones go to ``rejects``."""
+    event = F.col("event")
+    routed = ((event["source"]["db"] == F.lit(db)) & (event["source"]["table"] == F.lit(table))
+              & event["op"].isin("c", "u") & event["after"]["name"].isin(list(routes)))
+    topic = F.when(event.isNull(), F.lit(REJECTS)).when(routed, event["after"]["name"])
+    return parsed.withColumn("topic", topic).where(F.col("topic").isNotNull())
+
+
 # --------------------------------------------------------------------------
 # Topic records
 # --------------------------------------------------------------------------

@@ -384,6 +384,19 @@ def spikes_by_datacenter_day(spark: SparkSession, base: str) -> DataFrame:
     return audit.spikes_by_datacenter_day(cpu_spikes(spark, base), tables.read_hosts(spark, base))
 
 
+def host_status_board(spark: SparkSession, base: str) -> DataFrame:
+    """Each host's registry row, newest values and grade, last spike, and whether it went silent."""
+    return audit.host_status_board(cpu_deltas(spark, base), graded_by_host_history(spark, base),
+                                   tables.read_hosts(spark, base))
+
+
+def threshold_change_impact(spark: SparkSession, base: str) -> DataFrame:
+    """How many past memory samples each host would have graded otherwise by the current thresholds."""
+    current = thresholds.threshold_per_key(
+        tables.read_thresholds(spark, base).where(F.col("metric_name") == F.lit(MEM)))
+    return audit.threshold_change_impact(graded_by_host_history(spark, base), current)
+
+
 def datacenter_alert_rollup(spark: SparkSession, base: str) -> DataFrame:
     hosts = tables.read_hosts(spark, base)
     return audit.datacenter_alert_rollup(cpu_deltas(spark, base), keyed_levels(spark, base), hosts)

@@ -145,6 +145,9 @@ SELECT rowkey,
        arg_max(host_t, (record_ts, "partition", "offset")) AS hostname
 FROM candidates GROUP BY rowkey"""
 
+ARCHIVED_RECORDS_SQL = "WITH" + _ARCHIVE_CANDIDATES + """
+SELECT rowkey, count(*) AS writes FROM candidates GROUP BY rowkey"""
+
 ROWKEY_COLLISIONS_SQL = "WITH" + _ARCHIVE_CANDIDATES + """
 SELECT rowkey, count(DISTINCT (id_t, ts_t)) AS pairs, count(*) AS records
 FROM candidates GROUP BY rowkey HAVING count(DISTINCT (id_t, ts_t)) >= 2"""
@@ -228,6 +231,19 @@ SELECT a.rowkey, a.id, a.last_seq, min(d.seq) AS delete_seq
 FROM archived a JOIN deletes d ON d.id = a.id AND d.seq > a.last_seq
 GROUP BY a.rowkey, a.id, a.last_seq"""
 
+ARCHIVE_REPAIRS_SQL = f"""
+WITH archived AS ({ARCHIVE_FROM_CHANGES_SQL}),
+source AS (
+    SELECT CAST(id AS VARCHAR) || CAST("timestamp" AS VARCHAR) AS rowkey, arg_max(name, last_seq) AS name,
+           CAST(arg_max(value, last_seq) AS VARCHAR) AS value, arg_max(hostname, last_seq) AS hostname
+    FROM ({TABLE_MIRROR_SQL})
+    WHERE name = 'mem.used' AND hostname IS NOT NULL AND value IS NOT NULL AND "timestamp" IS NOT NULL
+    GROUP BY 1
+)
+SELECT rowkey, CASE WHEN s.name IS NULL THEN 'delete' ELSE 'put' END AS action, s.name, s.value, s.hostname
+FROM archived a FULL JOIN source s USING (rowkey)
+WHERE a.name IS NULL OR s.name IS NULL OR a.value <> s.value OR a.hostname <> s.hostname"""
+
 SPIKES_FROM_CHANGES_SQL = "WITH" + _ROUTED + """,
 deltas AS (
     SELECT *, coalesce(lag(value) OVER (PARTITION BY hostname ORDER BY seq), 1) AS last_value
@@ -413,6 +429,40 @@ HOST_LEVEL_HISTORY_SQL = "WITH" + _HOST_HISTORY + """
 SELECT "partition", "offset", server_id, hostname, t, value, level, amber_threshold, red_threshold, valid_from
 FROM history"""
 
+HOST_STATUS_SQL = "WITH" + _HOST_HISTORY + """,
+seen AS (SELECT hostname, max(record_ts) AS last_seen FROM samples GROUP BY hostname),
+cpu AS (
+    SELECT hostname, value, record_ts,
+           value - coalesce(lag(value) OVER w, 1) AS diff_value, row_number() OVER w AS nth, count(*) OVER (PARTITION BY hostname) AS n
+    FROM samples WHERE topic = 'cpu.usage'
+    WINDOW w AS (PARTITION BY hostname ORDER BY record_ts, "partition", "offset")
+),
+last_cpu AS (
+    SELECT hostname, max(value) FILTER (nth = n) AS cpu, max(record_ts) FILTER (diff_value > 70) AS last_spike
+    FROM cpu GROUP BY hostname
+),
+last_memory AS (
+    SELECT DISTINCT ON (hostname) hostname, value AS memory, level AS memory_level FROM history
+    ORDER BY hostname, record_ts DESC, "partition" DESC, "offset" DESC
+),
+registry AS (
+    SELECT DISTINCT ON (hostname) hostname, server_id, datacenter, retired_at FROM hosts ORDER BY hostname, server_id
+)
+SELECT hostname, server_id, datacenter, retired_at, last_seen, cpu, memory, memory_level, last_spike,
+       last_seen IS NULL OR last_seen < (SELECT max(last_seen) FROM seen) - INTERVAL 1 HOUR AS silent
+FROM seen FULL JOIN registry USING (hostname) LEFT JOIN last_cpu USING (hostname) LEFT JOIN last_memory USING (hostname)"""
+
+THRESHOLD_IMPACT_SQL = "WITH" + _HOST_HISTORY + f""",
+current AS (
+    SELECT DISTINCT ON (server_id) * FROM metric_thresholds WHERE metric_name = 'mem.used'
+    ORDER BY server_id, update_time DESC NULLS LAST, creation_time DESC NULLS LAST,
+             amber_threshold DESC NULLS LAST, red_threshold DESC NULLS LAST
+)
+SELECT h.hostname, h.level AS level_then, {_level('h.value', 'c.amber_threshold', 'c.red_threshold')} AS level_now,
+       count(*) AS samples
+FROM history h LEFT JOIN current c USING (server_id)
+GROUP BY 1, 2, 3"""
+
 ALERT_EPISODES_SQL = "WITH" + _HOST_HISTORY + """,
 flagged AS (
     SELECT *, coalesce(level IN ('amber', 'red'), false) AS alerting FROM history
@@ -555,6 +605,8 @@ BY_JOB = {
     "threshold_keyed_join": KEYED_LEVELS_SQL,
     "level_by_host_history": HOST_LEVEL_HISTORY_SQL,
     "alert_episodes": ALERT_EPISODES_SQL,
+    "host_status_board": HOST_STATUS_SQL,
+    "threshold_change_impact": THRESHOLD_IMPACT_SQL,
     "host_level_summary": HOST_LEVEL_SUMMARY_SQL,
     "level_transitions": LEVEL_TRANSITIONS_SQL,
     "archive_rejects": ARCHIVE_REJECTS_SQL,
@@ -674,6 +726,7 @@ BY_STREAM_JOB = {
     "idempotent_write": CPU_SPIKES_SQL,
     "metric_table_mirror": TABLE_MIRROR_SQL,
     "alert_tables_job": ALERT_TABLES_SQL,
+    "archive_repair_job": ARCHIVE_REPAIRS_SQL,
 }
 
 # Streaming jobs whose output also carries a clock; the named column is left

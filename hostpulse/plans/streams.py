@@ -176,7 +176,35 @@ def metric_store_upsert(spark: SparkSession, base: str, batch_hours: int = 6) ->
     if blocks:
         store.put(cells.where(F.col("_block") == F.lit(blocks[0])), 0)
     cells.unpersist()
-    return store.compact(run_folder(spark, "metric_store_compacted"))
+    store.compact()
+    return store.cells()
+
+
+def archive_repair_job(spark: SparkSession, base: str) -> DataFrame:
+    """Make the archive built from the change feed agree with the captured table.
+
+    The archive never sees snapshot reads, deletes or renames.  The puts and deletes that
+    it lacks are written down, applied to the store, and returned; the repaired store
+    must then equal the source.
+    """
+    changes = tables.read_change_log(spark, base)
+    root = run_folder(spark, "archive_repair")
+    store, repairs = KeyedStore(spark, f"{root}/store"), BatchTable(spark, f"{root}/repairs")
+
+    def at(seq) -> list:
+        """The place in the change log as a position of the store: one time, one partition."""
+        return [F.timestamp_millis(F.lit(0)), F.lit(0), seq]
+
+    store.put(archive.as_cells(archive.archive_from_changes(changes), *at(F.col("last_seq"))), 0)
+    source = archive.source_rows(archive.metric_table_mirror(changes))
+    repairs.write(archive.archive_repairs(store.rows(), source), 0)
+    newest = changes.agg(F.max("seq")).first()[0] or 0
+    # Behind every change that the source has seen, and before any later one.
+    store.compact(archive.as_cells(repairs.read(), *at(F.lit(newest).cast("bigint"))))
+    left = archive.archive_repairs(store.rows(), source).count()
+    if left:
+        raise RuntimeError(f"{left} row keys still differ from the source after the repair")
+    return repairs.read()
 
 
 def _written_once(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:

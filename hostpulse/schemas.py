@@ -31,6 +31,14 @@ CHANGE_LOG = T.StructType([
     T.StructField("captured_at", T.TimestampType()),
 ])
 
+# A change event as the capture connector writes it in JSON.
+CHANGE_EVENT = T.StructType([
+    T.StructField("before", METRIC_ROW),
+    T.StructField("after", METRIC_ROW),
+    T.StructField("op", T.StringType()),
+    T.StructField("source", CHANGE_SOURCE),
+])
+
 # A record of a sample topic, as landed from the message bus.
 TOPIC_RECORD = T.StructType([
     T.StructField("topic", T.StringType()),

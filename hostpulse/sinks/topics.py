@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hostpulse.operators.ingest import REJECTS
 from hostpulse.sinks.batch_table import BatchTable
 
 RECORD_FIELDS = ["id", "name", "hostname", "value", "timestamp", "timenew"]
@@ -31,8 +32,8 @@ def as_records(routed: DataFrame) -> DataFrame:
 
 
 def read_back(records: DataFrame) -> DataFrame:
-    """Topic records with their JSON value parsed back into sample columns."""
-    parsed = F.from_json("value", VALUE_SCHEMA)
+    """Topic records with their JSON value parsed back into sample columns, null for rejects."""
+    parsed = F.from_json(F.when(F.col("topic") != F.lit(REJECTS), F.col("value")), VALUE_SCHEMA)
     return records.select("topic", "seq", "key", parsed.alias("_v")).select(
         "topic", "seq", "key", *[F.col(f"_v.{c}").alias(c) for c in RECORD_FIELDS])
 

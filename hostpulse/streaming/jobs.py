@@ -37,7 +37,7 @@ from hostpulse.sinks.mirror import MirrorTable
 from hostpulse.sinks.topics import as_records
 from hostpulse.streaming import sources
 from hostpulse.streaming.event_time import INPUT_COLUMNS, latest_times, moved_batch
-from hostpulse.streaming.seen import distinct_changes, distinct_records
+from hostpulse.streaming.seen import distinct_changes, distinct_records, first_landings
 from hostpulse.streaming.spike_slices import spike_slices, spikes_of_slices
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -174,6 +174,23 @@ def collect_job(spark: SparkSession, changes_path: str, topics_out: str, checkpo
     return queries
 
 
+def json_collect_stream(spark: SparkSession, events: str | DataFrame, db: str = ingest.CAPTURED_DB,
+                        table: str = ingest.CAPTURED_TABLE, routes=ingest.ROUTES) -> DataFrame:
+    """As :func:`collect_stream`, from change events that arrive as JSON texts.
+
+    ``events`` is a folder of (seq, text) rows or a stream of them.  An unreadable
+    event becomes a record of topic ``rejects`` with its text as the value.
+    """
+    if not isinstance(events, DataFrame):
+        events = sources.json_event_stream(spark, events)
+    once = first_landings(events.select("seq", "text"), [], "seq")
+    routed = ingest.with_event_topic(ingest.parse_change_events(once), db, table, routes)
+    sample = F.struct("event.after.*", F.unix_millis(F.current_timestamp()).alias("timenew"))
+    return routed.select("topic", "seq", F.lit(None).cast("string").alias("key"),
+                         F.when(F.col("topic") == F.lit(ingest.REJECTS), F.col("text"))
+                         .otherwise(F.to_json(sample)).alias("value"))
+
+
 def to_kafka(records: DataFrame, servers: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Publish (topic, key, value) records, such as :func:`collect_stream`'s, to Kafka.
 
@@ -185,15 +202,16 @@ def to_kafka(records: DataFrame, servers: str, checkpoint: str, trigger: dict |
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
-def archive_job(spark: SparkSession, topic_path: str, store_path: str, rejects_path: str,
+def archive_job(spark: SparkSession, topic_path: str | DataFrame, store_path: str, rejects_path: str,
                 checkpoint: str, topic: str = archive.ARCHIVE_TOPIC, separator: str = "",
+                max_files: int | None = None, compact_every: int = 100,
                 trigger: dict | None = None) -> StreamingQuery:
     """Memory records into the keyed store; unusable records into a rejects table.
 
-    A copy of a record writes the same cells again, so none are dropped and no
-    state is kept.  A rejected record that lands again later is listed again.
+    The store is compacted after every ``compact_every`` batches, so reading it costs
+    its size, whatever the number of writes.
     """
-    stream = sources.topic_stream(spark, topic_path, topic)
+    stream = distinct_records(sources.topic_stream(spark, topic_path, topic, max_files))
     store = KeyedStore(spark, store_path)
     rejects = BatchTable(spark, rejects_path)
 
@@ -201,8 +219,10 @@ def archive_job(spark: SparkSession, topic_path: str, store_path: str, rejects_p
         batch.persist()
         candidates = archive.archive_candidates(batch, topic, separator)
         store.put(archive.metric_cells(candidates), batch_id)
-        rejects.write(archive.archive_rejects(batch, topic).dropDuplicates(RECORD_KEY), batch_id)
+        rejects.write(archive.archive_rejects(batch, topic), batch_id)
         batch.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            store.compact()
 
     return _each_batch(stream, checkpoint, body, trigger)
 

@@ -32,6 +32,11 @@ def change_stream(spark: SparkSession, path: str, max_files: int | None = None)
     return _file_stream(spark, path, CHANGE_LOG, max_files)
 
 
+def json_event_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Change events as JSON texts with their log position, as they land under ``path``."""
+    return _file_stream(spark, path, "seq long, text string", max_files)
+
+
 def topic_stream(spark: SparkSession, path: str | DataFrame, topics=None, max_files: int | None = None) -> DataFrame:
     """Topic records as they land under ``path``, optionally of some topics only.
 

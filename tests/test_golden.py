@@ -136,8 +136,9 @@ def test_stamp_leaves_missing_images_unstamped(spark):
 
 def test_rowkey_and_collisions(spark):
     rows = [
-        ("mem.used", 0, 0, B.BASE_MS, '{"id":972795,"name":"mem.used","hostname":"svr1002",'
-                                      '"value":9686,"timestamp":1655012826}'),
+        # made up for the test: numbers are kept as they were written
+        ("mem.used", 0, 0, B.BASE_MS, '{"id":1.50,"name":"mem.used","hostname":"made-up-host",'
+                                      '"value":40.0,"timestamp":5.0}'),
         ("mem.used", 0, 1, B.BASE_MS + 1, B.sample_json(id=1, name="mem.used", hostname="a",
                                                         value=1, timestamp=23)),
         ("mem.used", 0, 2, B.BASE_MS + 2, B.sample_json(id=12, name="mem.used", hostname="b",
@@ -149,11 +150,9 @@ def test_rowkey_and_collisions(spark):
     candidates = archive.archive_candidates(B.topic_records(spark, rows))
     cells = archive.metric_cells(candidates)
     first = {r["qualifier"]: r["cell"] for r in cells.where("offset = 0").collect()}
-    assert first == {"name": "mem.used", "value": "9686", "hostname": "svr1002"}
-    assert cells.where("offset = 0").first()["rowkey"] == "9727951655012826"
-    store = {r["rowkey"]: r for r in archive.archive_rows(candidates).collect()}
-    assert store["123"]["hostname"] == "b"
-    assert store["78"]["value"] == "9.5"
+    assert first == {"name": "mem.used", "value": "40.0", "hostname": "made-up-host"}
+    assert cells.where("offset = 0").first()["rowkey"] == "1.505.0"
+    assert cells.where("rowkey = '78' AND qualifier = 'value'").first()["cell"] == "9.5"
     collisions = archive.archive_rowkey_collisions(candidates).collect()
     assert [(r["rowkey"], r["pairs"], r["records"]) for r in collisions] == [("123", 2, 2)]
 

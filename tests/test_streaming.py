@@ -9,7 +9,9 @@ import pytest
 
 import builders as B
 import oracle
-from hostpulse.operators import ingest, spikes, windows
+from pyspark.sql import functions as F
+
+from hostpulse.operators import archive, ingest, spikes, windows
 from hostpulse.schemas import SPIKE_COLUMNS
 from hostpulse.sinks.batch_table import BatchTable
 from hostpulse.sinks.keyed_store import KeyedStore
@@ -200,6 +202,44 @@ def test_keyed_store_latest_write_wins(spark, scratch):
     assert [tuple(r) for r in store.cells().collect()] == [("k", "f", "value", "2")]
 
 
+def test_compaction_keeps_content_counts_and_deletions(spark, scratch):
+    store = KeyedStore(spark, f"{scratch}/store")
+    columns = "rowkey string, name string, value string, hostname string, ms long"
+
+    def cells(*rows):
+        df = spark.createDataFrame(rows, columns)
+        return archive.as_cells(df, F.timestamp_millis("ms"), F.lit(0), F.col("ms"))
+
+    def content():
+        return {r["rowkey"]: (r["value"], r["writes"]) for r in store.rows().collect()}
+
+    store.put(cells(("a", "n", "1", "h", 10), ("b", "n", "1", "h", 10)), 0)
+    assert store.compact() and not store.compact()
+    # An older write that lands after the compaction loses; replays of compacted batches add nothing.
+    store.put(cells(("a", "n", "0", "h", 5), ("b", "n", "2", "h", 20)), 1)
+    assert not store.put(cells(("a", "n", "9", "h", 90)), 0)
+    assert content() == {"a": ("1", 2), "b": ("2", 2)}
+    store.compact(cells(("b", None, None, None, 30)))
+    assert content() == {"a": ("1", 2)}
+    store.put(cells(("b", "n", "3", "h", 25), ("c", "n", "1", "h", 1)), 2)
+    assert content() == {"a": ("1", 2), "c": ("1", 1)}
+    # A base that was never committed is not read.
+    rows = store.bases.read(with_batch=True).where("batch_id = 1").withColumn("batch_id", F.lit(2))
+    rows.write.mode("append").partitionBy("batch_id").parquet(store.bases.path)
+    assert content() == {"a": ("1", 2), "c": ("1", 1)}
+    with pytest.raises(ValueError, match="older"):
+        store.compact()
+        KeyedStore(spark, f"{scratch}/store").put(cells(("d", "n", "1", "h", 1)), -1)
+
+
+def test_repairs_turn_the_archive_into_the_source(spark):
+    columns = "rowkey string, name string, value string, hostname string"
+    held = spark.createDataFrame([("same", "m", "1", "h"), ("old", "m", "1", "h"), ("gone", "m", "1", "h")], columns)
+    wanted = spark.createDataFrame([("same", "m", "1", "h"), ("old", "m", "1", "H"), ("new", "m", "2", "h")], columns)
+    assert sorted(tuple(r) for r in archive.archive_repairs(held, wanted).collect()) == [
+        ("gone", "delete", None, None, None), ("new", "put", "m", "2", "h"), ("old", "put", "m", "1", "H")]
+
+
 def test_poller_keeps_previous_threshold_on_empty_poll(spark, scratch):
     c = "2018-09-01 00:00:00"
     state = {"rows": [(2, "mem.used", 5120, 5760, c, c)]}
@@ -242,8 +282,6 @@ def test_mirror_merge_ignores_batch_order_and_replays(spark, scratch):
 
 
 def test_batch_table_hides_a_batch_that_never_committed(spark, scratch):
-    from pyspark.sql import functions as F
-
     table = BatchTable(spark, f"{scratch}/alerts")
     first = spark.createDataFrame([(1, "a"), (2, "b")], "id long, hostname string")
     assert table.write(first, 0)
