@@ -211,6 +211,18 @@ SELECT row_id AS id, after.name AS name, after.hostname AS hostname, after.value
        after."timestamp" AS "timestamp", last_seq
 FROM last WHERE op <> 'd'"""
 
+ROW_VERSIONS_SQL = """
+WITH events AS (
+    SELECT DISTINCT ON (seq) *, CASE WHEN op = 'd' THEN before.id ELSE after.id END AS row_id
+    FROM change_log WHERE source.db = 'monitor' AND source."table" = 'metric'
+),
+followed AS (
+    SELECT *, lead(seq) OVER (PARTITION BY row_id ORDER BY seq) AS to_seq FROM events WHERE row_id IS NOT NULL
+)
+SELECT row_id AS id, seq AS from_seq, to_seq, source.ts_ms AS committed_ms, after.name AS name,
+       after.hostname AS hostname, after.value AS value, after."timestamp" AS "timestamp"
+FROM followed WHERE op <> 'd'"""
+
 _ARCHIVE_FROM_CHANGES = _ROUTED + """,
 archived AS (
     SELECT CAST(id AS VARCHAR) || CAST("timestamp" AS VARCHAR) AS rowkey,
@@ -689,6 +701,16 @@ SELECT s.id, s.hostname, s.name AS metricname,
 FROM samples s LEFT JOIN first_row f ON true
 WHERE s.topic = 'mem.used'"""
 
+HOST_FIGURES_SQL = "WITH" + _PARSED + """,
+placed AS (
+    SELECT *, 'hour' AS grain, t - (t % 3600000 + 3600000) % 3600000 AS start_ms FROM samples
+    UNION ALL
+    SELECT *, 'day' AS grain, t - (t % 86400000 + 86400000) % 86400000 AS start_ms FROM samples
+)
+SELECT grain, make_timestamp(start_ms * 1000) AS start, topic, hostname, count(*) AS samples, min(value) AS low,
+       max(value) AS high, CAST(sum(value) AS DOUBLE) / count(*) AS average
+FROM placed GROUP BY grain, start_ms, topic, hostname"""
+
 ALERT_TABLES_SQL = f"""
 SELECT 'alert_realtime' AS table_name, id, hostname, value, CAST(NULL AS VARCHAR) AS low,
        CAST(NULL AS VARCHAR) AS starttime, color AS grade
@@ -727,6 +749,8 @@ BY_STREAM_JOB = {
     "metric_table_mirror": TABLE_MIRROR_SQL,
     "alert_tables_job": ALERT_TABLES_SQL,
     "archive_repair_job": ARCHIVE_REPAIRS_SQL,
+    "metric_history_job": ROW_VERSIONS_SQL,
+    "metric_rollup_job": HOST_FIGURES_SQL,
 }
 
 # Streaming jobs whose output also carries a clock; the named column is left

@@ -58,10 +58,24 @@ def topic_scan(spark: SparkSession, base: str, topic: str = "mem.used",
 
 
 def topic_tail(spark: SparkSession, base: str, topic: str = "mem.used", label: str = "") -> DataFrame:
-    """The tail stream's rows, kept instead of printed (see ``jobs.topic_tail_job``)."""
-    return _run_files(spark, "topic_tail",
-                      jobs.topic_tail_stream(spark, tables.table_path(base, "metric_topic"), topic,
-                                             label))
+    """Every record of one topic with a label, the first of each batch also printed."""
+    out, ckpt = _paths(spark, "topic_tail")
+    jobs.run_to_end(jobs.topic_tail_job(spark, tables.table_path(base, "metric_topic"), topic, out, ckpt, label, trigger=ONCE))
+    return BatchTable(spark, out).read()
+
+
+def metric_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each row of the captured table, with the log positions it was in force."""
+    out, ckpt = _paths(spark, "metric_history_job")
+    jobs.run_to_end(jobs.history_job(spark, tables.table_path(base, "change_log"), out, ckpt, trigger=ONCE))
+    return jobs.read_history(spark, out)
+
+
+def metric_rollup_job(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly and daily CPU and memory figures per host."""
+    out, ckpt = _paths(spark, "metric_rollup_job")
+    jobs.run_to_end(jobs.rollup_job(spark, tables.table_path(base, "metric_topic"), out, ckpt, trigger=ONCE))
+    return jobs.read_rollup(spark, out)
 
 
 def collect_changes_to_topics(spark: SparkSession, base: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hostpulse.functions import grades as G
 from hostpulse.functions.timecols import load_time
-from hostpulse.operators import archive, ingest, spikes, thresholds, windows
+from hostpulse.operators import archive, history, ingest, rollup, spikes, thresholds, windows
 from hostpulse.sinks import alert_tables
 from hostpulse.sinks.batch_table import BATCH_COLUMN, BatchTable, if_present
 from hostpulse.sinks.keyed_store import KeyedStore
@@ -110,12 +110,21 @@ def topic_tail_stream(spark: SparkSession, topic_path: str, topic: str, label: s
         F.lit(label).alias("label"), "partition", "offset", "value")
 
 
-def topic_tail_job(spark: SparkSession, topic_path: str, topic: str, checkpoint: str,
-                   label: str = "", trigger: dict | None = None) -> StreamingQuery:
-    """Print every record of one topic to the console as it arrives."""
-    stream = topic_tail_stream(spark, topic_path, topic, label)
-    return (stream.writeStream.format("console").option("truncate", "false")
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start())
+def topic_tail_job(spark: SparkSession, topic_path: str | DataFrame, topic: str, out: str, checkpoint: str,
+                   label: str = "", shown: int = 20, trigger: dict | None = None) -> StreamingQuery:
+    """Print one topic as it arrives, up to ``shown`` records of each batch, and keep every record in ``out``."""
+    sink = BatchTable(spark, out)
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        sink.write(batch, batch_id)
+        batch_rows(sink, batch_id).show(shown, truncate=False)
+
+    return _each_batch(topic_tail_stream(spark, topic_path, topic, label), checkpoint, body, trigger)
+
+
+def batch_rows(table: BatchTable, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote."""
+    return table.read(with_batch=True).where(F.col(BATCH_COLUMN) == F.lit(batch_id)).drop(BATCH_COLUMN)
 
 
 def topic_scan_job(spark: SparkSession, topic_path: str, topic: str, out: str, checkpoint: str,
@@ -240,6 +249,33 @@ def mirror_job(spark: SparkSession, changes_path: str, mirror_path: str, checkpo
     return _each_batch(events.select("seq", "op", "before", "after"), checkpoint, body, trigger)
 
 
+def history_job(spark: SparkSession, changes_path: str, out: str, checkpoint: str, db: str = ingest.CAPTURED_DB,
+                table: str = ingest.CAPTURED_TABLE, max_files: int | None = None,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Keep every change of the captured table; :func:`read_history` gives the row versions."""
+    events = ingest.from_captured_table(sources.change_stream(spark, changes_path, max_files), db, table)
+    return to_files(history.row_events(events), out, checkpoint, trigger)
+
+
+def read_history(spark: SparkSession, out: str) -> DataFrame:
+    """The row versions of a table written by :func:`history_job`; see ``history.as_of``."""
+    return history.versions(spark.read.parquet(out))
+
+
+def rollup_job(spark: SparkSession, topic_path: str | DataFrame, out: str, checkpoint: str, topics=ingest.ROUTES,
+               max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Hourly and daily figures per host, which :func:`read_rollup` reads; late samples correct them."""
+    records = distinct_records(sources.topic_stream(spark, topic_path, topics, max_files))
+    samples = windows.with_event_t(ingest.good_samples(records, dedupe=False))
+    sink = BatchTable(spark, out)
+    return _each_batch(samples, checkpoint, lambda batch, batch_id: sink.write(rollup.hour_parts(batch), batch_id), trigger)
+
+
+def read_rollup(spark: SparkSession, out: str) -> DataFrame:
+    """The figures of a table written by :func:`rollup_job`."""
+    return rollup.figures(BatchTable(spark, out).read())
+
+
 # --------------------------------------------------------------------------
 # Alerts
 # --------------------------------------------------------------------------
@@ -349,8 +385,7 @@ def level_job(spark: SparkSession, topic_path: str | DataFrame, versions: Callab
         graded = grade_by_polls(batch.withColumn("metric_name", F.col("name")), versions())
         sink.write((as_rows or graded_rows)(graded), batch_id)
         if label is not None:
-            written = sink.read(with_batch=True).where(F.col(BATCH_COLUMN) == F.lit(batch_id)).drop(BATCH_COLUMN)
-            written.select(F.lit(label).alias("label"), "*").show(truncate=False)
+            batch_rows(sink, batch_id).select(F.lit(label).alias("label"), "*").show(truncate=False)
 
     return _each_batch(samples, checkpoint, body, trigger)
 
