@@ -27,12 +27,17 @@ def hour_parts(samples: DataFrame) -> DataFrame:
     total = F.col("value").cast("decimal(20,0)")
     ones = samples.select(window_start(F.col("t"), HOUR_MS).alias("hour_ms"), *HOST, F.lit(1).alias("samples"),
                           F.col("value").alias("low"), F.col("value").alias("high"), total.alias("total"))
-    return merged(ones, "hour_ms", *HOST)
+    return merged_hours(ones)
 
 
-def figures(parts: DataFrame) -> DataFrame:
-    """One row per grain ('hour' or 'day'), start, topic and host, from all parts written so far."""
-    hours = merged(parts, F.col("hour_ms").alias("start_ms"), *HOST)
+def merged_hours(parts: DataFrame) -> DataFrame:
+    """The parts of each hour, topic and host as one."""
+    return merged(parts, "hour_ms", *HOST).withColumn("total", F.col("total").cast("decimal(38,0)"))
+
+
+def figures(hours: DataFrame) -> DataFrame:
+    """One row per grain ('hour' or 'day'), start, topic and host, from merged hours."""
+    hours = hours.withColumnRenamed("hour_ms", "start_ms")
     days = merged(hours, window_start(F.col("start_ms"), DAY_MS).alias("start_ms"), *HOST)
     grains = hours.withColumn("grain", F.lit("hour")).unionByName(days.withColumn("grain", F.lit("day")))
     return grains.select("grain", F.timestamp_millis("start_ms").alias("start"), *HOST, "samples", "low", "high",

@@ -133,16 +133,21 @@ def window_parts(moved: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
         F.max("event_ms").alias("latest_ms"))
 
 
-def closed_windows(parts: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
-    """High and low per window that ends at or below the watermark after all parts.
+def merged_parts(parts: DataFrame) -> DataFrame:
+    """The parts of each window as one."""
+    return parts.groupBy("start_ms", "end_ms").agg(
+        F.max("high").alias("high"), F.min("low").alias("low"), F.max("last").alias("last"),
+        F.max("latest_ms").alias("latest_ms"), F.max("etl_time").alias("etl_time"))
+
+
+def closed_windows(whole: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """High and low per merged window that ends at or below the watermark after all parts.
 
     A part that arrives for a closed window corrects it, so no sample is lost
     when one topic partition trails the others.
     """
-    whole = parts.groupBy("start_ms", "end_ms").agg(
-        F.greatest(F.max("high"), F.lit(0).cast("bigint")).alias("high"), F.min("low").alias("low"),
-        F.max("last").alias("last"), F.max("etl_time").alias("etl_time"))
-    # One row, whatever the number of parts.
-    mark = F.broadcast(final_watermark(parts, "latest_ms", delay_ms))
+    # One row, whatever the number of windows.
+    mark = F.broadcast(final_watermark(whole, "latest_ms", delay_ms))
     return whole.join(mark, F.col("end_ms") <= F.col("watermark_ms")).select(
-        F.lit(1).alias("id"), "last.hostname", "high", "low", "start_ms", "end_ms", "etl_time")
+        F.lit(1).alias("id"), "last.hostname", F.greatest("high", F.lit(0).cast("bigint")).alias("high"), "low",
+        "start_ms", "end_ms", "etl_time")

@@ -214,7 +214,7 @@ def archive_repair_job(spark: SparkSession, base: str) -> DataFrame:
     repairs.write(archive.archive_repairs(store.rows(), source), 0)
     newest = changes.agg(F.max("seq")).first()[0] or 0
     # Behind every change that the source has seen, and before any later one.
-    store.compact(archive.as_cells(repairs.read(), *at(F.lit(newest).cast("bigint"))))
+    store.repair(archive.as_cells(repairs.read(), *at(F.lit(newest).cast("bigint"))))
     left = archive.archive_repairs(store.rows(), source).count()
     if left:
         raise RuntimeError(f"{left} row keys still differ from the source after the repair")

@@ -1,15 +1,10 @@
 """A mirror of the captured table, merged batch by batch from its change log.
 
-Each merge takes the previous snapshot and one batch of change events and
-keeps, per row id, the event with the largest ``seq``: a create, update or
-snapshot read keeps its after image, a delete keeps a tombstone.  Keeping
-tombstones (with their ``seq``) means an older event arriving in a later
-batch cannot bring a deleted row back, so the mirror does not depend on
-reading order or batch cuts.  Snapshots are written per batch id through
-:class:`BatchTable`, so a replayed batch leaves the mirror unchanged.
-
-Each merge rewrites the snapshot, which is what a plain Parquet table
-allows; a table format with MERGE support would update in place instead.
+Each merge appends a batch of row versions; reading keeps, per row id, the
+event with the largest ``seq``: a create, update or snapshot read keeps its
+after image, a delete keeps a tombstone.  Tombstones (with their ``seq``) mean
+that an older event arriving in a later batch cannot bring a deleted row back,
+so the mirror does not depend on reading order or batch cuts.
 """
 
 from __future__ import annotations
@@ -18,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostpulse.schemas import METRIC_ROW
-from hostpulse.sinks.batch_table import BatchTable
-
-SNAPSHOT_COLUMNS = ["id", "deleted", "row", "last_seq"]
+from hostpulse.sinks.compacted import COMPACT_EVERY, CompactedTable
 
 
 def as_versions(changes: DataFrame) -> DataFrame:
@@ -39,34 +32,15 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 class MirrorTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.snapshots = BatchTable(spark, path)
-
-    def _latest_snapshot(self, before: int) -> DataFrame | None:
-        if not self.snapshots.exists():
-            return None
-        done = self.snapshots.read(with_batch=True)
-        last = (self.snapshots.ledger().where(F.col("batch_id") < F.lit(before))
-                .agg(F.max("batch_id")).first()[0])
-        if last is None:
-            return None
-        return done.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY):
+        self.table = CompactedTable(spark, path, latest_versions, compact_every)
 
     def merge(self, changes: DataFrame, batch_id: int) -> bool:
         """Merge one batch of change events; a batch id already merged is skipped."""
-        if self.snapshots.committed(batch_id):
-            return False
-        versions = as_versions(changes)
-        previous = self._latest_snapshot(batch_id)
-        if previous is not None:
-            versions = versions.unionByName(previous.select(*SNAPSHOT_COLUMNS))
-        return self.snapshots.write(latest_versions(versions), batch_id)
+        return self.table.write(latest_versions(as_versions(changes)), batch_id)
 
     def rows(self) -> DataFrame:
         """The mirror's current rows: one per id whose last event is not a delete."""
-        last = self.snapshots.ledger().agg(F.max("batch_id")).first()[0]
-        snap = self.snapshots.read(with_batch=True).where(F.col("batch_id") == F.lit(last))
-        return snap.where(~F.col("deleted")).select(
+        return self.table.read().where(~F.col("deleted")).select(
             "id", *[F.col(f"row.{f.name}").alias(f.name) for f in METRIC_ROW.fields if f.name != "id"],
             "last_seq")

@@ -32,13 +32,14 @@ from hostpulse.functions.timecols import load_time
 from hostpulse.operators import archive, history, ingest, rollup, spikes, thresholds, windows
 from hostpulse.sinks import alert_tables
 from hostpulse.sinks.batch_table import BATCH_COLUMN, BatchTable, if_present
+from hostpulse.sinks.compacted import COMPACT_EVERY, CompactedTable
 from hostpulse.sinks.keyed_store import KeyedStore
 from hostpulse.sinks.mirror import MirrorTable
 from hostpulse.sinks.topics import as_records
 from hostpulse.streaming import sources
 from hostpulse.streaming.event_time import INPUT_COLUMNS, latest_times, moved_batch
 from hostpulse.streaming.seen import distinct_changes, distinct_records, first_landings
-from hostpulse.streaming.spike_slices import spike_slices, spikes_of_slices
+from hostpulse.streaming.spike_slices import newest_slices, spike_slices, spikes_of_slices
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -213,7 +214,7 @@ def to_kafka(records: DataFrame, servers: str, checkpoint: str, trigger: dict |
 
 def archive_job(spark: SparkSession, topic_path: str | DataFrame, store_path: str, rejects_path: str,
                 checkpoint: str, topic: str = archive.ARCHIVE_TOPIC, separator: str = "",
-                max_files: int | None = None, compact_every: int = 100,
+                max_files: int | None = None, compact_every: int = COMPACT_EVERY,
                 trigger: dict | None = None) -> StreamingQuery:
     """Memory records into the keyed store; unusable records into a rejects table.
 
@@ -221,7 +222,7 @@ def archive_job(spark: SparkSession, topic_path: str | DataFrame, store_path: st
     its size, whatever the number of writes.
     """
     stream = distinct_records(sources.topic_stream(spark, topic_path, topic, max_files))
-    store = KeyedStore(spark, store_path)
+    store = KeyedStore(spark, store_path, compact_every)
     rejects = BatchTable(spark, rejects_path)
 
     def body(batch: DataFrame, batch_id: int) -> None:
@@ -230,8 +231,6 @@ def archive_job(spark: SparkSession, topic_path: str | DataFrame, store_path: st
         store.put(archive.metric_cells(candidates), batch_id)
         rejects.write(archive.archive_rejects(batch, topic), batch_id)
         batch.unpersist()
-        if (batch_id + 1) % compact_every == 0:
-            store.compact()
 
     return _each_batch(stream, checkpoint, body, trigger)
 
@@ -267,13 +266,13 @@ def rollup_job(spark: SparkSession, topic_path: str | DataFrame, out: str, check
     """Hourly and daily figures per host, which :func:`read_rollup` reads; late samples correct them."""
     records = distinct_records(sources.topic_stream(spark, topic_path, topics, max_files))
     samples = windows.with_event_t(ingest.good_samples(records, dedupe=False))
-    sink = BatchTable(spark, out)
+    sink = CompactedTable(spark, out, rollup.merged_hours)
     return _each_batch(samples, checkpoint, lambda batch, batch_id: sink.write(rollup.hour_parts(batch), batch_id), trigger)
 
 
 def read_rollup(spark: SparkSession, out: str) -> DataFrame:
     """The figures of a table written by :func:`rollup_job`."""
-    return rollup.figures(BatchTable(spark, out).read())
+    return rollup.figures(CompactedTable(spark, out, rollup.merged_hours).read())
 
 
 # --------------------------------------------------------------------------
@@ -290,14 +289,17 @@ def spike_job(spark: SparkSession, topic_path: str | DataFrame, out: str, checkp
     is forgotten after that time.
     """
     samples = ingest.good_samples(sources.topic_stream(spark, topic_path, topic, max_files), dedupe=False)
-    sink = BatchTable(spark, out)
-    return _each_batch(spike_slices(samples, slice_ms, ttl_ms), checkpoint,
-                       lambda batch, batch_id: sink.write(batch, batch_id), trigger, "update")
+    sink = CompactedTable(spark, out, newest_slices)
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        sink.write(batch.withColumn("version", F.lit(batch_id).cast("bigint")), batch_id)
+
+    return _each_batch(spike_slices(samples, slice_ms, ttl_ms), checkpoint, body, trigger, "update")
 
 
 def read_spikes(spark: SparkSession, out: str, ttl_ms: int | None = None) -> DataFrame:
     """The spikes of a table written by :func:`spike_job`, with the same ``ttl_ms``."""
-    return spikes_of_slices(BatchTable(spark, out).read(with_batch=True), ttl_ms)
+    return spikes_of_slices(CompactedTable(spark, out, newest_slices).read(), ttl_ms)
 
 
 def high_low_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
@@ -315,7 +317,7 @@ def high_low_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str
     records = distinct_records(sources.topic_stream(spark, topic_path, topic, max_files))
     timed = windows.with_event_t(ingest.good_samples(records, dedupe=False)).withColumn(
         "record_us", F.unix_micros("record_ts")).select(*INPUT_COLUMNS)
-    sink = BatchTable(spark, out)
+    sink = CompactedTable(spark, out, windows.merged_parts)
     latest = BatchTable(spark, f"{checkpoint}-latest")
 
     def body(batch: DataFrame, batch_id: int) -> None:
@@ -329,7 +331,7 @@ def high_low_job(spark: SparkSession, topic_path: str, out: str, checkpoint: str
 
 def read_high_low(spark: SparkSession, out: str, delay_ms: int = windows.WATERMARK_DELAY_MS) -> DataFrame:
     """The closed windows of a table written by :func:`high_low_job`."""
-    return windows.closed_windows(BatchTable(spark, out).read(), delay_ms)
+    return windows.closed_windows(CompactedTable(spark, out, windows.merged_parts).read(), delay_ms)
 
 
 def drop_late_window_stream(spark: SparkSession, topic_path: str, topic: str = "mem.used",

@@ -8,21 +8,26 @@ columns from the bus itself.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostpulse.schemas import CHANGE_LOG, TOPIC_RECORD
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.exists(place) and store.getFileStatus(place).isFile()
+
+
 def _file_stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = path.replace("file:", "")
-    if "://" not in path and os.path.isfile(local):
-        folder, name = os.path.split(local)
+    if _is_file(spark, path):
+        # A stream reads folders, here the file's own with no other file.
+        folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 

@@ -219,13 +219,14 @@ def test_compaction_keeps_content_counts_and_deletions(spark, scratch):
     store.put(cells(("a", "n", "0", "h", 5), ("b", "n", "2", "h", 20)), 1)
     assert not store.put(cells(("a", "n", "9", "h", 90)), 0)
     assert content() == {"a": ("1", 2), "b": ("2", 2)}
-    store.compact(cells(("b", None, None, None, 30)))
+    store.repair(cells(("b", None, None, None, 30)))
     assert content() == {"a": ("1", 2)}
     store.put(cells(("b", "n", "3", "h", 25), ("c", "n", "1", "h", 1)), 2)
     assert content() == {"a": ("1", 2), "c": ("1", 1)}
     # A base that was never committed is not read.
-    rows = store.bases.read(with_batch=True).where("batch_id = 1").withColumn("batch_id", F.lit(2))
-    rows.write.mode("append").partitionBy("batch_id").parquet(store.bases.path)
+    bases = store.table.bases
+    rows = bases.read(with_batch=True).where("batch_id = 1").withColumn("batch_id", F.lit(2))
+    rows.write.mode("append").partitionBy("batch_id").parquet(bases.path)
     assert content() == {"a": ("1", 2), "c": ("1", 1)}
     with pytest.raises(ValueError, match="older"):
         store.compact()
@@ -273,7 +274,7 @@ def test_mirror_merge_ignores_batch_order_and_replays(spark, scratch):
     first = B.change_rows(spark, [(1, "c", None, a1), (3, "c", None, b)])
     second = B.change_rows(spark, [(2, "u", a1, a2), (4, "d", b, None)])
     late = B.change_rows(spark, [(0, "r", None, B.image(2, "cpu.usage", "old", 9, 0))])
-    mirror = MirrorTable(spark, f"{scratch}/mirror")
+    mirror = MirrorTable(spark, f"{scratch}/mirror", compact_every=2)
     for batch_id, batch in enumerate([second, first, late]):
         mirror.merge(batch.select("seq", "op", "before", "after"), batch_id)
     mirror.merge(first.select("seq", "op", "before", "after"), 1)
