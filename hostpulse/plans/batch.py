@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostpulse.operators import archive, audit, ingest, spikes, thresholds, windows
+from hostpulse.operators import archive, audit, capacity, ingest, spikes, thresholds, windows
 from hostpulse.schemas import PARSED_SAMPLE, SAMPLE_COLUMNS, SPIKE_COLUMNS
 from hostpulse.sources import tables
 
@@ -103,6 +103,12 @@ def graded_by_host_history(spark: SparkSession, base: str) -> DataFrame:
     return thresholds.grade(joined)
 
 
+def current_memory_thresholds(spark: SparkSession, base: str) -> DataFrame:
+    """The memory threshold in force for each server."""
+    return thresholds.threshold_per_key(
+        tables.read_thresholds(spark, base).where(F.col("metric_name") == F.lit(MEM)))
+
+
 def keyed_levels(spark: SparkSession, base: str) -> DataFrame:
     return thresholds.threshold_keyed_join(samples_of(spark, base, MEM),
                                            tables.read_hosts(spark, base),
@@ -392,9 +398,19 @@ def host_status_board(spark: SparkSession, base: str) -> DataFrame:
 
 def threshold_change_impact(spark: SparkSession, base: str) -> DataFrame:
     """How many past memory samples each host would have graded otherwise by the current thresholds."""
-    current = thresholds.threshold_per_key(
-        tables.read_thresholds(spark, base).where(F.col("metric_name") == F.lit(MEM)))
-    return audit.threshold_change_impact(graded_by_host_history(spark, base), current)
+    return audit.threshold_change_impact(graded_by_host_history(spark, base), current_memory_thresholds(spark, base))
+
+
+def datacenter_memory_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Memory that the hosts of each datacenter use together, every five minutes."""
+    samples = windows.with_event_t(memory_samples_with_copies(spark, base))
+    return capacity.datacenter_memory_timeline(samples, tables.read_hosts(spark, base))
+
+
+def memory_red_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """When each host's memory reaches its red threshold, if its trend goes on."""
+    return capacity.memory_red_forecast(windows.with_event_t(samples_of(spark, base, MEM)), tables.read_hosts(spark, base),
+                                        current_memory_thresholds(spark, base))
 
 
 def datacenter_alert_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -404,6 +420,6 @@ def datacenter_alert_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "BUCKET_MS_SETTING",
-    "DEFAULT_BUCKET_MS", "bucket_ms", "archive", "audit", "ingest",
+    "DEFAULT_BUCKET_MS", "bucket_ms", "archive", "audit", "capacity", "ingest",
     "spikes", "thresholds", "windows", "tables", "SAMPLE_COLUMNS", "SPIKE_COLUMNS", "PARSED_SAMPLE",
     "samples_setting", "write_samples"}]

@@ -577,6 +577,37 @@ LEFT JOIN spike_keys sk ON sk.topic = p.topic AND sk."partition" = p."partition"
 LEFT JOIN red_keys rk ON rk.topic = p.topic AND rk."partition" = p."partition" AND rk."offset" = p."offset"
 GROUP BY p.datacenter, p.hour"""
 
+DATACENTER_MEMORY_SQL = "WITH" + _PARSED + "," + _HOST_SERVERS + """,
+mem AS (SELECT * FROM samples WHERE topic = 'mem.used'),
+points AS (
+    SELECT unnest(generate_series((SELECT min(t) - (min(t) % 300000 + 300000) % 300000 FROM mem),
+                                  (SELECT max(t) FROM mem), 300000)) AS p
+),
+seen AS (
+    SELECT p, hostname, arg_max(value, (t, record_ts, "partition", "offset")) AS value
+    FROM points JOIN mem ON t BETWEEN p - 3600000 AND p
+    GROUP BY p, hostname
+)
+SELECT make_timestamp(p * 1000) AS point, datacenter, count(*) AS hosts, CAST(sum(value) AS DECIMAL(38, 0)) AS memory
+FROM seen LEFT JOIN host_servers USING (hostname)
+GROUP BY p, datacenter"""
+
+MEMORY_FORECAST_SQL = "WITH" + _KEYED_LEVELS + """,
+starts AS (SELECT hostname, min(t) AS start, max(t) AS finish FROM samples WHERE topic = 'mem.used' GROUP BY hostname),
+lines AS (
+    SELECT hostname, count(*) AS samples, regr_slope(value, t - start) * 3600000 AS rise_per_hour,
+           regr_intercept(value, t - start) + regr_slope(value, t - start) * any_value(finish - start) AS expected
+    FROM samples JOIN starts USING (hostname)
+    WHERE topic = 'mem.used' AND finish > start
+    GROUP BY hostname
+)
+SELECT l.hostname, samples, rise_per_hour, expected, red_threshold,
+       CASE WHEN expected > red_threshold THEN 0
+            WHEN rise_per_hour > 0 THEN (red_threshold - expected) / rise_per_hour END AS hours_to_red
+FROM lines l
+LEFT JOIN host_servers h ON h.hostname = l.hostname
+LEFT JOIN ranked r ON r.rn = 1 AND r.server_id = h.server_id AND r.metric_name = 'mem.used'"""
+
 # Which job each statement describes.
 BY_JOB = {
     "parse_metrics": PARSED_SAMPLES_SQL,
@@ -619,6 +650,7 @@ BY_JOB = {
     "alert_episodes": ALERT_EPISODES_SQL,
     "host_status_board": HOST_STATUS_SQL,
     "threshold_change_impact": THRESHOLD_IMPACT_SQL,
+    "datacenter_memory_timeline": DATACENTER_MEMORY_SQL,
     "host_level_summary": HOST_LEVEL_SUMMARY_SQL,
     "level_transitions": LEVEL_TRANSITIONS_SQL,
     "archive_rejects": ARCHIVE_REJECTS_SQL,
