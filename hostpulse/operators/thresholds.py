@@ -19,6 +19,7 @@ from hostpulse.operators.ordered import with_running_max
 PINNED_SERVER = 2
 PINNED_METRIC = "mem.used"
 POLL_WINDOW_MS = 300_000
+HOUR_MS = 3_600_000
 THRESHOLD_COLUMNS = ["server_id", "metric_name", "amber_threshold", "red_threshold",
                      "creation_time", "update_time"]
 VERSION_FIELDS = ["amber_threshold", "red_threshold", "creation_time", "update_time"]
@@ -195,3 +196,33 @@ def threshold_window_join(samples: DataFrame, polls: DataFrame, server_id: int =
     s = samples.withColumn("_sw", F.col("t") - F.pmod(F.col("t"), F.lit(window_ms)))
     joined = s.join(p, (s["name"] == p["_m"]) & (s["_sw"] == p["_w"]), "inner")
     return grade(joined.drop("_m", "_w", "_sw"))
+
+
+PAIR_KEY = ["partition", "offset", "polled_at"]
+
+
+def window_pairs(samples: DataFrame, polls: DataFrame, server_id: int = PINNED_SERVER, window_ms: int = POLL_WINDOW_MS,
+                 delay_ms: int = HOUR_MS) -> DataFrame:
+    """:func:`threshold_window_join` of two streams, whichever side of a pair lands first.
+
+    Both sides are held until the watermark, ``delay_ms`` behind the newest time of the
+    side that trails, has passed their window; rows that land later find no partner.
+    Landed copies pair again, which :func:`distinct_pairs` mends.
+    """
+    size, delay = f"{window_ms} milliseconds", f"{delay_ms} milliseconds"
+    usable = F.col("amber_threshold").isNotNull() & F.col("red_threshold").isNotNull()
+    # Spark takes one watermark column on each side, here the window.
+    p = (polls.where((F.col("server_id") == F.lit(server_id)) & usable)
+         .withColumn("_at", F.col("polled_at")).withWatermark("_at", delay)
+         .select(F.col("metric_name").alias("_m"), "polled_at", *VERSION_FIELDS, F.window("_at", size).alias("_w")))
+    s = (samples.withColumn("_at", F.timestamp_millis("t")).withWatermark("_at", delay)
+         .withColumn("_sw", F.window("_at", size)).drop("_at"))
+    return grade(s.join(p, (F.col("name") == F.col("_m")) & (F.col("_sw") == F.col("_w")))).select(
+        *PAIR_KEY, "id", "hostname", F.col("name").alias("metric_name"), "value", "level", *VERSION_FIELDS)
+
+
+def distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """One row per sample and poll time: that of the larger amber, then the larger red."""
+    rest = [c for c in pairs.columns if c not in PAIR_KEY]
+    best = F.max_by(F.struct(*rest), F.struct(*VERSION_FIELDS)).alias("_p")
+    return pairs.groupBy(*PAIR_KEY).agg(best).select(*PAIR_KEY, "_p.*")

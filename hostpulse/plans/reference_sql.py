@@ -783,6 +783,7 @@ BY_STREAM_JOB = {
     "archive_repair_job": ARCHIVE_REPAIRS_SQL,
     "metric_history_job": ROW_VERSIONS_SQL,
     "metric_rollup_job": HOST_FIGURES_SQL,
+    "threshold_window_join_stream": WINDOW_POLL_LEVELS_SQL,
 }
 
 # Streaming jobs whose output also carries a clock; the named column is left

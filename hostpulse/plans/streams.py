@@ -137,6 +137,14 @@ def memory_level_alert_job(spark: SparkSession, base: str) -> DataFrame:
     return BatchTable(spark, out).read()
 
 
+def threshold_window_join_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Memory samples paired with the pinned polls of the same five minutes, both read as streams."""
+    out, ckpt = _paths(spark, "threshold_window_join_stream")
+    jobs.run_to_end(jobs.window_level_job(spark, tables.table_path(base, "metric_topic"),
+                                          tables.table_path(base, "threshold_polls"), out, ckpt, trigger=ONCE))
+    return jobs.read_window_levels(spark, out)
+
+
 def alert_tables_job(spark: SparkSession, base: str) -> DataFrame:
     """All alert tables filled by one job, one row per table row.
 

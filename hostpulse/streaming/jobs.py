@@ -419,6 +419,27 @@ def grade_by_polls(samples: DataFrame, polls: DataFrame) -> DataFrame:
                                               F.col("red_threshold")))
 
 
+def window_level_job(spark: SparkSession, topic_path: str | DataFrame, polls: str | DataFrame, out: str, checkpoint: str,
+                     topic: str = "mem.used", delay_ms: int = thresholds.HOUR_MS, max_files: int | None = None,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Pair memory samples with the pinned polls of the same window as both land; :func:`read_window_levels` reads them.
+
+    ``polls`` is a folder of landed polls or a stream of them.  Samples and polls wait
+    ``delay_ms`` for each other.
+    """
+    if not isinstance(polls, DataFrame):
+        polls = sources.poll_stream(spark, polls, max_files)
+    samples = windows.with_event_t(ingest.good_samples(sources.topic_stream(spark, topic_path, topic, max_files), dedupe=False))
+    sink = CompactedTable(spark, out, thresholds.distinct_pairs)
+    return _each_batch(thresholds.window_pairs(samples, polls, delay_ms=delay_ms), checkpoint,
+                       lambda batch, batch_id: sink.write(batch, batch_id), trigger)
+
+
+def read_window_levels(spark: SparkSession, out: str) -> DataFrame:
+    """The pairs of a table written by :func:`window_level_job`."""
+    return CompactedTable(spark, out, thresholds.distinct_pairs).read()
+
+
 def rejects_job(spark: SparkSession, topic_path: str | DataFrame, out: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
     """Records of any topic that are no usable samples, with their text and the reason."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostpulse.schemas import CHANGE_LOG, TOPIC_RECORD
+from hostpulse.schemas import CHANGE_LOG, THRESHOLD_POLL, TOPIC_RECORD
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -42,6 +42,11 @@ def json_event_stream(spark: SparkSession, path: str, max_files: int | None = No
     return _file_stream(spark, path, "seq long, text string", max_files)
 
 
+def poll_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Threshold polls as they land under ``path``."""
+    return _file_stream(spark, path, THRESHOLD_POLL, max_files)
+
+
 def topic_stream(spark: SparkSession, path: str | DataFrame, topics=None, max_files: int | None = None) -> DataFrame:
     """Topic records as they land under ``path``, optionally of some topics only.
 

@@ -11,7 +11,7 @@ import builders as B
 import oracle
 from pyspark.sql import functions as F
 
-from hostpulse.operators import archive, ingest, spikes, windows
+from hostpulse.operators import archive, ingest, spikes, thresholds, windows
 from hostpulse.schemas import SPIKE_COLUMNS
 from hostpulse.sinks.batch_table import BatchTable
 from hostpulse.sinks.keyed_store import KeyedStore
@@ -338,3 +338,24 @@ def test_poller_logs_the_row_in_force_and_starts_empty(spark, scratch):
     found.extend(rows)
     poller.poll(60)
     assert [(r["amber_threshold"], r["red_threshold"]) for r in poller.log().collect()] == [(10, 20)]
+
+
+def test_window_join_of_two_streams_equals_batch_over_several_batches(spark, scratch):
+    minute = 60_000
+    rows = [("mem.used", 0, k, B.BASE_MS + k * minute,
+             B.sample_json(id=k, name="mem.used", hostname=f"h{k % 3}", value=k * 10, timenew=B.BASE_MS + k * minute))
+            for k in range(60)]
+    found = [(2, "mem.used", B.BASE_MS + k * 2 * minute, 100 + k, 300, None, "u") for k in range(30)]
+    found += [(2, "mem.used", B.BASE_MS, 500, 600, None, None), (2, "mem.used", B.BASE_MS, None, 9, None, None),
+              (1, "mem.used", B.BASE_MS, 1, 2, None, None)]
+    landing, polled, out, ckpt = (f"{scratch}/{name}" for name in ("landing", "polls", "out", "ckpt"))
+    # The polls of the first half hour land after its samples, the others before theirs.
+    for samples, polls in ((rows[:30], found[20:]), (rows[25:], found[:20] + found[:3])):
+        land_as_is(spark, samples, landing, 2)
+        B.polls(spark, polls).coalesce(1).write.mode("append").parquet(polled)
+        jobs.run_to_end(jobs.window_level_job(spark, landing, polled, out, ckpt, max_files=1, trigger=ONCE))
+    samples = windows.with_event_t(ingest.good_samples(B.topic_records(spark, rows), "mem.used"))
+    want = thresholds.threshold_window_join(samples.withColumn("metric_name", F.col("name")), B.polls(spark, found))
+    got = jobs.read_window_levels(spark, out)
+    assert got.count() == 60 * 2.5
+    assert oracle.diff(oracle.spark_rows(got), oracle.spark_rows(want.select(*got.columns))) == ""
