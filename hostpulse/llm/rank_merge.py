@@ -4,12 +4,14 @@ New pre-tokens are laid end to end in numpy arrays, one array element per
 symbol.  Each round finds every sequence's best-ranked adjacent pair and applies
 it in all sequences at once.  What survives are the tokens.  Counts of short
 pre-tokens are remembered, so that a word costs merging work only when a worker
-first meets it.
+first meets it.  Long pre-tokens, such as text without spaces, wait in a queue of
+ranks instead, so that a round costs what it merges.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 from collections.abc import Iterator
 
@@ -24,6 +26,8 @@ from hostpulse.session import ship_code
 # A run of spaces belongs to the word after it; no piece has a space after another character.
 PRE_TOKEN = re.compile(r" *[^ ]+| +")
 NEVER = np.int32(2**31 - 1)
+# Longer pre-tokens take rounds that touch only the pairs to merge, not all symbols.
+LONG = 256
 
 
 class PairTable:
@@ -76,12 +80,18 @@ class PairTable:
 
     def count(self, pre_tokens: list[str]) -> np.ndarray:
         """Tokens of each pre-token."""
-        out = np.zeros(len(pre_tokens), dtype=np.int64)
         lengths = np.array([len(p) for p in pre_tokens], dtype=np.int64)
         known, unknown = self.symbols, self.unknown
         symbols = np.array([s if (s := known.get(c)) is not None else unknown + len(c.encode()) - 1
                             for p in pre_tokens for c in p], dtype=np.int32)
         owner = np.repeat(np.arange(len(pre_tokens)), lengths)
+        long = (lengths > LONG)[owner]
+        return (self.count_in_rounds(symbols[~long], owner[~long], len(pre_tokens))
+                + self.count_by_queue(symbols[long], owner[long], len(pre_tokens)))
+
+    def count_in_rounds(self, symbols: np.ndarray, owner: np.ndarray, sequences: int) -> np.ndarray:
+        """Tokens of each sequence; every round merges the best pair of each and looks at all symbols."""
+        out = np.zeros(sequences, dtype=np.int64)
         while len(symbols):
             row = np.full(len(symbols), -1)
             row[:-1] = self.pairs(symbols[:-1], symbols[1:])
@@ -111,6 +121,77 @@ class PairTable:
             symbols, owner = symbols[stay], owner[stay]
         return out
 
+    def count_by_queue(self, symbols: np.ndarray, owner: np.ndarray, sequences: int) -> np.ndarray:
+        """Tokens of each sequence; every round merges the pairs of one rank, wherever they are.
+
+        Symbols are linked to their neighbours, and each pair waits under its rank for its
+        round.  A pair that a merge has broken up meanwhile is passed over.
+        """
+        end = len(symbols)
+        following, before = np.arange(1, end + 1), np.arange(-1, end - 1)
+        edge = np.flatnonzero(owner[1:] != owner[:-1]) + 1
+        following[edge - 1], before[edge] = end, -1
+        alive = np.ones(end, dtype=bool)
+        waiting, queue = {}, []
+
+        def wait(places: np.ndarray) -> None:
+            places = places[following[places] < end]
+            row = self.pairs(symbols[places], symbols[following[places]])
+            places, rank = places[row >= 0], self.ranks[row[row >= 0]]
+            order = np.argsort(rank, kind="stable")
+            places, rank = places[order], rank[order]
+            cuts = np.flatnonzero(np.diff(rank, prepend=-1))
+            for r, part in zip(rank[cuts].tolist(), np.split(places, cuts[1:])):
+                if r not in waiting:
+                    waiting[r] = []
+                    heapq.heappush(queue, r)
+                waiting[r].append(part)
+
+        wait(np.arange(end))
+        while queue:
+            best = heapq.heappop(queue)
+            at = np.unique(np.concatenate(waiting.pop(best)))
+            at = at[alive[at] & (following[at] < end)]
+            row = self.pairs(symbols[at], symbols[following[at]])
+            fits = (row >= 0) & (self.ranks[row] == best)
+            at, row = at[fits], row[fits]
+            if not len(at):
+                continue
+            # Of overlapping pairs, as in "aaa", the first, third, ... of a run merge.
+            places = np.arange(len(at))
+            new_run = np.concatenate(([True], following[at[:-1]] != at[1:]))
+            chosen = (places - np.maximum.accumulate(np.where(new_run, places, 0))) % 2 == 0
+            at, row, rest = at[chosen], row[chosen], at[:0]
+            gone, joined = following[at], self.merged[row]
+            if self.alone[row].any():
+                early = self.first_of_all(symbols, before[at], joined, following[gone], gone, best)
+                seen = np.cumsum(early) - early
+                first = np.concatenate(([True], owner[at[1:]] != owner[at[:-1]]))
+                now = seen == np.maximum.accumulate(np.where(first, seen, 0))
+                rest, at, gone, joined = at[~now], at[now], gone[now], joined[now]
+            symbols[at] = joined
+            alive[gone] = False
+            after = following[gone]
+            following[at] = after
+            inner = after < end
+            before[after[inner]] = at[inner]
+            left = before[at]
+            wait(np.unique(np.concatenate((at, left[left >= 0], rest))))
+        return np.bincount(owner[alive], self.weights[symbols[alive]], sequences).astype(np.int64)
+
+    def first_of_all(self, symbols: np.ndarray, left: np.ndarray, joined: np.ndarray, right: np.ndarray,
+                     gone: np.ndarray, best: int) -> np.ndarray:
+        """Which merges, made from left to right, give a pair that goes before the remaining merges."""
+        beside = symbols[left]
+        touching = np.concatenate(([False], left[1:] == gone[:-1]))
+        beside[touching] = joined[:-1][touching[1:]]
+        last = len(symbols) - 1
+        early = np.zeros(len(joined), dtype=bool)
+        for there, one, other in ((left >= 0, beside, joined), (right <= last, joined, symbols[np.minimum(right, last)])):
+            row = self.pairs(one, other)
+            early |= there & (row >= 0) & (self.ranks[row] <= best)
+        return early
+
 
 def make_counter(model) -> callable:
     """Spark function that adds token counts to batches of (.., text)."""

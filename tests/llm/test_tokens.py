@@ -45,6 +45,16 @@ def test_counts_equal_the_library(docs, texts):
         assert (row.n_bytes, row.n_tokens) == (len(text.encode()), len(library.encode(text)))
 
 
+def test_counts_of_very_long_words_equal_the_library():
+    rng = random.Random(5)
+    model = read("piece_bpe_32k.model")
+    table, library = rank_merge.PairTable(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    letters = ["etaoinshrdlu", "ab", "ETAoin01/+", "梦想é", "=\n"]
+    words = ["".join(rng.choices(kind, k=length)) for kind in letters for length in (255, 256, 257, 700, 5000)]
+    words += ["a" * 10_001, "thequickbrownfox" * 300, "".join(rng.choices("etaoinshrdlu", k=300_000))]
+    assert table.count([" " + w for w in words]).tolist() == [len(library.encode(w)) for w in words]
+
+
 def test_prefix_encoding_equals_the_library_and_decodes(docs, texts):
     content = read("byte_bpe_50k.json").decode()
     library = Tokenizer.from_str(content)
