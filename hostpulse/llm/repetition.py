@@ -2,7 +2,8 @@
 
 Hashes of all word runs of several lengths are rolled over whole slices of the
 corpus in numpy.  Runs found twice in one text mark their words, and the marked
-characters over all characters is the coverage a rule limits.
+characters over all characters is the coverage a rule limits.  Shorter phrases
+repeat in good prose too, so there only the one that takes most of a text counts.
 """
 
 from __future__ import annotations
@@ -17,11 +18,18 @@ from hostpulse.llm.ragged import BASE, chunks, gram_hashes, mix, span_hashes, wo
 from hostpulse.session import ship_code
 
 # Largest share of a text's word characters inside runs of so many words that occur more than once.
-GRAM_LIMITS = {5: 0.20, 7: 0.20, 10: 0.20}
+GRAM_LIMITS = {5: 0.18, 7: 0.15, 10: 0.10}
+# Largest share that the occurrences of a single phrase of so many words take.
+PHRASE_LIMITS = {2: 0.20, 3: 0.18, 4: 0.16}
+# A phrase is repetition from so many occurrences on; short clean texts hold some twice.
+PHRASE_TIMES = 3
 LINE_LIMIT = 0.20
 MIN_WORDS = 10
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+# The measured shares, each with the most that a kept text may have.
+SHARES = ({"dup_line_share": LINE_LIMIT} | {f"dup_{n}gram_share": limit for n, limit in GRAM_LIMITS.items()}
+          | {f"top_{n}gram_share": limit for n, limit in PHRASE_LIMITS.items()})
 
 
 def repeated(codes: np.ndarray, owner: np.ndarray, first_too: bool) -> np.ndarray:
@@ -47,6 +55,21 @@ def covered(codes: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
+def phrase_share(codes: np.ndarray, owner: np.ndarray, running: np.ndarray, size: int, rows: int) -> np.ndarray:
+    """Most characters that the occurrences of one phrase of ``size`` words take in each text."""
+    most = np.zeros(rows, dtype=np.int64)
+    grams = gram_hashes(codes, size)
+    starts = np.flatnonzero(owner[:len(grams)] == owner[size - 1:]) if len(grams) else np.zeros(0, int)
+    keys = mix(grams[starts] + owner[starts].astype(np.uint64) * BASE)
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1]))) if len(keys) else order
+    times = np.diff(np.append(first, len(keys)))
+    often = times >= PHRASE_TIMES
+    at = starts[order[first[often]]]
+    np.maximum.at(most, owner[at], times[often] * (running[at + size] - running[at]))
+    return most
+
+
 def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """Counts and coverages of each text."""
     rows = len(offsets) - 1
@@ -73,12 +96,14 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     running = np.concatenate(([0], np.cumsum(chars)))
     line_chars = running[np.searchsorted(starts, closes)] - running[np.searchsorted(starts, opens)]
     most = np.maximum(word_chars, 1)
-    out["lines"] = total(text[copies], line_chars[copies]) / most
+    out["dup_line_share"] = total(text[copies], line_chars[copies]) / most
     for size in GRAM_LIMITS:
         mask = covered(codes, owner, size)
-        out[f"grams_{size}"] = total(owner[mask], chars[mask]) / most
+        out[f"dup_{size}gram_share"] = total(owner[mask], chars[mask]) / most
         if size == 5:
             out["n_repeat_words"] = total(owner[mask])
+    for size in PHRASE_LIMITS:
+        out[f"top_{size}gram_share"] = np.minimum(phrase_share(codes, owner, running, size, rows) / most, 1)
     return out
 
 
@@ -87,10 +112,10 @@ def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for low, high, data, offsets in chunks(batch, batch.schema.names[0]):
             found = measure(data, offsets)
             keys = batch.slice(low, high - low)
-            shares = [found["lines"], *(found[f"grams_{n}"] for n in GRAM_LIMITS)]
+            shares = [found[c] for c in SHARES]
             yield pa.RecordBatch.from_arrays(
                 [*keys.columns[1:], *(pa.array(found[c]) for c in COLUMNS), *map(pa.array, shares)],
-                names=[*keys.schema.names[1:], *COLUMNS, "dup_line_share", *(f"dup_{n}gram_share" for n in GRAM_LIMITS)])
+                names=[*keys.schema.names[1:], *COLUMNS, *SHARES])
 
 
 def repetition_rules(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -98,17 +123,16 @@ def repetition_rules(docs: DataFrame, keys: list[str], text: str = "text") -> Da
 
     Words are runs without ASCII white space.  ``base_failed`` is true for fewer
     than 10 words or over a fifth of the words in repeated five-word runs; ``kept``
-    also needs every coverage within its limit.  Null and empty texts have no
+    also needs every share in ``SHARES`` within its limit.  Null and empty texts have no
     words, so they fail.  Rows keep their number, whatever their keys.
     """
     ship_code()
     rows = docs.select(F.col(text).alias("__text"), *keys)
-    shares = {"dup_line_share": LINE_LIMIT} | {f"dup_{n}gram_share": limit for n, limit in GRAM_LIMITS.items()}
     schema = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:]),
-              *(f"{c} long" for c in COLUMNS), *(f"{c} double" for c in shares)]
+              *(f"{c} long" for c in COLUMNS), *(f"{c} double" for c in SHARES)]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     within = F.lit(True)
-    for name, limit in shares.items():
+    for name, limit in SHARES.items():
         within = within & (F.col(name) <= limit)
     return (rows.mapInArrow(run, ", ".join(schema)).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & within))

@@ -32,6 +32,34 @@ def test_repetition_counts(spark, data_dir):
         assert not (r.base_failed and r.kept)
 
 
+def test_each_repetition_rule_rejects_a_text_that_the_others_keep(spark):
+    new = (f"{k:04x}" for k in range(100_000))
+
+    def some(n):
+        return " ".join(next(new) for _ in range(n))
+
+    def among(parts, words):
+        """The parts, with new words before, between and after them, ``words`` of them in all."""
+        gap = words // len(parts)
+        return " ".join(f"{some(gap)} {part}" for part in parts) + " " + some(words - gap * len(parts) + 1)
+
+    five, lines = [some(5), some(5)], [some(4) for _ in range(7)]
+    texts = {
+        "dup_10gram_share": among([some(10)] * 2, 150), "dup_7gram_share": among([some(8)] * 2, 84),
+        "dup_5gram_share": among(five + five, 86), "top_2gram_share": among([some(2)] * 12, 80),
+        "top_3gram_share": among([some(3)] * 7, 80), "top_4gram_share": among([some(4)] * 5, 96),
+        "dup_line_share": "\n".join(f"{line}\n{some(4)}" for line in lines + lines), None: among([some(2)] * 4, 80),
+    }
+    rows = spark.createDataFrame([(rule, text) for rule, text in texts.items()], "rule string, text string")
+    for row in repetition.repetition_rules(rows, ["rule"]).collect():
+        over = [name for name, limit in repetition.SHARES.items() if row[name] > limit]
+        assert (row.rule, over, row.base_failed, row.kept) == (row.rule, [row.rule] if row.rule else [], False, row.rule is None)
+    # One phrase with a changing word in between is repetition, though no run of five words comes twice.
+    spam = spark.createDataFrame([(" ".join(f"buy it now {some(1)}" for _ in range(30)),)] * 2, "text string")
+    assert [r.kept for r in repetition.repetition_rules(spam, []).collect()] == [False, False]
+    assert repetition.repetition_rules(spam.where("false"), []).count() == 0
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(k, [float(x) for x in rng.integers(-3, 4, 12) / 4]) for k in range(400)]
