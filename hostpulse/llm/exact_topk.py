@@ -6,6 +6,7 @@ entries of each list and adds up their scores: the k-th best of them over all
 blocks is a score that the answer cannot fall below.  Phase two sends that cutoff
 back.  With m slices, a vector can only reach it if one of its partial scores
 reaches an m-th of it; phase three adds up the remaining slices of just those.
+Vectors too short to reach any cutoff are not multiplied again at all.
 """
 
 from __future__ import annotations
@@ -60,6 +61,24 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return above | pick
 
 
+def first_of_equals(ids: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Places of the rows without the repetitions of a row."""
+    if len(np.unique(ids)) == len(ids):
+        return np.arange(len(ids))
+    return np.sort(np.unique(np.column_stack((ids, x)), axis=0, return_index=True)[1])
+
+
+def in_reach(q: np.ndarray, x: np.ndarray, cutoffs: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
+    """Mask of the vectors long enough to reach the cutoff of some query.
+
+    A partial score is at most the product of both lengths in its slice.
+    """
+    lengths = [np.stack([np.linalg.norm(rows[:, p].astype(np.float64), axis=1) for p in parts]) for rows in (q, x)]
+    # A little more than the exact bound, for rounding.
+    most = lengths[0].T @ lengths[1] * (1 + 1e-9) + 1e-3
+    return (most >= cutoffs[:, None]).any(axis=0)
+
+
 def make_phase(k: int, slices: int, cut: bool) -> callable:
     """Scores of one block of queries against one block of vectors.
 
@@ -73,11 +92,16 @@ def make_phase(k: int, slices: int, cut: bool) -> callable:
             return pa.table({n: pa.array([], pa.int64()) for n in ("query_id", "vec_id", "score")})
         q, x = matrix(queries["x"].combine_chunks()), matrix(vectors["x"].combine_chunks())
         q_ids, x_ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
+        once, once_x = first_of_equals(q_ids, q), first_of_equals(x_ids, x)
+        q, q_ids, x, x_ids = q[once], q_ids[once], x[once_x], x_ids[once_x]
         parts = np.array_split(np.arange(q.shape[1]), min(slices, q.shape[1]))
+        if cut:
+            need = queries["cutoff"].to_numpy()[once]
+            long = in_reach(q, x, need, parts)
+            x, x_ids, need = x[long], x_ids[long], need[:, None]
         lists = [products(q[:, p], x[:, p]) for p in parts]
         other = q_ids[:, None] != x_ids[None, :]
         if cut:
-            need = queries["cutoff"].to_numpy()[:, None]
             wanted = np.logical_or.reduce([s * len(lists) >= need for s in lists]) & other
         else:
             low = np.iinfo(np.int64).min
@@ -104,9 +128,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
     ``queries`` is a subset of the rows of ``vectors``; a query never meets its own
     key.  Ties go to the smaller key.  Vectors that are null, empty or hold a null
     or non-finite component take no part, and neither do null keys.  Only vectors
-    of the same length are compared.  Keys are
-    unique: of rows with equal keys the vectors count as one set of candidates and
-    each may fill a rank.  Queries and vectors meet in blocks of about ``block``
+    of the same length are compared.  Repeated rows count once; different vectors
+    with the same key each may fill a rank.  Queries and vectors meet in blocks of about ``block``
     rows, so no task holds more than one block of each.
     """
     ship_code()

@@ -27,7 +27,7 @@ from hostpulse.session import ship_code
 LENGTH = 50
 # Text of a group of documents, and first digits of a bucket, on average.
 GROUP_BYTES, BUCKET_DIGITS = 2 << 20, 1 << 18
-# Windows in one record at most; fewer than LENGTH, so that matches at both ends cover all between.
+# Windows in one record at most, never over the length, so that matches at both ends cover all between.
 RUN = 32
 SEGMENT = 1 << 17
 PIECES = ("bucket long, grp long, code binary, doc binary, row binary, start binary, size binary, text binary")
@@ -68,7 +68,7 @@ def records(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
         new = np.ones(len(least), dtype=bool)
         new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
         opened = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-        new |= (np.arange(len(new)) - opened) % RUN == 0
+        new |= (np.arange(len(new)) - opened) % min(RUN, length) == 0
         first = np.flatnonzero(new & inside)
         sizes = np.diff(np.append(np.flatnonzero(new), len(new)))[np.cumsum(new)[first] - 1]
         sizes = np.minimum(sizes, offsets[text[first] + 1] - length + 1 - starts[first])

@@ -77,6 +77,23 @@ def test_top_k_equals_brute_force(spark):
     assert exact_topk.top_k(few, few.where("vec_id = 0"), 5).count() == 2
 
 
+def test_top_k_counts_repeated_rows_once_and_takes_an_empty_table(spark):
+    rows = [(k, [float(k), 1.0]) for k in range(6)]
+    frame = spark.createDataFrame(rows + rows, "vec_id long, embedding array<double>").repartition(4)
+    found = exact_topk.top_k(frame, frame.where("vec_id = 5"), 3, scale=1).collect()
+    assert sorted(map(tuple, found)) == [(5, 1, 4, 21), (5, 2, 3, 16), (5, 3, 2, 11)]
+    assert exact_topk.top_k(frame.where("false"), frame.where("false"), 3).count() == 0
+
+
+def test_top_k_skips_vectors_too_short_for_any_cutoff():
+    rng = np.random.default_rng(4)
+    x = np.floor(rng.normal(size=(3000, 32)) * 50 * rng.exponential(size=(3000, 1))).astype(np.int64)
+    scores = x[:40] @ x.T
+    cutoffs = np.sort(scores, axis=1)[:, -5]
+    kept = exact_topk.in_reach(x[:40], x, cutoffs, np.array_split(np.arange(32), 4))
+    assert kept[(scores >= cutoffs[:, None]).any(axis=0)].all() and kept.mean() < 0.5
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(k, "w " * (1 + k % 7), s) for k in range(3000) for s in ("a", "b", None) if s != "b" or k < 100] + [(None, None, "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
