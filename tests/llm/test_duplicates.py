@@ -44,6 +44,8 @@ def test_removed_passages(spark, monkeypatch):
     frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
     found = suffix_dedup.remove_repeats(frame, "doc_id").collect()
     assert collections.Counter((r[0], r[1], r[2], r[3], bytes(r[4])) for r in found) == cut_by_hand(docs)
+    short = suffix_dedup.remove_repeats(frame, "doc_id", length=17).collect()
+    assert collections.Counter((r[0], r[1], r[2], r[3], bytes(r[4])) for r in short) == cut_by_hand(docs, 17)
     whole = suffix_dedup.remove_repeats(frame, "doc_id", characters=True).collect()
     assert all(bytes(r.kept).decode() is not None for r in whole)
     assert suffix_dedup.remove_repeats(frame.where("false"), "doc_id").count() == 0
