@@ -26,8 +26,8 @@ from hostpulse.llm.ragged import chunks, counts_to_offsets, gram_hashes, mix, sp
 from hostpulse.session import run_folder, ship_code
 
 COUNTERS, PARTS = 1 << 20, 16
-# A token is common if its counter is so many times the mean.
-COMMON = 2
+# A token is common if its counter lies so many times the spread that chance gives above the mean.
+COMMON = 8
 # Up to so many sets with one signature are looked at pair by pair.
 FEW = 8
 # Signatures of a bucket and tokens of a block, on average.
@@ -118,15 +118,19 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array([*lows, int(lows[-1] * 101 / percent) + 1])
 
 
-def signatures(grams: np.ndarray, bounds: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(grams: np.ndarray, bounds: np.ndarray, seen: np.ndarray, limit: float,
+               percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of which two similar sets have one in common, and the text each belongs to.
 
     The tokens are dealt into one part more than similar sets of that size can have
     differences, and a few to spare.  So some parts are equal, and a signature is
-    what a part holds.  Very common tokens are left out: that only takes
-    differences away.  A set that leaves too many parts empty without them also
-    gives the parts of all its tokens.
+    what a part holds.  Common tokens, those ``seen`` over ``limit`` times, are left
+    out: that only takes differences away.  A set that leaves too many parts empty
+    without them also gives its rarest tokens, one more than it can have alone.  Of
+    two similar sets in need of that, both have one of these in common, while texts
+    that only share widespread lines do not meet.
     """
+    common = seen > limit
     sizes = np.diff(bounds)
     lows = size_classes(percent, int(sizes.max(initial=1)))
     own = np.searchsorted(lows, sizes, side="right") - 1
@@ -139,34 +143,36 @@ def signatures(grams: np.ndarray, bounds: np.ndarray, common: np.ndarray, percen
     parts = differences + differences // 10 + 2
     codes, owners = [], []
 
-    def deal(which: np.ndarray, salt: int, rare_only: bool) -> np.ndarray:
-        """Add the filled parts' signatures; returns how many parts of each entry are empty."""
-        count, first = parts[which], counts_to_offsets(parts[which])
+    def tokens_of(which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Entry and place of every token of these entries, and where each entry's begin."""
         length = sizes[texts[which]]
-        entry = np.repeat(np.arange(len(which)), length)
         at = counts_to_offsets(length)
-        place = np.repeat(bounds[texts[which]] - at[:-1], length) + np.arange(at[-1])
-        if rare_only:
-            entry, place = entry[~common[place]], place[~common[place]]
-        token = mix(grams[place] + np.uint64(salt))
-        slot = first[entry] + (token % count[entry].astype(np.uint64)).astype(np.int64)
-        total = np.zeros(first[-1], dtype=np.uint64)
-        np.add.at(total, slot, token)
-        filled = np.bincount(slot, minlength=first[-1]) > 0
-        part = np.flatnonzero(filled)
-        entry = np.repeat(np.arange(len(which)), count)[part]
-        label = (part - first[entry]).astype(np.uint64) << np.uint64(8) | level[which][entry].astype(np.uint64)
-        codes.append(mix(total[part] ^ mix(label + np.uint64(salt))))
-        owners.append(texts[which][entry])
-        return count - np.bincount(entry, minlength=len(which))
-
-    everything = np.arange(len(texts))
-    spare = parts - differences
-    again = everything[deal(everything, 1, True) >= spare]
+        return (np.repeat(np.arange(len(which)), length),
+                np.repeat(bounds[texts[which]] - at[:-1], length) + np.arange(at[-1]), at)
+
+    # What the parts hold without common tokens.
+    first = counts_to_offsets(parts)
+    entry, place, _ = tokens_of(np.arange(len(texts)))
+    entry, place = entry[~common[place]], place[~common[place]]
+    token = mix(grams[place] + np.uint64(1))
+    slot = first[entry] + (token % parts[entry].astype(np.uint64)).astype(np.int64)
+    total = np.zeros(first[-1], dtype=np.uint64)
+    np.add.at(total, slot, token)
+    part = np.flatnonzero(np.bincount(slot, minlength=first[-1]))
+    entry = np.repeat(np.arange(len(texts)), parts)[part]
+    label = (part - first[entry]).astype(np.uint64) << np.uint64(8) | level[entry].astype(np.uint64)
+    codes.append(mix(total[part] ^ mix(label + np.uint64(1))))
+    owners.append(texts[entry])
+
+    again = np.flatnonzero(parts - np.bincount(entry, minlength=len(texts)) >= parts - differences)
     if len(again):
-        bare = again[deal(again, 2, False) >= spare[again]]
-        codes.append(mix(level[bare].astype(np.uint64)))
-        owners.append(texts[bare])
+        entry, place, at = tokens_of(again)
+        place = place[np.lexsort((grams[place], seen[place], entry))]
+        length = np.diff(at)
+        rarest = np.arange(at[-1]) - at[entry] <= (length - -(-percent * length // 100))[entry]
+        entry, place = entry[rarest], place[rarest]
+        codes.append(mix(grams[place] ^ mix(level[again][entry].astype(np.uint64) + np.uint64(2))))
+        owners.append(texts[again][entry])
     return np.concatenate(codes), np.concatenate(owners)
 
 
@@ -212,11 +218,11 @@ def make_signatures(shared, size: int, percent: int, buckets: int) -> callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = shared.value
-        often = counters > COMMON * (counters.mean() + 10)
+        limit = counters.mean() + COMMON * np.sqrt(counters.mean()) + 20
         for batch in batches:
             for _, _, data, offsets in chunks(batch, "text"):
                 grams, bounds = shingle_sets(data, offsets, size)
-                code, text = signatures(grams, bounds, often[grams & np.uint64(COUNTERS - 1)], percent)
+                code, text = signatures(grams, bounds, counters[grams & np.uint64(COUNTERS - 1)], limit, percent)
                 # A signature that many sets of a slice share leaves it once.
                 code, fp, several, a, b = merged(code, fingerprints(grams, bounds)[text], np.zeros(len(code), bool))
                 bucket = ((code >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)

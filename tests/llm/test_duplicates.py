@@ -104,6 +104,20 @@ def test_links_to_a_crowd_of_another_slice(spark, monkeypatch):
     assert collections.Counter(map(tuple, rows)) == groups_by_hand(crowd + other, 1, 80)
 
 
+def test_widespread_lines_make_no_family(spark, monkeypatch):
+    """Texts that share long first and last lines, but have more than a fifth of their own, are not compared."""
+    compared = []
+    real = group_join.components
+    monkeypatch.setattr(group_join, "components", lambda edges: compared.append(edges.count()) or real(edges))
+    top, end = (" ".join(f"{side}{k}" for k in range(12)) for side in ("top", "end"))
+    docs = [(k, f"{top}\n{' '.join(f'own{k}x{n}' for n in range(8))}\n{end}") for k in range(600)]
+    docs.append((1000, docs[7][1] + " more"))
+    found = group_join.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), "doc_id")
+    rows = found.select("doc_id", "n_shingles", "component_id").collect()
+    assert collections.Counter(map(tuple, rows)) == groups_by_hand(docs, 5, 80)
+    assert compared[0] < 10
+
+
 def test_no_documents(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert group_join.near_duplicates(frame, "doc_id").count() == 0
