@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from hostpulse.llm.ragged import WordMemo, column, counts_to_offsets, slices, worker_memo
+from hostpulse.llm.ragged import WordMemo, chunks, column, counts_to_offsets, slices, worker_memo
 from hostpulse.session import ship_code
 
 BLOCK = 256
@@ -34,6 +35,10 @@ STEPS = np.append(COUNTS, [1, 1])
 # A control character that is a pre-token of its own between spaces, and how many words it parts at a time.
 BORDER = "\x01"
 GROUP = 100
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[[ord(c) for c in string.ascii_letters]] = True
+# Texts that are split together: each distinct word in them is looked up once.
+SLICE_BYTES = 1 << 23
 
 
 def pack(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +49,8 @@ def pack(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids = ids.astype(np.uint64)
     ends = np.append(starts[1:], len(ids)).astype(np.int64)
     # All blocks advance together, one word a round.
-    taken, active, at = [], np.arange(len(starts)), starts.astype(np.int64)
+    selector = np.full(len(ids), -1, np.int8)
+    active, at = np.arange(len(starts)), starts.astype(np.int64)
     while len(active):
         chosen = np.where(ids[at] >> np.uint64(60) == 0, 0, ESCAPE)
         # What does not fit with a few ids does not fit with more, so ever fewer blocks are left.
@@ -60,13 +66,12 @@ def pack(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             if not len(trying):
                 break
             chosen[trying] = s
-        taken.append(np.stack((active, at, chosen)))
+        selector[at] = chosen
         at = at + STEPS[chosen]
         more = at < ends[active]
         active, at = active[more], at[more]
-    _, first, chosen = np.concatenate(taken, axis=1) if taken else np.zeros((3, 0), np.int64)
-    order = np.argsort(first, kind="stable")
-    first, chosen = first[order], chosen[order]
+    first = np.flatnonzero(selector >= 0)
+    chosen = selector[first]
     place = counts_to_offsets(1 + (chosen == ESCAPE))
     out = np.zeros(place[-1], dtype=np.uint64)
     head = chosen.astype(np.uint64)
@@ -108,18 +113,47 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return out
 
 
+def parting_marks(tokenizer) -> np.ndarray:
+    """Which byte values always start a new pre-token when they follow an ASCII letter."""
+    def parts(text: str) -> list[str]:
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    out = np.zeros(256, dtype=bool)
+    if tokenizer.pre_tokenizer is not None:
+        added = "".join(t.content for t in tokenizer.get_added_tokens_decoder().values())
+        out[[ord(m) for m in string.punctuation if m not in added and parts("a" + m) == parts("a") + parts(m)]] = True
+    return out
+
+
+def closing_ids(tokenizer) -> np.ndarray | None:
+    """Which ids end a pre-token, if the vocabulary marks them and has one for every byte."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    suffix, known = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    if not suffix or not all(c + suffix in known for c in ByteLevel.alphabet()):
+        return None
+    out = np.zeros(max(known.values()) + 1, dtype=bool)
+    out[[i for token, i in known.items() if token.endswith(suffix)]] = True
+    out[list(tokenizer.get_added_tokens_decoder())] = True
+    return out
+
+
 def make_tokenizer(content):
-    """A function from a UTF-8 text to its ids as 32-bit integers.
+    """A function from UTF-8 texts, as bytes with offsets, to all their ids and the bounds of each text.
 
-    Words are runs without ASCII white space.  The vocabulary's pre-tokens never
-    cross white space, so the ids of a text are those of its words, and each
-    distinct word goes through the library once.
+    Words are runs without ASCII white space, cut before a mark that the
+    vocabulary parts from letters, and in small letters if it makes no difference.
+    Pre-tokens never cross white space, so the ids of a text are those of its
+    words, and each distinct word goes through the library once.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    marks, closing = parting_marks(tokenizer), closing_ids(tokenizer)
+    letters = string.ascii_letters
+    lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(letters) == letters.lower()
 
     def ids_in(texts: list[str]) -> list[np.ndarray]:
         coded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -127,27 +161,50 @@ def make_tokenizer(content):
 
     border = ids_in([BORDER])[0][0]
 
-    def encode(words: list[bytes]) -> list[bytes]:
-        """Words go to the library in groups, with a mark between them to tell their ids apart."""
-        out, words = [], [w.decode() for w in words]
+    def in_groups(words: list[str], between: str, bounds) -> Iterator[bytes]:
+        """The ids of each word; ``bounds`` finds where words start and end in the ids of a group."""
         groups = [words[k:k + GROUP] for k in range(0, len(words), GROUP)]
-        for group, ids in zip(groups, ids_in([f" {BORDER} ".join(g) for g in groups])):
-            marks = np.flatnonzero(ids == border)
-            if len(marks) == len(group) - 1:
+        for group, ids in zip(groups, ids_in([between.join(g) for g in groups])):
+            starts, ends = bounds(ids)
+            if len(ends) == len(group):
                 data = ids.tobytes()
-                starts, ends = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(data)]
-                out.extend(data[a:b] for a, b in zip(starts, ends))
+                yield from (data[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist()))
             else:
-                # A word holds the mark itself.
-                out.extend(ids.tobytes() for ids in ids_in(group))
-        return out
+                # A word holds the border itself, or several pre-tokens.
+                yield from (ids.tobytes() for ids in ids_in(group))
+
+    def at_borders(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.flatnonzero(ids == border)
+        return np.append(0, at + 1), np.append(at, len(ids))
+
+    def at_closings(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ends = np.flatnonzero(closing[ids]) + 1
+        return np.append(0, ends[:-1]), ends
+
+    def encode(words: list[str]) -> list[bytes]:
+        # Letters alone have at least one pre-token, so as many ends as words mean one each.
+        plain = [w for w in words if w.isalpha()] if closing is not None else []
+        found = dict(zip(plain, in_groups(plain, " ", at_closings)))
+        others = [w for w in words if w not in found]
+        found.update(zip(others, in_groups(others, f" {BORDER} ", at_borders)))
+        return [found[w] for w in words]
 
     memo = WordMemo(encode)
 
-    def ids_of(texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
-        known = memo.look_up(split)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+    def ids_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cuts = np.flatnonzero(LETTERS[data[:-1]] & marks[data[1:]]) + 1
+        data, offsets = np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets)
+        texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if lowers:
+            # Only where no accent follows: a capital may not join one that its small letter joins.
+            words = [w.lower() if w.isascii() and w.isalpha() else w for w in words]
+        known = memo.look_up([words])
+        ids = pa.array([known[w] for w in words], pa.large_binary()).take(coded.indices)
+        ids, places = column(pa.record_batch([ids], ["ids"]), "ids")
+        return ids[:places[-1]].view(np.uint32), places[split.offsets.to_numpy()] // 4
 
     return ids_of
 
@@ -158,18 +215,18 @@ def make_writer(content, end_id: int) -> callable:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         memo = worker_memo("packed_ids " + hashlib.sha256(content.value.encode()).hexdigest())
         ids_of = memo.get("ids_of") or memo.setdefault("ids_of", make_tokenizer(content.value))
-        end, position = np.uint32(end_id).tobytes(), 0
+        position = 0
         for batch in batches:
-            data, offsets = column(batch, "__text")
             keys = batch.select(batch.schema.names[1:])
-            for low, high in slices(offsets):
-                coded = [c + end for c in ids_of([data[offsets[r]:offsets[r + 1]].tobytes() for r in range(low, high)])]
-                sizes = np.array([len(c) // 4 for c in coded])
-                bounds = counts_to_offsets(sizes)
+            for low, high, data, offsets in chunks(batch, "__text", SLICE_BYTES):
+                ids, bounds = ids_of(data, offsets)
+                ids = np.insert(ids, bounds[1:], end_id)
+                bounds = bounds + np.arange(len(bounds))
+                sizes = np.diff(bounds)
                 blocks = -(-sizes // BLOCK)
                 first = counts_to_offsets(blocks)
                 starts = np.repeat(bounds[:-1] - first[:-1] * BLOCK, blocks) + np.arange(first[-1]) * BLOCK
-                words, places = pack(np.frombuffer(b"".join(coded), np.uint32), starts)
+                words, places = pack(ids, starts)
                 cuts = places[first]
                 rows = keys.slice(low, high - low)
                 own = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(

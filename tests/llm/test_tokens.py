@@ -82,6 +82,38 @@ def test_token_files_round_trip_in_key_order(spark, docs, texts):
         start += len(ids)
 
 
+def flat(texts):
+    """Texts as one run of bytes with offsets."""
+    coded = [t.encode() for t in texts]
+    return np.frombuffer(b"".join(coded), np.uint8), np.cumsum([0, *map(len, coded)])
+
+
+def test_words_that_differ_in_case_or_marks_are_encoded_once(monkeypatch):
+    asked = []
+
+    class Memo(packed_ids.WordMemo):
+        def __init__(self, make):
+            super().__init__(lambda words: asked.extend(words) or make(words))
+
+    monkeypatch.setattr(packed_ids, "WordMemo", Memo)
+    ids_of = packed_ids.make_tokenizer(read("word_bpe_49k.json").decode())
+    ids_of(*flat(["Cat cat, CAT. cat!?", "cat"]))
+    assert sorted(asked) == ["!?", ",", ".", "cat"]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_word_ids_equal_those_of_whole_texts(name):
+    """Capitals with accents, special strings, control characters and marks in odd places; made up for the test."""
+    content = read(name).decode()
+    odd = ["\u0130,", "J\u030c", "J\u030c.", "T\u0308!", "=\u0338", "a=\u0338b", "<|ENDOFTEXT|>", "a<|endoftext|>b,", "it's,",
+           "'S", "l'amour", "\x01", "a\x01b", "x1,2.", "\u3164", "\u0939\u093f\u0928\u094d\u0926\u0940,", "\u4f60\u597d\u3002", "\u00a0", "\x85"]
+    library = Tokenizer.from_str(content)
+    texts = odd if name.startswith("byte") else [*odd, "", " ", " ".join(odd), "\t".join(reversed(odd)), " " + odd[0] + "  "]
+    ids, bounds = packed_ids.make_tokenizer(content)(*flat(texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+        library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("largest", [2, 100, 50_000, 2**40, 2**63])
 def test_packing_keeps_ids_of_any_width(largest):
     rng = np.random.default_rng(1)
