@@ -188,6 +188,9 @@ def test_batch_table_replay_adds_nothing(spark, scratch):
     assert table.read().count() == 49
     table.write(rows.limit(0), 8)
     assert table.read().count() == 49
+    table.write(spark.createDataFrame([], rows.schema), 9)
+    table.write(rows.union(rows).repartition(5, "id").distinct(), 10)
+    assert {r["batch_id"]: r["rows"] for r in table.ledger().collect()} == {7: 49, 8: 0, 9: 0, 10: 49}
 
 
 def test_keyed_store_latest_write_wins(spark, scratch):
@@ -233,6 +236,25 @@ def test_compaction_keeps_content_counts_and_deletions(spark, scratch):
         KeyedStore(spark, f"{scratch}/store").put(cells(("d", "n", "1", "h", 1)), -1)
 
 
+def test_a_compacted_store_is_read_without_merging_again(spark, scratch):
+    store = KeyedStore(spark, f"{scratch}/store")
+    columns = "rowkey string, name string, value string, hostname string, ms long"
+    # Null cells, a row that comes twice and a null row key.
+    rows = spark.createDataFrame([("a", "n", "1", "h", 10), ("a", "n", "1", "h", 10), ("b", None, "2", None, 10),
+                                  (None, "n", "3", "h", 10), ("c", None, None, None, 10)], columns)
+    store.put(archive.as_cells(rows, F.timestamp_millis("ms"), F.lit(0), F.col("ms")), 0)
+
+    def aggregates(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [rowkey")
+
+    merging, before = aggregates(store.table.read()), sorted(map(str, store.rows().collect()))
+    assert store.compact()
+    assert (merging, aggregates(store.table.read())) == (1, 0)
+    assert sorted(map(str, store.rows().collect())) == before and len(before) == 3
+    store.put(archive.as_cells(rows, F.timestamp_millis("ms"), F.lit(0), F.col("ms")), 1)
+    assert aggregates(store.table.read()) == 1
+
+
 def test_repairs_turn_the_archive_into_the_source(spark):
     columns = "rowkey string, name string, value string, hostname string"
     held = spark.createDataFrame([("same", "m", "1", "h"), ("old", "m", "1", "h"), ("gone", "m", "1", "h")], columns)
