archive_repair_job: compute the source table once, drop a needless dedupe

Symptom: On 100,383 change events, a table file of 3 MB, the job shuffled 41.1 MB.
Evidence: The source table was rebuilt from the change log twice, before and after the repair, at about 11 MB a time. Building the archive also shuffled every event once more to drop redelivered copies, though the latest change per row key wins either way.
Fix: The rebuilt source is kept on disk for the second comparison and released afterwards. The archive is built without the dedupe.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 777 -> 620 s, shuffle 3.71 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.93 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2972 -> 2596 s, shuffle 22.63 -> 14.82 GB, spill 1.59 -> 0.00 GB, read 6.05 -> 5.98 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1007 -> 671 MB; with hot keys, at 1 GB of input CPU 832 -> 868 s, shuffle 3.71 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.93 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,12 +219,14 @@ def archive_repair_job(spark: SparkSession, base: str) -> DataFrame:
         return [F.timestamp_millis(F.lit(0)), F.lit(0), seq]
 
     store.put(archive.as_cells(archive.archive_from_changes(changes), *at(F.col("last_seq"))), 0)
-    source = archive.source_rows(archive.metric_table_mirror(changes))
+    # Compared before and after the repair.  Kept on disk, so that it takes no memory from the shuffles.
+    source = archive.source_rows(archive.metric_table_mirror(changes)).persist(StorageLevel.DISK_ONLY)
     repairs.write(archive.archive_repairs(store.rows(), source), 0)
     newest = changes.agg(F.max("seq")).first()[0] or 0
     # Behind every change that the source has seen, and before any later one.
     store.repair(archive.as_cells(repairs.read(), *at(F.lit(newest).cast("bigint"))))
     left = archive.archive_repairs(store.rows(), source).count()
+    source.unpersist()
     if left:
         raise RuntimeError(f"{left} row keys still differ from the source after the repair")
     return repairs.read()

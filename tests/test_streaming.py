@@ -12,6 +12,7 @@ import oracle
 from pyspark.sql import functions as F
 
 from hostpulse.operators import archive, ingest, spikes, thresholds, windows
+from hostpulse.plans import streams
 from hostpulse.schemas import SPIKE_COLUMNS
 from hostpulse.sinks.batch_table import BatchTable
 from hostpulse.sinks.keyed_store import KeyedStore
@@ -263,6 +264,29 @@ def test_repairs_turn_the_archive_into_the_source(spark):
         ("gone", "delete", None, None, None), ("new", "put", "m", "2", "h"), ("old", "put", "m", "1", "H")]
 
 
+def test_repair_job_reads_its_source_once(spark, scratch, monkeypatch):
+    kept, moved, null_host = (B.image(k, "mem.used", host, 5, 1) for k, host in ((1, "a"), (2, "b"), (3, None)))
+    # Changes 2 and 4 landed twice; row 1 was only ever read in a snapshot, row 2 was deleted, the last row has no id.
+    changes = [(1, "r", None, kept), (2, "c", None, moved), (2, "c", None, moved), (3, "c", None, null_host),
+               (4, "d", moved, None), (4, "d", moved, None), (5, "c", None, B.image(None, "mem.used", "c", 5, 1))]
+    B.change_rows(spark, changes).write.parquet(f"{scratch}/change_log.parquet")
+    sources, repairs = [], archive.archive_repairs
+    monkeypatch.setattr(archive, "archive_repairs", lambda archived, source: sources.append(
+        (source, source.is_cached)) or repairs(archived, source))
+    got = sorted(tuple(r) for r in streams.archive_repair_job(spark, scratch).collect())
+    assert got == [("11", "put", "mem.used", "5", "a"), ("21", "delete", None, None, None)]
+    assert [cached for _, cached in sources] == [True, True] and sources[0][0] is sources[1][0]
+    assert not sources[0][0].is_cached
+
+
+def test_archive_from_changes_shuffles_once(spark):
+    old, new = (B.image(1, "mem.used", "a", value, 1) for value in (5, 6))
+    changes = B.change_rows(spark, [(2, "u", old, new), (1, "c", None, old), (2, "u", old, new)])
+    found = archive.archive_from_changes(changes)
+    assert [tuple(r) for r in found.collect()] == [("11", "mem.used", "6", "a", 2, 1)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
 def test_poller_keeps_previous_threshold_on_empty_poll(spark, scratch):
     c = "2018-09-01 00:00:00"
     state = {"rows": [(2, "mem.used", 5120, 5760, c, c)]}
