op1_packed_token_ids: keep the ids where they are read

Symptom: Writing and reading the token files of 0.10 GB of documents shuffled 272 MB.
Evidence: 159 MB of it were decoded ids, sent by shard number to be joined with the totals of the shards. Spark took the totals, one short row per file, for too large to broadcast before it had moved the ids.
Fix: The shard totals are broadcast. They have one row per file, whatever the number or length of the documents. Texts are still shuffled into key order, as the files promise that order.
Effect: at 0.6 GB of input CPU 469 -> 452 s, shuffle 1.63 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2733 -> 2700 s, shuffle 16.32 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 19.22 -> 19.22 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 187 -> 227 s, shuffle 0.47 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -283,7 +283,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: key, start (ids of all documents before it), n_tokens, and ids as
     little-endian unsigned 32-bit integers.  Only the shard totals, one row per
-    file, are summed up in one place.
+    file, are summed up in one place and sent to every task, so no ids are shuffled.
     """
     ship_code()
     files = spark.read.parquet(path)
@@ -293,5 +293,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     kind = files.schema["key"].dataType.simpleString()
     return (files.select("key", "shard", "position", "n_tokens", "words")
             .mapInArrow(make_reader(), f"key {kind}, shard int, position long, n_tokens long, ids binary")
-            .join(totals, "shard")
+            .join(F.broadcast(totals), "shard")
             .select("key", (F.col("base") + F.col("position")).alias("start"), "n_tokens", "ids"))

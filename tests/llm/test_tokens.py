@@ -71,7 +71,14 @@ def test_token_files_round_trip_in_key_order(spark, docs, texts):
     library = Tokenizer.from_str(content)
     path = run_folder(spark, "test") + "/files"
     packed_ids.write_token_files(docs, content, path, "doc_id", 2)
-    found = sorted(packed_ids.read_token_files(spark, path).collect(), key=lambda r: r.start)
+    files = packed_ids.read_token_files(spark, path)
+    # The ids stay where they were read, also if Spark would not broadcast the shard totals by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in files.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    found = sorted(files.collect(), key=lambda r: r.start)
     assert [r.key for r in found] == [None, *sorted([*range(len(texts)), 5])]
     start = 0
     for row in found:
